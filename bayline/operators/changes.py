@@ -75,13 +75,10 @@ def assign_references(rows: DataFrame, key: str, prefix: str, taken: DataFrame)
     taken = taken.select("reference_number").filter(F.col("reference_number").isNotNull()).distinct()
     pending, done, attempt = rows, [], 0
     while True:
-        tried = pending.withColumn("reference_number", reference_code(prefix, F.col(key), attempt))
+        tried = _cut(pending.withColumn("reference_number", reference_code(prefix, F.col(key), attempt)))
         free = tried.join(taken, "reference_number", "left_anti")
         clash = tried.join(taken, "reference_number", "left_semi").drop("reference_number")
         done.append(free)
-        if attempt > 0:
-            free = _cut(free)
-            done[-1] = free
         if _is_empty(clash) or attempt >= 64:
             break
         taken = taken.unionByName(free.select("reference_number"))
@@ -486,8 +483,8 @@ def create_reservations(locations: DataFrame, spaces: DataFrame, reservations: D
                .when(F.col("space_id").isNull(), F.lit("no_space")).otherwise(F.lit("created")))
     df = df.withColumn("outcome", outcome)
     created = F.col("outcome") == F.lit("created")
-    outcomes = df.select("seq", "outcome", *[
-        F.when(created, F.col(c)).alias(c) for c in ("space_id", "space_number", "end_time", "total_cost")])
+    outcomes = _cut(df.select("seq", "outcome", *[
+        F.when(created, F.col(c)).alias(c) for c in ("space_id", "space_number", "end_time", "total_cost")]))
     new_rows = (outcomes.filter(created).join(valid.select("seq", "user_id", "vehicle_id", "location_id",
                                                            "start_time"), "seq")
                 .withColumnRenamed("total_cost", "amount_paid"))
@@ -532,9 +529,9 @@ def start_sessions(spaces: DataFrame, occupancy: DataFrame, vehicles: DataFrame,
                .when(F.col("space_id").isNull(), F.lit("no_space")).otherwise(F.lit("started")))
     df = df.withColumn("outcome", outcome)
     started = F.col("outcome") == F.lit("started")
-    outcomes = df.select("seq", "outcome", F.when(started, F.col("space_id")).alias("space_id"),
-                         F.when(started, _ts(as_of)).alias("time_in"),
-                         F.when(started, F.col("amount_paid")).cast("decimal(10,2)").alias("amount_paid"))
+    outcomes = _cut(df.select("seq", "outcome", F.when(started, F.col("space_id")).alias("space_id"),
+                              F.when(started, _ts(as_of)).alias("time_in"),
+                              F.when(started, F.col("amount_paid")).cast("decimal(10,2)").alias("amount_paid")))
     new_rows = (outcomes.filter(started).join(arrivals.select("seq", "vehicle_id"), "seq")
                 .select("seq", "space_id", "vehicle_id", "amount_paid"))
     stamped = stamp_new_stays(new_rows, occupancy, as_of).withColumn("time_out", F.lit(None).cast("timestamp_ntz"))

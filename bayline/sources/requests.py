@@ -81,8 +81,12 @@ def number(raw: Column, dtype: str = "double") -> Column:
 
 
 def distinct_requests(log: DataFrame) -> DataFrame:
-    """One row per ``seq``: rows sharing a ``seq`` are identical copies."""
-    return log.dropDuplicates(["seq"])
+    """Repeated deliveries once: rows sharing a ``seq`` are identical copies.
+
+    A hash aggregate over all columns (partial on the map side) is cheaper
+    than keeping the first row per ``seq``, which needs a sort.
+    """
+    return log.distinct()
 
 
 def classify(log: DataFrame) -> DataFrame:
