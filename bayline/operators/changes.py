@@ -44,12 +44,15 @@ def _ts(value: datetime) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and drop its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+_cut = materialize
+
+
 def _is_empty(df: DataFrame) -> bool:
     return df.limit(1).count() == 0
 
@@ -151,6 +154,8 @@ def _serial_rounds(pending: DataFrame, keys: list[str], decide, blocking: list[s
         decided.append(lost.select("seq", F.concat(F.lit("taken:"), F.col("_key")).alias("outcome")))
         pending = _cut(pending.join(verdict.select("seq"), "seq", "left_anti")
                        .join(lost.select("seq"), "seq", "left_anti"))
+    if not decided:
+        return pending.select("seq", F.lit(None).cast("string").alias("outcome"))
     return reduce(DataFrame.unionByName, decided)
 
 

@@ -409,3 +409,10 @@ def set_locations_enabled(spark, root, as_of: datetime = AS_OF):
     cmds = location_switch_commands(_log(spark, root))
     change = changes.set_locations_enabled(_t(spark, root, "parking_locations"), cmds, as_of)
     return commit(spark, change, "location-switches")
+
+
+def replay_request_log(spark, root):
+    """Apply the whole request log to the snapshots in arrival order; outcome per request."""
+    from bayline.plans import replay
+    folder = fresh_folder(spark, "replay")
+    return replay.replay_request_log(spark, load_tables(spark, root), _log(spark, root), folder)
