@@ -334,7 +334,7 @@ def delete_users(users: DataFrame, vehicles: DataFrame, feedback: DataFrame, occ
 def set_user_types(users: DataFrame, cmds: DataFrame, as_of: datetime) -> Change:
     """Set users to admin or driver; the applied request with the highest seq wins."""
     cmd = cmds.select("seq", F.col("user_id").cast("bigint").alias("user_id"), "user_type")
-    exists = users.select("user_id", F.col("user_type").alias("_current")).dropDuplicates(["user_id"])
+    exists = users.select("user_id", F.col("user_type").alias("_current"))
     df = cmd.join(exists, "user_id", "left")
     outcome = (F.when(~F.coalesce(F.col("user_type").isin("admin", "driver"), F.lit(False)), F.lit("invalid"))
                .when(F.col("_current").isNull(), F.lit("no_match")).otherwise(F.lit("applied")))

@@ -79,5 +79,4 @@ def stream_request_ingest(spark: SparkSession, source: str, folder: str, checkpo
 
 def ingested(spark: SparkSession, folder: str) -> DataFrame:
     """Every ingested request once, whatever batches it was written by."""
-    return (spark.read.parquet(f"{folder}/requests")
-            .drop("batch_id").dropDuplicates(["seq"]))
+    return spark.read.parquet(f"{folder}/requests").drop("batch_id").distinct()
