@@ -95,10 +95,10 @@ def stamp_new_rows(rows: DataFrame, existing: DataFrame, id_col: str, as_of: dat
 
     ``rows`` carries ``seq``; the id is ``max(existing id) + rank of seq``.
     """
-    high = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("_high"))
+    # The high-water mark is one number: read it once and add it as a literal.
+    high = existing.agg(F.max(id_col)).first()[0] or 0
     ranked = dense_position(rows, [], "seq", "_rank")
-    out = (ranked.withColumn("_one", F.lit(1)).join(high.withColumn("_one", F.lit(1)), "_one")
-           .withColumn(id_col, (F.col("_high") + F.col("_rank")).cast("bigint")).drop("_one", "_high", "_rank"))
+    out = ranked.withColumn(id_col, (F.lit(high) + F.col("_rank")).cast("bigint")).drop("_rank")
     for column, value in (defaults or {}).items():
         if isinstance(value, Column):
             out = out.withColumn(column, value)
@@ -331,8 +331,16 @@ def delete_users(users: DataFrame, vehicles: DataFrame, feedback: DataFrame, occ
 
 
 # --------------------------------------------------------------- updates ----
-def set_user_types(users: DataFrame, cmds: DataFrame, as_of: datetime) -> Change:
-    """Set users to admin or driver; the applied request with the highest seq wins."""
+def set_user_types(users: DataFrame, cmds: DataFrame, as_of: datetime, by: str = "id") -> Change:
+    """Set users to admin or driver; the applied request with the highest seq wins.
+
+    ``by="id"`` reads ``user_id`` from the commands; ``by="email"`` reads
+    ``email`` and matches it ignoring case (every account with that email).
+    """
+    if by == "email":
+        keys = users.select("user_id", F.lower(F.col("email")).alias("_k"))
+        cmds = (cmds.withColumn("_k", F.lower(F.col("email"))).join(keys, "_k", "left")
+                .withColumn("user_id", F.col("user_id")).drop("_k"))
     cmd = cmds.select("seq", F.col("user_id").cast("bigint").alias("user_id"), "user_type")
     exists = users.select("user_id", F.col("user_type").alias("_current"))
     df = cmd.join(exists, "user_id", "left")
@@ -480,18 +488,20 @@ def create_reservations(locations: DataFrame, spaces: DataFrame, reservations: D
     placed = (open_reqs.join(picks, "seq", "left")
               .withColumn("total_cost", stay_price(F.col("hourly_rate"), F.col("duration_hours"))))
     df = (reqs.select("seq")
-          .join(valid.select("seq", F.lit(True).alias("_valid")), "seq", "left")
+          .join(valid.select("seq", "user_id", "vehicle_id", "location_id", "start_time",
+                             F.lit(True).alias("_valid")), "seq", "left")
           .join(placed.select("seq", "space_id", "space_number", "end_time", "total_cost",
                               F.lit(True).alias("_open")), "seq", "left"))
     outcome = (F.when(F.col("_valid").isNull(), F.lit("invalid"))
                .when(F.col("_open").isNull(), F.lit("location_unavailable"))
                .when(F.col("space_id").isNull(), F.lit("no_space")).otherwise(F.lit("created")))
-    df = df.withColumn("outcome", outcome)
     created = F.col("outcome") == F.lit("created")
-    outcomes = _cut(df.select("seq", "outcome", *[
-        F.when(created, F.col(c)).alias(c) for c in ("space_id", "space_number", "end_time", "total_cost")]))
-    new_rows = (outcomes.filter(created).join(valid.select("seq", "user_id", "vehicle_id", "location_id",
-                                                           "start_time"), "seq")
+    # Decide every request once; the outcomes and the new rows both read this copy.
+    decided = _cut(df.withColumn("outcome", outcome).select(
+        "seq", "outcome", "user_id", "vehicle_id", "location_id", "start_time",
+        *[F.when(created, F.col(c)).alias(c) for c in ("space_id", "space_number", "end_time", "total_cost")]))
+    outcomes = decided.select("seq", "outcome", "space_id", "space_number", "end_time", "total_cost")
+    new_rows = (decided.filter(created).drop("outcome")
                 .withColumnRenamed("total_cost", "amount_paid"))
     stamped = stamp_new_rows(new_rows, reservations, "reservation_id", as_of, "RES-",
                              {"payment_status": F.lit("unpaid")})
@@ -525,20 +535,21 @@ def start_sessions(spaces: DataFrame, occupancy: DataFrame, vehicles: DataFrame,
     known = vehicles.select("vehicle_id").distinct()
     arrivals = valid.join(known, "vehicle_id", "left_semi")
     given = assign_walk_in_bays(arrivals, free_spaces_now(spaces, occupancy))
-    df = (reqs.select("seq", "amount_paid")
+    df = (reqs.select("seq", "amount_paid", "vehicle_id")
           .join(valid.select("seq", F.lit(True).alias("_valid")), "seq", "left")
           .join(arrivals.select("seq", F.lit(True).alias("_known")), "seq", "left")
           .join(given.select("seq", "space_id"), "seq", "left"))
     outcome = (F.when(F.col("_valid").isNull(), F.lit("invalid"))
                .when(F.col("_known").isNull(), F.lit("unknown_vehicle"))
                .when(F.col("space_id").isNull(), F.lit("no_space")).otherwise(F.lit("started")))
-    df = df.withColumn("outcome", outcome)
     started = F.col("outcome") == F.lit("started")
-    outcomes = _cut(df.select("seq", "outcome", F.when(started, F.col("space_id")).alias("space_id"),
-                              F.when(started, _ts(as_of)).alias("time_in"),
-                              F.when(started, F.col("amount_paid")).cast("decimal(10,2)").alias("amount_paid")))
-    new_rows = (outcomes.filter(started).join(arrivals.select("seq", "vehicle_id"), "seq")
-                .select("seq", "space_id", "vehicle_id", "amount_paid"))
+    # Decide every arrival once; the outcomes and the new stays both read this copy.
+    decided = _cut(df.withColumn("outcome", outcome).select(
+        "seq", "outcome", "vehicle_id", F.when(started, F.col("space_id")).alias("space_id"),
+        F.when(started, _ts(as_of)).alias("time_in"),
+        F.when(started, F.col("amount_paid")).cast("decimal(10,2)").alias("amount_paid")))
+    outcomes = decided.select("seq", "outcome", "space_id", "time_in", "amount_paid")
+    new_rows = decided.filter(started).select("seq", "space_id", "vehicle_id", "amount_paid")
     stamped = stamp_new_stays(new_rows, occupancy, as_of).withColumn("time_out", F.lit(None).cast("timestamp_ntz"))
     return Change(outcomes, {"parking_occupancy": occupancy.unionByName(stamped.select(*occupancy.columns))})
 

@@ -84,13 +84,12 @@ def paginate_users(users: DataFrame, term: str, keys, page: int, size: int = 10)
         raise ValueError("page and size start at 1")
     matches = search_users(users, term).select("user_id", "full_name", "email", "phone_number")
     ranked = global_position(matches, _sort_columns(keys))
-    pages = ranked.agg(F.ceil(F.count(F.lit(1)) / F.lit(size)).cast("bigint").alias("total_pages"))
+    # The page count is one number: count the matches once and attach it as a literal.
+    total = matches.count()
+    pages = -(-total // size)
     lo, hi = (page - 1) * size + 1, page * size
-    window = ranked.filter(F.col("position").between(lo, hi)).select("user_id", "position")
-    # The page count is one row; attach it with an equi-join on a constant.
-    return (window.withColumn("_one", F.lit(1))
-            .join(pages.withColumn("_one", F.lit(1)), "_one", "inner")
-            .select("user_id", "position", "total_pages"))
+    return ranked.filter(F.col("position").between(lo, hi)).select(
+        "user_id", "position", F.lit(pages).cast("bigint").alias("total_pages"))
 
 
 def user_vehicles(vehicles: DataFrame, user_keys: DataFrame) -> DataFrame:

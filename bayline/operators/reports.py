@@ -62,11 +62,11 @@ def occupancy_timeline(occupancy: DataFrame, spaces: DataFrame, locations: DataF
     counted again from its closed stays.
     """
     stays = occupancy.distinct().filter(F.col("time_out").isNull() | (F.col("time_out") >= F.col("time_in")))
-    span = occupancy.agg(F.date_trunc("hour", F.min("time_in")).alias("h0"),
-                         F.date_trunc("hour", F.max("time_in")).alias("h1"))
+    # The span is two numbers: read them once and use them as literals.
+    lo, hi = occupancy.agg(F.date_trunc("hour", F.min("time_in")), F.date_trunc("hour", F.max("time_in"))).first()
     bays = spaces.filter(F.col("is_disabled") == F.lit(False)).select("space_id", "location_id")
-    located = stays.join(bays, "space_id").withColumn("_one", F.lit(1)).join(
-        span.withColumn("_one", F.lit(1)), "_one").drop("_one")
+    located = stays.join(bays, "space_id").withColumn("h0", F.lit(lo).cast("timestamp_ntz")).withColumn(
+        "h1", F.lit(hi).cast("timestamp_ntz"))
     first = _ceil_hour(F.col("time_in"))
 
     open_since = (located.filter(F.col("time_out").isNull())
@@ -85,10 +85,8 @@ def occupancy_timeline(occupancy: DataFrame, spaces: DataFrame, locations: DataF
     opened = open_since.groupBy("location_id", F.col("open_since").alias("hour")).agg(
         F.count(F.lit(1)).alias("_opened"))
 
-    grid = (locations.select("location_id", "total_spaces").withColumn("_one", F.lit(1))
-            .join(span.withColumn("_one", F.lit(1)), "_one")
-            .select("location_id", "total_spaces",
-                    F.explode(F.sequence(F.col("h0"), F.col("h1"), F.expr("INTERVAL 1 HOUR"))).alias("hour")))
+    grid = locations.select("location_id", "total_spaces", F.explode(F.sequence(
+        F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz"), F.expr("INTERVAL 1 HOUR"))).alias("hour"))
     from pyspark.sql import Window
     running = Window.partitionBy("location_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
     df = (grid.join(closed_counts, ["location_id", "hour"], "left")
