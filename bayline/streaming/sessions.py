@@ -11,7 +11,8 @@ Events per user:
 Changes arrive up to days late, so each user's events wait in the group state
 until the watermark passes them and are then applied in event-time order.
 Countdown levels change with time alone, so the state asks for an event-time
-timeout at the next threshold (two hours, one hour and zero before the end).
+timeout at the next threshold (7199 s, 3599 s and zero before the end: the
+first whole seconds under two hours and under one hour, and the end).
 A heartbeat row far past the last event moves the watermark at the end of the
 input so that every buffered event and timer is processed.
 
@@ -37,7 +38,7 @@ from bayline.sources.tables import STAY_CHANGES, read_table
 EVENT_SCHEMA = ("user_id long, event_time timestamp, kind string, session_type string, session_id long, "
                 "reference_number string, time_in timestamp_ntz, end_time timestamp_ntz, tie long")
 OUTPUT_SCHEMA = ("kind string, user_id long, at_ms long, reference_number string, previous_reference string, "
-                 "session_type string, detail string")
+                 "session_type string, detail string, end_ms long, session_id long")
 STATE_SCHEMA = "state string"
 HEARTBEAT_USER = -1
 DEFAULT_DELAY = "3 days"
@@ -51,16 +52,23 @@ def _epoch_ms(value) -> int | None:
     return int(pd.Timestamp(value).value // 1_000_000)
 
 
-def _level(seconds_left_ms: int) -> str:
-    if seconds_left_ms <= 0:
+def _level(ms_left: int) -> str:
+    """Level for the time left: warning under 7200 whole seconds, danger under 3600, zero at the end."""
+    if ms_left <= 0:
         return "zero"
-    if seconds_left_ms < _HOUR_MS:
+    seconds = ms_left // 1000
+    if seconds < 3600:
         return "danger"
-    if seconds_left_ms < 2 * _HOUR_MS:
+    if seconds < 7200:
         return "warning"
     return "normal"
 
 
+# Moments a level is entered, before the end: 7199 s left is the first whole
+# second under two hours, 3599 s the first under one hour.
+_THRESHOLDS = ((7_199_000, "warning"), (3_599_000, "danger"), (0, "zero"))
+
+
 _LEVEL_RANK = {"normal": 0, "warning": 1, "danger": 2, "zero": 3}
 
 
@@ -95,18 +103,19 @@ class _Watch:
         if self.active is None or self.active[3] is None:
             return
         end = self.active[3]
-        for offset, name in ((2 * _HOUR_MS, "warning"), (_HOUR_MS, "danger"), (0, "zero")):
+        for offset, name in _THRESHOLDS:
             at = end - offset
             if (self.clock is None or at > self.clock) and at <= until and \
                     _LEVEL_RANK[name] > _LEVEL_RANK.get(self.level or "normal", 0):
                 self.level = name
-                out.append(("countdown", user, at, self.active[2], None, self.active[0], name))
+                out.append(("countdown", user, at, self.active[2], None, self.active[0], name, end,
+                            self.active[1]))
 
     def next_threshold(self) -> int | None:
         if self.active is None or self.active[3] is None:
             return None
         end = self.active[3]
-        for offset in (2 * _HOUR_MS, _HOUR_MS, 0):
+        for offset, _ in _THRESHOLDS:
             if self.clock is None or end - offset > self.clock:
                 return end - offset
         return None
@@ -132,13 +141,14 @@ class _Watch:
         if not same:
             change = "started" if before is None else ("ended" if now is None else "switched")
             out.append(("session", user, t, now[2] if now else None, before[2] if before else None,
-                        now[0] if now else before[0], change))
+                        now[0] if now else before[0], change, now[3] if now else None,
+                        now[1] if now else before[1]))
             self.active, self.level = now, None
             if now is not None and now[3] is not None:
                 entered = _level(now[3] - t)
                 if entered != "normal":
                     self.level = entered
-                    out.append(("countdown", user, t, now[2], None, now[0], entered))
+                    out.append(("countdown", user, t, now[2], None, now[0], entered, now[3], now[1]))
 
     def run(self, events: list, out: list, user: int) -> None:
         """Apply events in time order, settling once per distinct time."""
@@ -195,7 +205,8 @@ def _watch_function(delay_ms: int):
         else:
             state.remove()
         yield pd.DataFrame(out, columns=["kind", "user_id", "at_ms", "reference_number", "previous_reference",
-                                         "session_type", "detail"]).astype({"user_id": "int64", "at_ms": "int64"})
+                                         "session_type", "detail", "end_ms", "session_id"]).astype(
+            {"user_id": "int64", "at_ms": "int64", "end_ms": "Int64", "session_id": "Int64"})
     return watch
 
 
@@ -208,13 +219,26 @@ def prepare_static_events(spark: SparkSession, occupancy: DataFrame, vehicles: D
     owners = vehicles.select("vehicle_id", "user_id")
     bays = spaces.select("space_id", "location_id")
     parks = locations.select("location_id", "max_stay_hours")
-    stays = (snapshot_rows(occupancy).withColumn("t0", F.lit(t0).cast("timestamp_ntz"))
-             .filter((F.col("time_in") < F.col("t0")) & (F.col("time_out").isNull() | (F.col("time_out") >= F.col("t0"))))
-             .join(owners, "vehicle_id").join(bays, "space_id").join(parks, "location_id"))
-    open_events = stays.select(
-        "user_id", F.col("t0").alias("event_time"), F.lit("open").alias("kind"), F.lit("immediate").alias("session_type"),
-        F.col("occupancy_id").alias("session_id"), "reference_number", "time_in",
-        add_hours(F.col("time_in"), F.col("max_stay_hours")).alias("end_time"), F.lit(0).cast("bigint").alias("tie"))
+    snap = (snapshot_rows(occupancy).withColumn("t0", F.lit(t0).cast("timestamp_ntz"))
+            .join(owners, "vehicle_id").join(bays, "space_id").join(parks, "location_id"))
+    inserted = changes.filter(F.col("op") == "insert").select("occupancy_id").distinct()
+    updated = changes.filter(F.col("op") == "update").select("occupancy_id").distinct()
+    still_open = F.col("time_out").isNull() | (F.col("time_out") >= F.col("t0"))
+
+    def stay_events(df, kind, at):
+        return df.select(
+            "user_id", at.alias("event_time"), F.lit(kind).alias("kind"), F.lit("immediate").alias("session_type"),
+            F.col("occupancy_id").alias("session_id"), "reference_number", "time_in",
+            add_hours(F.col("time_in"), F.col("max_stay_hours")).alias("end_time"),
+            F.lit(0).cast("bigint").alias("tie"))
+
+    # Stays already open when the feed starts, stays the feed never announces,
+    # and closes the feed never delivers, all taken from the snapshot.
+    open_events = (stay_events(snap.filter((F.col("time_in") < F.col("t0")) & still_open), "open", F.col("t0"))
+                   .unionByName(stay_events(snap.filter(F.col("time_in") >= F.col("t0"))
+                                            .join(inserted, "occupancy_id", "left_anti"), "open", F.col("time_in")))
+                   .unionByName(stay_events(snap.filter(F.col("time_out") >= F.col("t0"))
+                                            .join(updated, "occupancy_id", "left_anti"), "close", F.col("time_out"))))
     paid = (reservations.filter(F.col("payment_status") == F.lit("paid"))
             .withColumn("t0", F.lit(t0).cast("timestamp_ntz")).filter(F.col("end_time") >= F.col("t0")))
     book = paid.select("user_id", F.col("reservation_id").alias("session_id"), "reference_number",
@@ -273,7 +297,9 @@ def session_watch(spark: SparkSession, changes_source: str, static_folder: str,
 def watch_results(spark: SparkSession, out: str) -> DataFrame:
     """Rows written by :func:`session_watch`, with ``at`` as a timestamp."""
     return (spark.read.schema(OUTPUT_SCHEMA).parquet(out)
-            .withColumn("at", F.timestamp_millis(F.col("at_ms")).cast("timestamp_ntz")).drop("at_ms"))
+            .withColumn("at", F.timestamp_millis(F.col("at_ms")).cast("timestamp_ntz"))
+            .withColumn("end_time", F.timestamp_millis(F.col("end_ms")).cast("timestamp_ntz"))
+            .drop("at_ms", "end_ms"))
 
 
 def _run_watch(spark: SparkSession, root: str) -> DataFrame:
@@ -290,10 +316,12 @@ def _run_watch(spark: SparkSession, root: str) -> DataFrame:
 def active_session_changes_job(spark: SparkSession, root: str) -> DataFrame:
     """Every change of a user's active session reference over the feed's time span."""
     return _run_watch(spark, root).filter(F.col("kind") == "session").select(
-        "user_id", "at", F.col("detail").alias("change"), "session_type", "reference_number", "previous_reference")
+        "user_id", "at", F.col("detail").alias("change"), "session_type", "session_id", "reference_number",
+        "previous_reference")
 
 
 def countdown_transitions_job(spark: SparkSession, root: str) -> DataFrame:
     """Every countdown level an active session enters: warning, danger, zero."""
     return _run_watch(spark, root).filter(F.col("kind") == "countdown").select(
-        "user_id", "at", F.col("detail").alias("level"), "session_type", "reference_number")
+        "user_id", "at", F.col("detail").alias("level"), "session_type", "session_id", "reference_number",
+        "end_time")
