@@ -17,27 +17,40 @@ from bayline.sources.tables import STAY_CHANGES, read_table
 from bayline.streaming import ingest
 
 
-def _latest_state(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    """The compacted feed state written by the newest batch before ``batch_id``."""
+def _latest(spark: SparkSession, folder: str, kind: str, batch_id: int) -> DataFrame | None:
+    """What the newest batch before ``batch_id`` wrote under ``folder/kind``, or None."""
     try:
-        states = spark.read.parquet(f"{folder}/state")
+        written = spark.read.parquet(f"{folder}/{kind}")
     except Exception:
         return None
-    last = states.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+    last = written.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
     if last is None:
         return None
-    return spark.read.parquet(f"{folder}/state/batch_id={last}")
+    return spark.read.parquet(f"{folder}/{kind}/batch_id={last}")
+
+
+STATE_COLUMNS = ["occupancy_id", "space_id", "time_out", "change_seq", "changed_at"]
+
+
+def _fold(rows: DataFrame) -> DataFrame:
+    """Latest change per stay (highest ``change_seq``), keeping what the board needs."""
+    payload = F.struct(*[F.col(c) for c in STATE_COLUMNS if c != "occupancy_id"])
+    return (rows.groupBy("occupancy_id").agg(F.max_by(payload, F.col("change_seq")).alias("s"))
+            .select("occupancy_id", "s.*"))
 
 
 def live_location_status(spark: SparkSession, snapshot: DataFrame, locations: DataFrame, spaces: DataFrame,
                          source: str, folder: str, checkpoint: str, files_per_trigger: int | None = None,
-                         pattern: str | None = None):
+                         pattern: str | None = None, lateness: str = "3 days"):
     """Keep the status board current while stay changes stream in.
 
     Only open stays move the board, so the snapshot is reduced once to its open
     stays.  Each micro-batch folds its changes into a compacted state (latest
-    change per stay), and the board is recomputed from the open snapshot stays
-    not overridden by the feed plus the feed's open stays.  Each batch writes
+    change per stay) and removes every stay it names from the open snapshot
+    stays; the board is recomputed from both.  Closed stays leave
+    the state once they are older than ``lateness`` (the bound on how late a
+    change can arrive), so the state holds the open stays plus a recent window
+    rather than the whole feed.  Each batch writes ``base/batch_id=N``,
     ``state/batch_id=N`` and ``board/batch_id=N``.
     """
     base = feed.snapshot_rows(snapshot)
@@ -51,15 +64,26 @@ def live_location_status(spark: SparkSession, snapshot: DataFrame, locations: Da
     stream = reader.parquet(source)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        latest = feed.latest_changes(batch)
-        previous = _latest_state(spark, folder, batch_id)
+        rows = batch.select(*STATE_COLUMNS)
+        touched = rows.select("occupancy_id").distinct()
+        # Snapshot stays still open and not yet named by the feed.
+        base = _latest(spark, folder, "base", batch_id)
+        base = (open_base if base is None else base).join(touched, "occupancy_id", "left_anti")
+        base.write.mode("overwrite").parquet(f"{folder}/base/batch_id={batch_id}")
+        previous = _latest(spark, folder, "state", batch_id)
         if previous is not None:
-            latest = feed.latest_changes(previous.unionByName(latest))
-        latest.write.mode("overwrite").parquet(f"{folder}/state/batch_id={batch_id}")
+            rows = previous.select(*STATE_COLUMNS).unionByName(rows)
+        latest = _fold(rows).persist()
+        newest = latest.agg(F.max("changed_at")).first()[0]
+        # A closed stay older than the allowed lateness can no longer change:
+        # any copy of its changes would have arrived by now, so it leaves the state.
+        keep = F.col("time_out").isNull() | (F.col("changed_at") >= F.lit(newest) - F.expr(f"INTERVAL {lateness}"))
+        latest.filter(keep).write.mode("overwrite").parquet(f"{folder}/state/batch_id={batch_id}")
+        latest.unpersist()
         state = spark.read.parquet(f"{folder}/state/batch_id={batch_id}")
-        stays = (open_base.join(state.select("occupancy_id"), "occupancy_id", "left_anti")
-                 .unionByName(state.filter(F.col("time_out").isNull())
-                              .select("occupancy_id", "space_id", "time_out")))
+        base = spark.read.parquet(f"{folder}/base/batch_id={batch_id}")
+        stays = (base.select("occupancy_id", "space_id", "time_out")
+                 .unionByName(state.filter(F.col("time_out").isNull()).select("occupancy_id", "space_id", "time_out")))
         board = availability.location_status_board(locations, spaces, stays)
         board.write.mode("overwrite").parquet(f"{folder}/board/batch_id={batch_id}")
 
