@@ -53,6 +53,20 @@ def materialize(df: DataFrame) -> DataFrame:
 _cut = materialize
 
 
+def _uncontended(rows: DataFrame, keys: list[str]) -> Column:
+    """True for rows that share none of ``keys`` with another row (a window-free count per key)."""
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & (F.col(f"_n_{k}") == 1)
+    return cond
+
+
+def _with_key_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    for k in keys:
+        rows = rows.join(rows.groupBy(k).agg(F.count(F.lit(1)).alias(f"_n_{k}")), k)
+    return rows
+
+
 def _is_empty(df: DataFrame) -> bool:
     return df.limit(1).count() == 0
 
@@ -120,7 +134,16 @@ def stamp_new_stays(rows: DataFrame, occupancy: DataFrame, as_of: datetime) -> D
 
 
 # --------------------------------------------------------------- rounds ----
-def _serial_rounds(pending: DataFrame, keys: list[str], decide, blocking: list[str] | None = None) -> DataFrame:
+def _earliest_on_all(pending: DataFrame, keys: list[str]) -> DataFrame:
+    ready = pending
+    for k in keys:
+        first = pending.groupBy(k).agg(F.min("seq").alias("_first"))
+        ready = ready.join(first, k).filter(F.col("seq") == F.col("_first")).drop("_first")
+    return ready
+
+
+def _serial_rounds(pending: DataFrame, keys: list[str], decide, blocking: list[str] | None = None,
+                   ready_fn=None) -> DataFrame:
     """Decide requests competing on ``keys`` in rounds; see the module notes.
 
     ``pending`` has ``seq`` and the key columns.  ``decide(ready, state)``
@@ -136,12 +159,12 @@ def _serial_rounds(pending: DataFrame, keys: list[str], decide, blocking: list[s
     for _ in range(MAX_ROUNDS):
         if _is_empty(pending):
             break
-        ready = pending
-        for k in keys:
-            first = pending.groupBy(k).agg(F.min("seq").alias("_first"))
-            ready = ready.join(first, k).filter(F.col("seq") == F.col("_first")).drop("_first")
+        # Each round reads the last one several times; cutting its lineage keeps
+        # the plan from growing with the number of rounds.
+        _cut_round = _cut
+        ready = ready_fn(pending) if ready_fn is not None else _earliest_on_all(pending, keys)
         verdict, state = decide(ready, state)
-        verdict = _cut(verdict)
+        verdict = _cut_round(verdict)
         decided.append(verdict.select("seq", "outcome"))
         accepted = verdict.filter(F.col("outcome") == F.lit("accepted"))
         blocked = []
@@ -150,10 +173,10 @@ def _serial_rounds(pending: DataFrame, keys: list[str], decide, blocking: list[s
             lost = pending.join(winners, k).filter(F.col("seq") > F.col("_win")).select(
                 "seq", F.lit(k).alias("_key"))
             blocked.append(lost)
-        lost = _cut(reduce(DataFrame.unionByName, blocked).groupBy("seq").agg(F.min("_key").alias("_key")))
+        lost = _cut_round(reduce(DataFrame.unionByName, blocked).groupBy("seq").agg(F.min("_key").alias("_key")))
         decided.append(lost.select("seq", F.concat(F.lit("taken:"), F.col("_key")).alias("outcome")))
-        pending = _cut(pending.join(verdict.select("seq"), "seq", "left_anti")
-                       .join(lost.select("seq"), "seq", "left_anti"))
+        pending = _cut_round(pending.join(verdict.select("seq"), "seq", "left_anti")
+                             .join(lost.select("seq"), "seq", "left_anti"))
     if not decided:
         return pending.select("seq", F.lit(None).cast("string").alias("outcome"))
     return reduce(DataFrame.unionByName, decided)
@@ -187,9 +210,14 @@ def register_users(users: DataFrame, vehicles: DataFrame, reqs: DataFrame, as_of
     def decide(ready, state):
         return ready.select("seq", "email_key", "plate_key", F.lit("accepted").alias("outcome")), state
 
-    rounds = _serial_rounds(contenders.select("seq", "email_key", "plate_key"), ["email_key", "plate_key"], decide)
-    accepted = contenders.join(rounds.filter(F.col("outcome") == "accepted").select("seq"), "seq", "left_semi")
-    accepted = _cut(accepted)
+    # A request sharing neither key with another contender is accepted outright;
+    # only the rest compete in rounds.
+    counted = _cut(_with_key_counts(contenders.select("seq", "email_key", "plate_key"), ["email_key", "plate_key"]))
+    free = counted.filter(_uncontended(counted, ["email_key", "plate_key"])).select("seq")
+    rounds = _serial_rounds(counted.filter(~_uncontended(counted, ["email_key", "plate_key"]))
+                            .select("seq", "email_key", "plate_key"), ["email_key", "plate_key"], decide)
+    winners = free.unionByName(rounds.filter(F.col("outcome") == "accepted").select("seq"))
+    accepted = _cut(contenders.join(winners, "seq", "left_semi"))
     # A rejected request is email_taken when its email was taken before it (at
     # batch start or by an earlier acceptance), else plate_taken.
     claimed = accepted.select("email_key", F.col("seq").alias("_by"))
@@ -237,14 +265,25 @@ def add_vehicles(vehicles: DataFrame, users: DataFrame, reqs: DataFrame, as_of:
     base = contenders.join(held, "user_id", "left").select(
         "seq", "user_id", "plate_key", F.coalesce(F.col("_held"), F.lit(0)).alias("_held"))
 
+    def owner_prefix(pending):
+        """Requests earliest on their plate, up to the owner's first one that is not."""
+        first = pending.groupBy("plate_key").agg(F.min("seq").alias("_first"))
+        marked = pending.join(first, "plate_key").withColumn("_head", F.col("seq") == F.col("_first"))
+        stop = marked.filter(~F.col("_head")).groupBy("user_id").agg(F.min("seq").alias("_stop"))
+        return (marked.join(stop, "user_id", "left")
+                .filter(F.col("_head") & (F.col("_stop").isNull() | (F.col("seq") < F.col("_stop"))))
+                .drop("_first", "_head", "_stop"))
+
     def decide(ready, state):
-        # `state` holds the vehicles accepted so far per user.
-        counts = ready.join(state, "user_id", "left") if state is not None else ready.withColumn(
+        # `state` holds the vehicles accepted so far per user; an owner's ready
+        # requests are decided in seq order, accepted while the quota allows.
+        ranked = dense_position(ready, ["user_id"], "seq", "_k")
+        counts = ranked.join(state, "user_id", "left") if state is not None else ranked.withColumn(
             "_added", F.lit(0))
         counts = counts.withColumn("_added", F.coalesce(F.col("_added"), F.lit(0)))
         verdict = counts.select(
             "seq", "user_id",
-            F.when(F.col("_held") + F.col("_added") < F.lit(limit), F.lit("accepted"))
+            F.when(F.col("_held") + F.col("_added") + F.col("_k") <= F.lit(limit), F.lit("accepted"))
             .otherwise(F.lit("limit_reached")).alias("outcome"), "plate_key")
         gained = verdict.filter(F.col("outcome") == "accepted").groupBy("user_id").agg(
             F.count(F.lit(1)).alias("_new"))
@@ -256,10 +295,15 @@ def add_vehicles(vehicles: DataFrame, users: DataFrame, reqs: DataFrame, as_of:
                                              + F.coalesce(F.col("_new"), F.lit(0))).alias("_added")))
         return verdict, _cut(new_state)
 
-    # Requests of one owner compete for the quota, so the owner is a readiness
-    # key too; only the plate blocks later requests outright.
-    rounds = _serial_rounds(base.select("seq", "user_id", "plate_key", "_held"), ["plate_key", "user_id"], decide,
-                            blocking=["plate_key"])
+    counted = _cut(_with_key_counts(base, ["plate_key", "user_id"]))
+    alone = _uncontended(counted, ["plate_key", "user_id"])
+    # A lone request of its owner with a plate nobody else asks for needs no round.
+    direct = counted.filter(alone).select(
+        "seq", F.when(F.col("_held") < F.lit(limit), F.lit("accepted")).otherwise(F.lit("limit_reached"))
+        .alias("outcome"))
+    rounds = _serial_rounds(counted.filter(~alone).select("seq", "user_id", "plate_key", "_held"),
+                            ["plate_key", "user_id"], decide, blocking=["plate_key"],
+                            ready_fn=owner_prefix).unionByName(direct)
     verdicts = rounds.withColumn(
         "outcome", F.when(F.col("outcome") == "taken:plate_key", F.lit("plate_taken"))
         .when(F.col("outcome") == "accepted", F.lit("added")).otherwise(F.col("outcome")))
