@@ -9,7 +9,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from bayline.session import build_session  # noqa: E402
+from bayline.session import build_session
 
 
 def data_dir(name: str) -> str:
