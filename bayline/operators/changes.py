@@ -201,6 +201,8 @@ def register_users(users: DataFrame, vehicles: DataFrame, reqs: DataFrame, as_of
         (present_trimmed(F.col("firstName")) & present_trimmed(F.col("lastName")) & present_trimmed(F.col("email"))
          & present_trimmed(F.col("phone")) & present_trimmed(F.col("licensePlate"))).alias("_ok"),
     ).withColumn("email_key", F.lower(F.col("email"))).withColumn("plate_key", F.lower(F.col("license_plate")))
+    # Parse the requests once; the rounds and every output read this copy.
+    req = _cut(req)
     valid = req.filter(F.col("_ok"))
     user_emails = users.select(F.lower(F.col("email")).alias("email_key")).distinct()
     plates = vehicles.select(F.lower(F.col("license_plate")).alias("plate_key")).distinct()
@@ -257,7 +259,8 @@ def add_vehicles(vehicles: DataFrame, users: DataFrame, reqs: DataFrame, as_of:
         (present(F.col("user_id")) & present(F.col("license_plate")) & (plate != F.lit(""))).alias("_ok"),
     ).withColumn("plate_key", F.lower(F.col("license_plate")))
     known = users.select("user_id").distinct().withColumn("_known", F.lit(True))
-    req = req.join(known, "user_id", "left")
+    # Parse the requests once; the rounds and every output read this copy.
+    req = _cut(req.join(known, "user_id", "left"))
     plates = vehicles.select(F.lower(F.col("license_plate")).alias("plate_key")).distinct()
     held = vehicles.groupBy("user_id").agg(F.count(F.lit(1)).alias("_held"))
     valid = req.filter(F.col("_ok") & F.col("_known").isNotNull())
@@ -330,7 +333,7 @@ def remove_vehicles(vehicles: DataFrame, occupancy: DataFrame, reservations: Dat
     df = ids.join(exists, "vehicle_id", "left").join(used, "vehicle_id", "left")
     outcome = (F.when(F.col("_exists").isNull(), F.lit("no_match"))
                .when(F.col("_used").isNotNull(), F.lit("blocked")).otherwise(F.lit("deleted")))
-    outcomes = df.select("vehicle_id", outcome.alias("outcome"))
+    outcomes = _cut(df.select("vehicle_id", outcome.alias("outcome")))
     gone = outcomes.filter(F.col("outcome") == "deleted").select("vehicle_id")
     return Change(outcomes, {"driver_vehicles": vehicles.join(gone, "vehicle_id", "left_anti")})
 
@@ -354,12 +357,12 @@ def delete_users(users: DataFrame, vehicles: DataFrame, feedback: DataFrame, occ
     outcome = (F.when(F.col("_exists").isNull(), F.lit("not_found"))
                .when(F.col("_blocked").isNotNull(), F.lit("blocked")).otherwise(F.lit("deleted")))
     deleted = outcome == F.lit("deleted")
-    outcomes = df.select(
+    outcomes = _cut(df.select(
         "user_id", outcome.alias("outcome"),
         F.when(deleted, F.coalesce(F.col("_nv"), F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias(
             "vehicles_removed"),
         F.when(deleted, F.coalesce(F.col("_nf"), F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias(
-            "feedback_unlinked"))
+            "feedback_unlinked")))
     gone = outcomes.filter(F.col("outcome") == "deleted").select("user_id")
     unlink = gone.withColumn("_gone", F.lit(True))
     next_feedback = feedback.join(unlink, "user_id", "left").withColumn(
@@ -390,7 +393,7 @@ def set_user_types(users: DataFrame, cmds: DataFrame, as_of: datetime, by: str =
     df = cmd.join(exists, "user_id", "left")
     outcome = (F.when(~F.coalesce(F.col("user_type").isin("admin", "driver"), F.lit(False)), F.lit("invalid"))
                .when(F.col("_current").isNull(), F.lit("no_match")).otherwise(F.lit("applied")))
-    df = df.withColumn("outcome", outcome)
+    df = _cut(df.withColumn("outcome", outcome))
     final = (df.filter(F.col("outcome") == "applied").groupBy("user_id")
              .agg(F.max_by("user_type", "seq").alias("_final")))
     outcomes = df.join(final, "user_id", "left").select(
@@ -425,7 +428,7 @@ def update_profiles(users: DataFrame, edits: DataFrame, as_of: datetime) -> Chan
     taken = ~(free & (owner == F.col("user_id")))
     outcome = (F.when(F.col("_known").isNull(), F.lit("no_match"))
                .when(F.coalesce(taken, F.lit(True)), F.lit("email_taken")).otherwise(F.lit("applied")))
-    df = df.withColumn("outcome", outcome)
+    df = _cut(df.withColumn("outcome", outcome))
     outcomes = df.select("seq", "user_id", "outcome")
     last = (df.filter(F.col("outcome") == "applied").groupBy("user_id")
             .agg(F.max_by(F.struct("name", "email", "telephone"), "seq").alias("_e")))
@@ -442,7 +445,7 @@ def update_profiles(users: DataFrame, edits: DataFrame, as_of: datetime) -> Chan
 
 def submit_feedback(feedback: DataFrame, reqs: DataFrame, as_of: datetime) -> Change:
     """Append valid contact messages as new, unlinked feedback."""
-    checked = feedback_check(reqs)
+    checked = _cut(feedback_check(reqs))
     outcomes = checked.select(
         "seq", F.when(F.col("failed_rule").isNull(), F.lit("accepted")).otherwise(F.lit("invalid")).alias("outcome"),
         "email", F.length(F.col("message")).cast("int").alias("message_length"))
@@ -497,7 +500,7 @@ def apply_location_actions(locations: DataFrame, cmds: DataFrame, as_of: datetim
     df = state.join(known, "location_id", "left")
     outcome = (F.when(F.col("disabled").isNull(), F.lit("invalid"))
                .when(F.col("_known").isNull(), F.lit("no_match")).otherwise(F.lit("applied")))
-    df = df.withColumn("outcome", outcome)
+    df = _cut(df.withColumn("outcome", outcome))
     final = (df.filter(F.col("outcome") == "applied").groupBy("location_id")
              .agg(F.max_by(F.struct("disabled", "disabled_reason"), "seq").alias("s"), F.max("seq").alias("last_seq"))
              .select("location_id", "s.disabled", "s.disabled_reason", "last_seq"))
@@ -562,7 +565,7 @@ def apply_payments(reservations: DataFrame, payments: DataFrame) -> Change:
     df = named.join(exists, "reservation_id", "left")
     outcome = (F.when(F.col("_exists").isNull(), F.lit("no_match"))
                .when(F.col("_any") == 1, F.lit("paid")).otherwise(F.lit("declined")))
-    outcomes = df.select("reservation_id", outcome.alias("outcome"))
+    outcomes = _cut(df.select("reservation_id", outcome.alias("outcome")))
     paid = outcomes.filter(F.col("outcome") == "paid").select("reservation_id", F.lit(True).alias("_paid"))
     next_res = reservations.join(paid, "reservation_id", "left").withColumn(
         "payment_status", F.when(F.col("_paid").isNotNull(), F.lit("paid")).otherwise(F.col("payment_status"))
@@ -606,9 +609,9 @@ def end_sessions(occupancy: DataFrame, refs: DataFrame, as_of: datetime) -> Chan
                  .groupBy("reference_number").agg(F.count(F.lit(1)).alias("_n")))
     df = keys.join(open_rows, "reference_number", "left")
     ended = F.col("_n") == F.lit(1)
-    outcomes = df.select("reference_number",
-                         F.when(ended, F.lit("ended")).otherwise(F.lit("no_match")).alias("outcome"),
-                         F.when(ended, _ts(as_of)).alias("time_out"))
+    outcomes = _cut(df.select("reference_number",
+                              F.when(ended, F.lit("ended")).otherwise(F.lit("no_match")).alias("outcome"),
+                              F.when(ended, _ts(as_of)).alias("time_out")))
     closing = outcomes.filter(F.col("outcome") == "ended").select("reference_number", F.lit(True).alias("_end"))
     next_occ = occupancy.join(closing, "reference_number", "left").withColumn(
         "time_out", F.when(F.col("_end").isNotNull() & F.col("time_out").isNull(), _ts(as_of))
