@@ -46,10 +46,12 @@ _HOUR_MS = 3_600_000
 _KIND_ORDER = {"open": 0, "start": 0, "close": 1, "end": 1}
 
 
-def _epoch_ms(value) -> int | None:
-    if value is None or pd.isna(value):
-        return None
-    return int(pd.Timestamp(value).value // 1_000_000)
+def _ms_column(values: pd.Series) -> list:
+    """Epoch milliseconds of a timestamp column, None where missing (one vectorised pass)."""
+    ts = pd.to_datetime(values)
+    ms = (ts.astype("int64") // 1_000_000).tolist()
+    missing = ts.isna().tolist()
+    return [None if m else v for v, m in zip(ms, missing)]
 
 
 def _level(ms_left: int) -> str:
@@ -171,10 +173,12 @@ def _watch_function(delay_ms: int):
         user = int(key[0])
         w = _Watch(state.get[0] if state.exists else None)
         for pdf in frames:
-            for row in pdf.itertuples(index=False):
-                w.pending.append([_epoch_ms(row.event_time), row.kind, row.session_type, int(row.session_id),
-                                  row.reference_number, _epoch_ms(row.time_in), _epoch_ms(row.end_time),
-                                  int(row.tie)])
+            if pdf.empty:
+                continue
+            at, start, end = (_ms_column(pdf[c]) for c in ("event_time", "time_in", "end_time"))
+            w.pending.extend([list(e) for e in zip(
+                at, pdf["kind"].tolist(), pdf["session_type"].tolist(), pdf["session_id"].astype("int64").tolist(),
+                pdf["reference_number"].tolist(), start, end, pdf["tie"].astype("int64").tolist())])
         out: list = []
         watermark = state.getCurrentWatermarkMs()
         if user != HEARTBEAT_USER:
