@@ -36,18 +36,64 @@ def truthy_number(c: Column) -> Column:
 
 
 # ----------------------------------------------------------------- time ----
+def wall_clock(value) -> Column:
+    """A ``timestamp_ntz`` literal for a naive datetime, independent of any time zone."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+_EPOCH = "1970-01-01 00:00:00"
+_HOUR_MICROS = 3_600_000_000
+
+
+def hour_floor(ts: Column) -> Column:
+    """``ts`` cut to the hour on the wall clock (no time zone involved)."""
+    since = (elapsed_seconds(F.lit(_EPOCH).cast("timestamp_ntz"), ts) * F.lit(1_000_000)).cast("bigint")
+    past = F.pmod(since, F.lit(_HOUR_MICROS))
+    return F.timestamp_add("MICROSECOND", -past, ts)
+
+
+def wall_text(ts: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss...`` text of a ``timestamp_ntz``, zone-free."""
+    return ts.cast("string")
+
+
+def from_epoch_millis(ms: Column) -> Column:
+    """Wall-clock ``timestamp_ntz`` for milliseconds since 1970-01-01 00:00, zone-free."""
+    return F.timestamp_add("MILLISECOND", ms, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+def elapsed_seconds(start: Column, end: Column) -> Column:
+    """Exact seconds (six decimals) from ``start`` to ``end`` on the wall clock.
+
+    Subtracting two ``timestamp_ntz`` values gives a day-time interval without
+    consulting any time zone, unlike ``timestamp_diff``, which reads the
+    session zone and so gains or loses an hour across a daylight-saving change.
+    """
+    i = end - start
+    return (F.extract(F.lit("DAY"), i) * F.lit(86400) + F.extract(F.lit("HOUR"), i) * F.lit(3600)
+            + F.extract(F.lit("MINUTE"), i) * F.lit(60) + F.extract(F.lit("SECOND"), i))
+
+
 def minutes_between(start: Column, end: Column) -> Column:
     """Whole minutes from ``start`` to ``end``, truncated toward zero."""
-    return F.timestamp_diff("MINUTE", start, end)
+    return (elapsed_seconds(start, end) / F.lit(60)).cast("bigint")
 
 
 def seconds_between(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("SECOND", start, end)
+    """Whole seconds from ``start`` to ``end``, truncated toward zero."""
+    return elapsed_seconds(start, end).cast("bigint")
 
 
 def hours_between(start: Column, end: Column) -> Column:
     """Whole hours from ``start`` to ``end``, truncated toward zero."""
-    return F.timestamp_diff("HOUR", start, end)
+    return (elapsed_seconds(start, end) / F.lit(3600)).cast("bigint")
+
+
+def millis_between(start: Column, end: Column) -> Column:
+    """Whole milliseconds from ``start`` to ``end``, truncated toward zero."""
+    return (elapsed_seconds(start, end) * F.lit(1000)).cast("bigint")
 
 
 def add_hours(ts: Column, hours: Column) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bayline.functions.numbering import dense_position
-from bayline.functions.rules import add_fractional_hours, js_trim, present, present_trimmed, stay_price
+from bayline.functions.rules import js_trim, present, present_trimmed, stay_price, wall_clock
 from bayline.operators.allocation import (assign_walk_in_bays, pick_reservation_space,
                                           valid_booking_requests)
 from bayline.operators.availability import free_spaces_now
@@ -41,7 +41,7 @@ class Change:
 
 
 def _ts(value: datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    return wall_clock(value)
 
 
 def materialize(df: DataFrame) -> DataFrame:

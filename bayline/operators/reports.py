@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bayline.functions.rules import minutes_between
+from bayline.functions.rules import hour_floor, minutes_between, wall_clock
 from bayline.operators.allocation import day_buckets
 
 
@@ -46,7 +46,7 @@ def reference_collisions(occupancy: DataFrame, reservations: DataFrame) -> DataF
 
 
 def _ceil_hour(ts):
-    floor = F.date_trunc("hour", ts)
+    floor = hour_floor(ts)
     return F.when(floor == ts, floor).otherwise(F.timestamp_add("HOUR", F.lit(1), floor))
 
 
@@ -63,16 +63,16 @@ def occupancy_timeline(occupancy: DataFrame, spaces: DataFrame, locations: DataF
     """
     stays = occupancy.distinct().filter(F.col("time_out").isNull() | (F.col("time_out") >= F.col("time_in")))
     # The span is two numbers: read them once and use them as literals.
-    lo, hi = occupancy.agg(F.date_trunc("hour", F.min("time_in")), F.date_trunc("hour", F.max("time_in"))).first()
+    lo, hi = occupancy.agg(hour_floor(F.min("time_in")), hour_floor(F.max("time_in"))).first()
     bays = spaces.filter(F.col("is_disabled") == F.lit(False)).select("space_id", "location_id")
-    located = stays.join(bays, "space_id").withColumn("h0", F.lit(lo).cast("timestamp_ntz")).withColumn(
-        "h1", F.lit(hi).cast("timestamp_ntz"))
+    located = stays.join(bays, "space_id").withColumn("h0", wall_clock(lo)).withColumn(
+        "h1", wall_clock(hi))
     first = _ceil_hour(F.col("time_in"))
 
     open_since = (located.filter(F.col("time_out").isNull())
                   .groupBy("space_id", "location_id").agg(F.min(first).alias("open_since")))
 
-    last = F.least(F.date_trunc("hour", F.timestamp_add("MICROSECOND", F.lit(-1), F.col("time_out"))), F.col("h1"))
+    last = F.least(hour_floor(F.timestamp_add("MICROSECOND", F.lit(-1), F.col("time_out"))), F.col("h1"))
     closed = (located.filter(F.col("time_out").isNotNull())
               .select("space_id", "location_id", first.alias("_a"), last.alias("_b"))
               .filter(F.col("_a") <= F.col("_b"))
@@ -86,7 +86,7 @@ def occupancy_timeline(occupancy: DataFrame, spaces: DataFrame, locations: DataF
         F.count(F.lit(1)).alias("_opened"))
 
     grid = locations.select("location_id", "total_spaces", F.explode(F.sequence(
-        F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz"), F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+        wall_clock(lo), wall_clock(hi), F.expr("INTERVAL 1 HOUR"))).alias("hour"))
     from pyspark.sql import Window
     running = Window.partitionBy("location_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
     df = (grid.join(closed_counts, ["location_id", "hour"], "left")

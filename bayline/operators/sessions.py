@@ -18,13 +18,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bayline.functions.rules import (add_hours, countdown_level, countdown_text, hours_between,
+from bayline.functions.rules import (add_hours, wall_clock, countdown_level, countdown_text, hours_between,
                                      minutes_between, seconds_between)
 from bayline.operators.directory import vehicle_quota
 
 
 def _ts(as_of: datetime):
-    return F.lit(as_of).cast("timestamp_ntz")
+    return wall_clock(as_of)
 
 
 def open_stays(occupancy: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bayline.functions.rules import (card_digits, clean_plate, js_trim, luhn_ok, plate_valid,
-                                     plausible_email, present, present_trimmed)
+                                     plausible_email, present, present_trimmed, wall_clock)
 
 
 def _first_failure(checks: list[tuple[str, Column]]) -> Column:
@@ -148,7 +148,7 @@ KNOWN_BRANDS = ("visa", "mastercard", "amex", "discover")
 
 def saved_card_listing(cards: DataFrame, as_of: datetime) -> DataFrame:
     """Cards not removed by ``as_of``, masked to the last four digits."""
-    now = F.lit(as_of).cast("timestamp_ntz")
+    now = wall_clock(as_of)
     kept = cards.filter(F.col("removed_at").isNull() | (F.col("removed_at") > now))
     return kept.select(
         "card_key", "user_id",

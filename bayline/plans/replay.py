@@ -22,6 +22,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bayline.functions.rules import wall_clock
 from bayline.operators import changes
 from bayline.sources import requests as rq
 from bayline.sources.tables import CORE_TABLES, SCHEMAS
@@ -173,7 +174,7 @@ def replay_request_log(spark: SparkSession, tables: dict[str, DataFrame], log: D
     for i, (lo, hi) in enumerate(chunks):
         if i in done:
             continue
-        part = log.filter((F.col("received_at") >= F.lit(lo)) & (F.col("received_at") < F.lit(hi)))
+        part = log.filter((F.col("received_at") >= wall_clock(lo)) & (F.col("received_at") < wall_clock(hi)))
         nxt, outcomes = apply_chunk(current, part, hi)
         base = f"{folder}/chunk={i}"
         for n in CORE_TABLES:

@@ -18,6 +18,12 @@ BASE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    # Shuffle partitions are coalesced at run time towards this size, and file
+    # splits are read at the same size, so a task's input fits in executor memory
+    # whatever the scale; on a cluster set spark.sql.shuffle.partitions to about
+    # the largest shuffle's bytes / 128 MB and let adaptive execution shrink it.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
     "spark.ui.enabled": "false",
 }
 

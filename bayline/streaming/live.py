@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bayline.functions.rules import wall_clock
 from bayline.operators import availability, feed
 from bayline.session import fresh_folder
 from bayline.sources.tables import STAY_CHANGES, read_table
@@ -77,7 +78,7 @@ def live_location_status(spark: SparkSession, snapshot: DataFrame, locations: Da
         newest = latest.agg(F.max("changed_at")).first()[0]
         # A closed stay older than the allowed lateness can no longer change:
         # any copy of its changes would have arrived by now, so it leaves the state.
-        keep = F.col("time_out").isNull() | (F.col("changed_at") >= F.lit(newest) - F.expr(f"INTERVAL {lateness}"))
+        keep = F.col("time_out").isNull() | (F.col("changed_at") >= wall_clock(newest) - F.expr(f"INTERVAL {lateness}"))
         latest.filter(keep).write.mode("overwrite").parquet(f"{folder}/state/batch_id={batch_id}")
         latest.unpersist()
         state = spark.read.parquet(f"{folder}/state/batch_id={batch_id}")

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from bayline.functions.rules import add_hours
+from bayline.functions.rules import add_hours, from_epoch_millis, wall_clock
 from bayline.operators.feed import snapshot_rows
 from bayline.session import fresh_folder
 from bayline.sources.tables import STAY_CHANGES, read_table
@@ -223,7 +223,7 @@ def prepare_static_events(spark: SparkSession, occupancy: DataFrame, vehicles: D
     owners = vehicles.select("vehicle_id", "user_id")
     bays = spaces.select("space_id", "location_id")
     parks = locations.select("location_id", "max_stay_hours")
-    snap = (snapshot_rows(occupancy).withColumn("t0", F.lit(t0).cast("timestamp_ntz"))
+    snap = (snapshot_rows(occupancy).withColumn("t0", wall_clock(t0))
             .join(owners, "vehicle_id").join(bays, "space_id").join(parks, "location_id"))
     inserted = changes.filter(F.col("op") == "insert").select("occupancy_id").distinct()
     updated = changes.filter(F.col("op") == "update").select("occupancy_id").distinct()
@@ -244,7 +244,7 @@ def prepare_static_events(spark: SparkSession, occupancy: DataFrame, vehicles: D
                    .unionByName(stay_events(snap.filter(F.col("time_out") >= F.col("t0"))
                                             .join(updated, "occupancy_id", "left_anti"), "close", F.col("time_out"))))
     paid = (reservations.filter(F.col("payment_status") == F.lit("paid"))
-            .withColumn("t0", F.lit(t0).cast("timestamp_ntz")).filter(F.col("end_time") >= F.col("t0")))
+            .withColumn("t0", wall_clock(t0)).filter(F.col("end_time") >= F.col("t0")))
     book = paid.select("user_id", F.col("reservation_id").alias("session_id"), "reference_number",
                        F.col("start_time").alias("time_in"), "end_time", "t0")
     starts = book.select("user_id", F.greatest(F.col("time_in"), F.col("t0")).alias("event_time"),
@@ -301,8 +301,8 @@ def session_watch(spark: SparkSession, changes_source: str, static_folder: str,
 def watch_results(spark: SparkSession, out: str) -> DataFrame:
     """Rows written by :func:`session_watch`, with ``at`` as a timestamp."""
     return (spark.read.schema(OUTPUT_SCHEMA).parquet(out)
-            .withColumn("at", F.timestamp_millis(F.col("at_ms")).cast("timestamp_ntz"))
-            .withColumn("end_time", F.timestamp_millis(F.col("end_ms")).cast("timestamp_ntz"))
+            .withColumn("at", from_epoch_millis(F.col("at_ms")))
+            .withColumn("end_time", from_epoch_millis(F.col("end_ms")))
             .drop("at_ms", "end_ms"))
 
 
