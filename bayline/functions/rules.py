@@ -43,14 +43,11 @@ def wall_clock(value) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-_EPOCH = "1970-01-01 00:00:00"
-_HOUR_MICROS = 3_600_000_000
-
-
 def hour_floor(ts: Column) -> Column:
     """``ts`` cut to the hour on the wall clock (no time zone involved)."""
-    since = (elapsed_seconds(F.lit(_EPOCH).cast("timestamp_ntz"), ts) * F.lit(1_000_000)).cast("bigint")
-    past = F.pmod(since, F.lit(_HOUR_MICROS))
+    # Minute and second fields of a timestamp_ntz are read from the wall clock.
+    past = (F.minute(ts).cast("bigint") * F.lit(60_000_000)
+            + (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("bigint"))
     return F.timestamp_add("MICROSECOND", -past, ts)
 
 
