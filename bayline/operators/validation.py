@@ -70,7 +70,9 @@ def clean_plates(vehicles: DataFrame) -> DataFrame:
 
 
 # -------------------------------------------------------- registrations ----
+# Names: ASCII letters and white space only.
 _NAME = r"(?U)^[A-Za-z\s]+\z"
+# Password special characters, as the registration form lists them.
 _SPECIAL = r'[!@#$%^&*(),.?":{}|<>]'
 
 
@@ -143,6 +145,7 @@ def validate_bookings(bookings: DataFrame, walk_ins: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------- saved cards ----
+# Card brands the saved-card list recognises.
 KNOWN_BRANDS = ("visa", "mastercard", "amex", "discover")
 
 
