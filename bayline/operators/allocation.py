@@ -9,9 +9,10 @@ block, so requests in one batch are independent.
 Walk-ins: the k-th valid arrival (by ``seq``) in a (car park, class) takes the
 k-th free bay of that class by ascending ``space_id``.
 
-Overlap tests are range joins.  Both sides are cut into day buckets and joined
-on (car park, day) before the exact overlap filter, so a booking meets only
-the requests of the days it covers instead of every request for its car park.
+Overlap tests are range joins.  Both sides are cut into hour buckets and bay
+groups and joined on (car park, class, hour, bay group) before the exact
+overlap filter, so a booking meets only the requests of the hours it covers,
+and only as many bays at once as a group holds.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bayline.functions.numbering import dense_position
-from bayline.functions.rules import add_fractional_hours
+from bayline.functions.rules import add_fractional_hours, hour_floor
 from bayline.operators.availability import free_spaces_now, in_service
 
 
@@ -58,17 +59,40 @@ def _windows(reqs: DataFrame) -> DataFrame:
     return reqs.select(*_WINDOW).distinct()
 
 
+# Bays are joined in groups of this many ids, so one join key never holds more
+# than this many bays' bookings for an hour, however busy the car park.
+BAY_GROUP = 64
+
+
+def hour_buckets(start: Column, end: Column) -> Column:
+    """Hours (on the hour) touched by the half-open interval ``[start, end)``."""
+    last = F.when(end > start, F.timestamp_add("MICROSECOND", F.lit(-1), end)).otherwise(start)
+    return F.explode(F.sequence(hour_floor(start), hour_floor(last), F.expr("INTERVAL 1 HOUR")))
+
+
 def blocked_bays(windows: DataFrame, spaces: DataFrame, reservations: DataFrame) -> DataFrame:
-    """(window, space_id) pairs where a paid booking on a qualifying bay overlaps the window."""
-    bays = qualifying_bays(spaces)
+    """(window, space_id) pairs where a paid booking on a qualifying bay overlaps the window.
+
+    The overlap join is keyed by (car park, class, hour, bay group): bookings
+    go to the hours they cover and to their bay's group; each window goes to
+    the hours it covers and to every bay group of its car park and class.  A
+    pair that overlaps meets in every hour both cover and is kept only in the
+    hour of the later start, so no pair is counted twice and no key holds a
+    whole busy car park's day.
+    """
+    bays = qualifying_bays(spaces).withColumn("grp", F.floor(F.col("space_id") / F.lit(BAY_GROUP)))
+    groups = bays.select("location_id", "accessible", "grp").distinct()
     paid = (reservations.filter(F.col("payment_status") == F.lit("paid"))
             .select("space_id", F.col("start_time").alias("b_start"), F.col("end_time").alias("b_end"))
             .join(bays, "space_id")
-            .select("space_id", "location_id", "accessible", "b_start", "b_end",
-                    day_buckets(F.col("b_start"), F.col("b_end")).alias("day")))
-    w = windows.select(*_WINDOW, day_buckets(F.col("start_time"), F.col("end_time")).alias("day"))
-    hits = w.join(paid, ["location_id", "accessible", "day"]).filter(
-        (F.col("b_end") > F.col("start_time")) & (F.col("b_start") < F.col("end_time")))
+            .select("space_id", "location_id", "accessible", "grp", "b_start", "b_end",
+                    hour_buckets(F.col("b_start"), F.col("b_end")).alias("hour")))
+    w = (windows.join(groups, ["location_id", "accessible"])
+         .select(*_WINDOW, "grp", hour_buckets(F.col("start_time"), F.col("end_time")).alias("hour")))
+    later_start = F.greatest(F.col("start_time"), F.col("b_start"))
+    hits = w.join(paid, ["location_id", "accessible", "grp", "hour"]).filter(
+        (F.col("b_end") > F.col("start_time")) & (F.col("b_start") < F.col("end_time"))
+        & (hour_floor(later_start) == F.col("hour")))
     return hits.select(*_WINDOW, "space_id").distinct()
 
 
