@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bayline.functions.rules import (card_digits, clean_plate, js_trim, luhn_ok, plate_valid,
+from bayline.functions.rules import (clean_plate, js_trim, luhn_ok, plate_valid,
                                      plausible_email, present, present_trimmed, wall_clock)
 
 

@@ -75,11 +75,6 @@ def path_key_of(path: Column) -> Column:
         F.nullif(F.regexp_extract(path, r"/(\d+)(/|$)", 1), F.lit("")))
 
 
-def number(raw: Column, dtype: str = "double") -> Column:
-    """Read a JSON scalar held as text as a number; NULL when it is not one."""
-    return raw.try_cast(dtype)
-
-
 def distinct_requests(log: DataFrame) -> DataFrame:
     """Repeated deliveries once: rows sharing a ``seq`` are identical copies.
 

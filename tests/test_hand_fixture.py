@@ -152,3 +152,18 @@ def test_pick_walk_in_never_gives_a_bay_twice(spark):
 def test_vehicle_quota(spark):
     q = directory.vehicle_quota(fx.users(spark), fx.vehicles(spark), limit=1)
     assert rows(q, "user_id", "vehicle_count", "at_limit")[0] == (100000, 1, True)
+
+
+def test_lookup_users_by_id_flags_misses(spark):
+    keys = spark.createDataFrame([(100001,), (100001,), (424242,)], "key long")
+    got = rows(directory.lookup_users_by_id(fx.users(spark), keys), "key", "found", "user_id")
+    assert got == [(100001, True, 100001), (424242, False, None)]
+
+
+def test_set_user_types_by_email(spark):
+    cmds = spark.createDataFrame([(1, "USER1@example.test", "admin"), (2, "user2@example.test", "boss"),
+                                  (3, "nobody@example.test", "admin"), (4, "user1@example.test", "driver")],
+                                 "seq long, email string, user_type string")
+    change = changes.set_user_types(fx.users(spark), cmds, fx.AS_OF, by="email")
+    assert rows(change.outcomes, "seq", "outcome", "final_type") == [
+        (1, "applied", "driver"), (2, "invalid", "driver"), (3, "no_match", None), (4, "applied", "driver")]
