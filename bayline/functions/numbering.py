@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bayline.session import materialize
+
 # Width of a key range.  Keys are arrival numbers or ids, so a range holds at
 # most this many rows, whatever the size of the group.
 DEFAULT_RANGE_WIDTH = 1 << 16
@@ -43,15 +45,24 @@ def global_position(df: DataFrame, order_cols: list, name: str = "position",
     """Add ``name``: the 1-based rank of each row in a total order.
 
     The order must be total (end ``order_cols`` with a unique key).  Rows are
-    range-partitioned on the order (a sampled, distributed sort), numbered
-    inside each range, and shifted by the sizes of the ranges before them, so
-    no single task ever holds the whole table.
+    range-partitioned on the order (a sampled, distributed sort) and sorted
+    inside each range; ``monotonically_increasing_id`` then holds the range
+    number in its upper 31 bits and the row's place in the range in its lower
+    33 bits, so the local number needs no further shuffle.  Ranges are counted,
+    counts become offsets over the small table of ranges, and offset plus local
+    number is the position.  No task ever holds the whole table.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_cols).withColumn("_part", F.spark_partition_id())
-    local = Window.partitionBy("_part").orderBy(*order_cols)
-    ranged = ranged.withColumn("_local", F.row_number().over(local))
+    # Range bounds come from sampling, and two evaluations may sample
+    # differently; the numbered rows are therefore written once and both the
+    # counts and the final rows are read from that copy.
+    ranged = materialize(
+        df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+        .withColumn("_id", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright(F.col("_id"), 33))
+        .withColumn("_local", F.col("_id") - F.shiftleft(F.col("_part"), 33) + F.lit(1))
+        .drop("_id"))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0))).drop("_n")

@@ -27,7 +27,7 @@ from bayline.operators.allocation import (assign_walk_in_bays, pick_reservation_
                                           valid_booking_requests)
 from bayline.operators.availability import free_spaces_now
 from bayline.operators.validation import feedback_check, payment_valid
-from bayline.session import checkpoint_root
+from bayline.session import materialize
 
 MAX_ROUNDS = 10_000
 
@@ -44,12 +44,6 @@ def _ts(value: datetime) -> Column:
     return wall_clock(value)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and drop its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 _cut = materialize
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from bayline.functions.rules import wall_clock
 from bayline.operators import changes
+from bayline.session import materialize
 from bayline.sources import requests as rq
 from bayline.sources.tables import CORE_TABLES, SCHEMAS
 
@@ -57,7 +58,7 @@ def apply_chunk(tables: dict[str, DataFrame], log: DataFrame, as_of: datetime) -
     t = dict(tables)
     results = []
     # Parse the chunk's bodies once; every kind below reads this copy.
-    classified = changes.materialize(rq.classify(log))
+    classified = materialize(rq.classify(log))
 
     def cmds(route):
         return rq.commands_from(classified, route)

@@ -72,3 +72,13 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return it without lineage.
+
+    Use it where a result is read more than once and must be the same rows
+    each time, or where a loop would otherwise grow the plan without bound.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
