@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -45,13 +44,18 @@ def build_session(master: str = "local[*]", app: str = "bayline", shuffle_partit
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at storage every executor can reach.  Only
-    when it is unset (a local session) is a fresh local folder chosen and set.
+    On a cluster this setting points at storage every executor can reach; a
+    cluster session without it is refused, since a folder on the driver's disk
+    would be missing on the executors.  Only a local session, whose executor
+    runs in this process, gets a fresh temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="bayline-ckpt-")
         spark.sparkContext.setCheckpointDir(root)
     elif not spark.sparkContext.getCheckpointDir():
@@ -65,15 +69,6 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local helpers can open the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 def materialize(df):
     """Write ``df`` to the shared checkpoint folder and return it without lineage.
 
@@ -82,3 +77,14 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_and_read(df, purpose: str):
+    """Write ``df`` as Parquet to a fresh shared folder and read that copy back.
+
+    Like ``materialize``, but later reads take only the columns they need and
+    every row has a fixed place (file and row number).
+    """
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
