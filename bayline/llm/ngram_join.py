@@ -212,31 +212,47 @@ def verified(pairs: DataFrame, docs: DataFrame, described: DataFrame, percent: i
 
 
 def pairs_with_common_members(shared: DataFrame) -> DataFrame:
-    """Each node of a crowded n-gram with the lowest node there, for its best two such nodes."""
-    crowded = shared.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("b")).where(
-        F.col("n") >= CROWDED).select("gram", "b")
-    met = shared.join(crowded, "gram").where("node <> b").groupBy(F.col("node").alias("a"), "b").count()
+    """Each node of a crowded n-gram with the most typical node there, for its best two such nodes.
+
+    Copies of one text differ from each other about twice as much as from their source, and
+    the source has most of the n-grams that are common in the group.
+    """
+    crowded = shared.groupBy("gram").count().where(F.col("count") >= CROWDED).select("gram")
+    members = write_and_read(shared.select("gram", "node").join(crowded, "gram"), "crowded")
+    typical = members.groupBy("node").agg(F.count(F.lit(1)).alias("n"))
+    centres = members.join(typical, "node").groupBy("gram").agg(F.max(F.struct("n", "node"))["node"].alias("b"))
+    met = members.join(centres, "gram").where("node <> b").groupBy(F.col("node").alias("a"), "b").count()
     best = Window.partitionBy("a").orderBy(F.desc("count"), "b")
     return met.withColumn("n", F.row_number().over(best)).where("n <= 2").select("a", "b")
 
 
 def pairs_between_groups(shared: DataFrame, groups: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes from different groups that share enough prefix n-grams to be similar."""
-    shared = shared.join(groups, "node", "left").join(sizes, "node").withColumn("root", F.coalesce("root", "node"))
-    several = shared.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where(
+    """Pairs of nodes from different groups that share enough prefix n-grams to be similar.
+
+    The first common n-gram of a similar pair stands so early in both that all needed ones can
+    follow it; only such places are joined.  A pair found that way must then share as many
+    n-grams of both prefixes as the less demanding of the two asks for.
+    """
+    early = (shared.join(sizes, "node").where((F.col("size") - F.col("place")) * 100 >= percent * F.col("size"))
+             .join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    early = write_and_read(early, "early-ngrams")
+    several = early.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where(
         "low <> high").select("gram")
-    shared = write_and_read(shared.join(several, "gram", "left_semi"), "shared-ngrams")
-    left = shared.select("gram", *[F.col(c).alias(f"{c}_a") for c in ("node", "root", "size", "place", "matches")])
-    right = shared.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("node", "root", "size", "place", "matches")])
-    matches = F.least("matches_a", "matches_b")
-    # Even if all later n-grams were common, would the pair have enough of them?
-    room = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b")) + matches - 1
-    return (left.join(right, "gram").where(
+    early = early.join(several, "gram", "left_semi")
+    columns = ("node", "root", "size", "place", "matches")
+    left = early.select("gram", *[F.col(c).alias(f"{c}_a") for c in columns])
+    right = early.select("gram", *[F.col(c).alias(f"{c}_b") for c in columns])
+    room = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    pairs = (left.join(right, "gram").where(
         (F.col("root_a") < F.col("root_b"))
-        & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
         & ((100 + percent) * room >= percent * (F.col("size_a") + F.col("size_b"))))
-        .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
-        .agg(F.count(F.lit(1)).alias("n"), F.first(matches).alias("matches")).where("n >= matches").select("a", "b"))
+        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), F.least("matches_a", "matches_b").alias("least"))
+        .distinct())
+    prefixes = shared.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").groupBy(
+        "node").agg(F.collect_list("gram").alias("grams"))
+    return (pairs.join(prefixes.select(F.col("node").alias("a"), F.col("grams").alias("left")), "a")
+            .join(prefixes.select(F.col("node").alias("b"), F.col("grams").alias("right")), "b")
+            .where(F.size(F.array_intersect("left", "right")) >= F.col("least")).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
