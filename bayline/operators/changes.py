@@ -29,7 +29,8 @@ from bayline.operators.availability import free_spaces_now
 from bayline.operators.validation import feedback_check, payment_valid
 from bayline.session import materialize
 
-MAX_ROUNDS = 10_000
+# Stored for accounts without a password yet: no hash equals it, so nobody can log in before a reset.
+NO_PASSWORD = "!"
 
 
 @dataclass
@@ -90,7 +91,7 @@ def assign_references(rows: DataFrame, key: str, prefix: str, taken: DataFrame)
         free = tried.join(taken, "reference_number", "left_anti")
         clash = tried.join(taken, "reference_number", "left_semi").drop("reference_number")
         done.append(free)
-        if _is_empty(clash) or attempt >= 64:
+        if _is_empty(clash):
             break
         taken = taken.unionByName(free.select("reference_number"))
         pending, attempt = _cut(clash), attempt + 1
@@ -98,13 +99,14 @@ def assign_references(rows: DataFrame, key: str, prefix: str, taken: DataFrame)
 
 
 def stamp_new_rows(rows: DataFrame, existing: DataFrame, id_col: str, as_of: datetime,
-                   prefix: str | None = None, defaults: dict | None = None) -> DataFrame:
+                   prefix: str | None = None, defaults: dict | None = None, first_id: int = 1) -> DataFrame:
     """New rows with dense ids after the current maximum, defaults and references.
 
-    ``rows`` carries ``seq``; the id is ``max(existing id) + rank of seq``.
+    ``rows`` carries ``seq``; the id is ``max(existing id) + rank of seq``, and ids start at
+    ``first_id`` where none exist.
     """
     # The high-water mark is one number: read it once and add it as a literal.
-    high = existing.agg(F.max(id_col)).first()[0] or 0
+    high = max(existing.agg(F.max(id_col)).first()[0] or 0, first_id - 1)
     ranked = dense_position(rows, [], "seq", "_rank")
     out = ranked.withColumn(id_col, (F.lit(high) + F.col("_rank")).cast("bigint")).drop("_rank")
     for column, value in (defaults or {}).items():
@@ -150,9 +152,8 @@ def _serial_rounds(pending: DataFrame, keys: list[str], decide, blocking: list[s
     decided = []
     state = None
     pending = _cut(pending)
-    for _ in range(MAX_ROUNDS):
-        if _is_empty(pending):
-            break
+    # The earliest pending request is always decided, so every round makes progress.
+    while not _is_empty(pending):
         # Each round reads the last one several times; cutting its lineage keeps
         # the plan from growing with the number of rounds.
         _cut_round = _cut
@@ -230,9 +231,8 @@ def register_users(users: DataFrame, vehicles: DataFrame, reqs: DataFrame, as_of
     new_users = stamp_new_rows(
         accepted.select("seq", "full_name", "phone_number", "email", "mailing_list"),
         users, "user_id", as_of,
-        defaults={"password_hash": F.lit(None).cast("string"), "user_type": F.lit("driver"),
-                  "created_at": _ts(as_of), "updated_at": _ts(as_of)})
-    new_users = new_users.withColumn("user_id", F.greatest(F.col("user_id"), F.lit(id_start).cast("bigint")))
+        defaults={"password_hash": F.lit(NO_PASSWORD), "user_type": F.lit("driver"),
+                  "created_at": _ts(as_of), "updated_at": _ts(as_of)}, first_id=id_start)
     new_vehicles = stamp_new_rows(
         new_users.select("seq", "user_id").join(accepted.select("seq", "license_plate"), "seq"),
         vehicles, "vehicle_id", as_of, defaults={"created_at": _ts(as_of)})
@@ -382,7 +382,7 @@ def set_user_types(users: DataFrame, cmds: DataFrame, as_of: datetime, by: str =
         keys = users.select("user_id", F.lower(F.col("email")).alias("_k"))
         cmds = (cmds.withColumn("_k", F.lower(F.col("email"))).join(keys, "_k", "left")
                 .withColumn("user_id", F.col("user_id")).drop("_k"))
-    cmd = cmds.select("seq", F.col("user_id").cast("bigint").alias("user_id"), "user_type")
+    cmd = cmds.select("seq", F.col("user_id").try_cast("bigint").alias("user_id"), "user_type")
     exists = users.select("user_id", F.col("user_type").alias("_current"))
     df = cmd.join(exists, "user_id", "left")
     outcome = (F.when(~F.coalesce(F.col("user_type").isin("admin", "driver"), F.lit(False)), F.lit("invalid"))
@@ -471,7 +471,7 @@ def location_action_state(cmds: DataFrame) -> DataFrame:
                                               .otherwise(F.lit(""))))
             .when(action == "maintenance", F.concat(F.lit("Maintenance: "),
                                                     F.coalesce(notes, F.lit("Scheduled maintenance")))))
-    return cmds.select("seq", F.col("location_id").cast("bigint").alias("location_id"),
+    return cmds.select("seq", F.col("location_id").try_cast("bigint").alias("location_id"),
                        disabled.alias("disabled"), text.alias("disabled_reason"))
 
 
@@ -508,7 +508,7 @@ def set_locations_enabled(locations: DataFrame, cmds: DataFrame, as_of: datetime
     ``cmds`` has seq, location_id, enabled and reason.
     """
     known = locations.select("location_id").distinct()
-    c = cmds.select("seq", F.col("location_id").cast("bigint").alias("location_id"), "enabled", "reason") \
+    c = cmds.select("seq", F.col("location_id").try_cast("bigint").alias("location_id"), "enabled", "reason") \
         .join(known, "location_id", "left_semi")
     final = (c.groupBy("location_id").agg(F.max_by(F.struct("enabled", "reason"), "seq").alias("s"),
                                           F.max("seq").alias("last_seq"))

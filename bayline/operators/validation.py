@@ -132,7 +132,7 @@ def booking_failure(kind: str) -> Column:
     """First missing field of a booking or walk-in request (raw text), or a negative duration."""
     fields = BOOKING_REQUIRED if kind == "booking" else WALK_IN_REQUIRED
     duration = "duration_hours" if kind == "booking" else "duration"
-    checks = [(f, present(F.col(f)) if f == "start_time" else _given_number(F.col(f))) for f in fields]
+    checks = [(f, _given_number(F.col(f))) for f in fields]
     checks.append(("negative_duration", ~F.coalesce(F.col(duration).try_cast("double") < 0, F.lit(False))))
     return _first_failure(checks)
 

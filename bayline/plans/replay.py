@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from bayline.functions.rules import wall_clock
 from bayline.operators import changes
-from bayline.session import materialize
+from bayline.session import materialize, read_if_written
 from bayline.sources import requests as rq
 from bayline.sources.tables import CORE_TABLES, SCHEMAS
 
@@ -152,10 +152,8 @@ def apply_chunk(tables: dict[str, DataFrame], log: DataFrame, as_of: datetime) -
 
 
 def _done_chunks(spark: SparkSession, folder: str) -> list[int]:
-    try:
-        return sorted(r[0] for r in spark.read.parquet(f"{folder}/done").select("chunk").collect())
-    except Exception:
-        return []
+    done = read_if_written(spark, f"{folder}/done")
+    return sorted(r[0] for r in done.select("chunk").collect()) if done else []
 
 
 def replay_request_log(spark: SparkSession, tables: dict[str, DataFrame], log: DataFrame, folder: str,

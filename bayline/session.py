@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC wall-clock arithmetic, ANSI errors instead of
@@ -88,3 +89,17 @@ def write_and_read(df, purpose: str):
     path = fresh_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_if_written(spark: SparkSession, path: str):
+    """The Parquet table at ``path``, or None if nothing was written there yet.
+
+    Only a missing path counts as that; any other error is raised, since taking a
+    storage fault for a fresh start would apply finished work again.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

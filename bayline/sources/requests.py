@@ -75,6 +75,10 @@ def path_key_of(path: Column) -> Column:
         F.nullif(F.regexp_extract(path, r"/(\d+)(/|$)", 1), F.lit("")))
 
 
+# Decimal numbers as JSON and forms write them; words such as NaN are not numbers.
+NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def distinct_requests(log: DataFrame) -> DataFrame:
     """Repeated deliveries once: rows sharing a ``seq`` are identical copies.
 
@@ -96,7 +100,10 @@ def classify(log: DataFrame) -> DataFrame:
         "seq", "received_at", "method", "path", "body",
         route_of(F.col("method"), F.col("path")).alias("route"),
         path_key_of(F.col("path")).alias("path_key"),
-        F.json_object_keys("body").isNotNull().alias("_is_object"),
+        # As the only element of an array, text after the object makes the whole unreadable.
+        (F.json_object_keys("body").isNotNull()
+         & (F.size(F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), "array<string>")) == 1))
+        .alias("_is_object"),
         F.from_json("body", _BODY_SCHEMA).alias("b"),
     )
     bad_type = F.lit(False)
@@ -104,10 +111,10 @@ def classify(log: DataFrame) -> DataFrame:
         wrong = F.lit(False)
         for f in fields:
             raw = F.col(f"b.{f}")
-            wrong = wrong | (raw.isNotNull() & raw.try_cast("double").isNull())
+            wrong = wrong | (raw.isNotNull() & ~raw.rlike(NUMBER_TEXT))
         bad_type = bad_type | ((F.col("route") == route) & wrong)
     reason = (F.when(F.col("body").isNull(), F.lit(None))
-              .when(~F.col("_is_object"), F.lit("bad_json"))
+              .when(~F.coalesce("_is_object", F.lit(False)), F.lit("bad_json"))
               .when(bad_type, F.lit("bad_type")))
     return df.withColumn("reject_reason", reason.cast("string")).withColumn(
         "ok", F.col("reject_reason").isNull()).drop("_is_object")

@@ -14,46 +14,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bayline.session import read_if_written
 from bayline.sources import requests as rq
 from bayline.sources.tables import REQUEST_LOG
 
 
+# Never stored: what the later jobs need of these fields is checked on arrival.
+SECRET_FIELDS = ("password", "confirmPassword", "card_number", "card_cvv")
+
+
+def not_yet_ingested(batch: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Requests of ``batch`` that no earlier batch wrote, however long ago that was.
+
+    Only earlier batches whose range of ``seq`` overlaps this one's are read.
+    """
+    spark = batch.sparkSession
+    progress = read_if_written(spark, f"{folder}/progress")
+    if progress is None:
+        return batch
+    low, high = batch.agg(F.min("seq"), F.max("seq")).first()
+    if low is None:
+        return batch
+    near = progress.where((F.col("batch_id") < batch_id) & (F.col("min_seq") <= high) & (F.col("max_seq") >= low))
+    written = [f"{folder}/requests/batch_id={row[0]}" for row in near.select("batch_id").collect()]
+    return batch.join(spark.read.parquet(*written).select("seq"), "seq", "left_anti") if written else batch
+
+
 def write_ingest_batch(batch: DataFrame, folder: str, batch_id: int) -> None:
-    """Classify one batch of raw requests and write its outputs idempotently."""
-    classified = rq.classify(batch).persist()
+    """Classify the new requests of one batch and write its outputs idempotently."""
+    classified = rq.classify(not_yet_ingested(batch, folder, batch_id)).persist()
     try:
         part = f"batch_id={batch_id}"
         (classified.select("seq", "received_at", "route", "path_key", "ok", "reject_reason")
          .write.mode("overwrite").parquet(f"{folder}/requests/{part}"))
         for route in rq.ROUTE_FIELDS:
             typed = rq.typed_from(classified, route, only_ok=True)
-            typed.write.mode("overwrite").parquet(f"{folder}/commands/{rq.route_folder_name(route)}/{part}")
+            typed.drop(*SECRET_FIELDS).write.mode("overwrite").parquet(f"{folder}/commands/{rq.route_folder_name(route)}/{part}")
         (classified.filter(~F.col("ok"))
-         .select("seq", "received_at", "method", "path", "body", "reject_reason")
+         .select("seq", "received_at", "method", "path", F.length("body").alias("body_length"), "reject_reason")
          .write.mode("overwrite").parquet(f"{folder}/quarantine/{part}"))
-        (classified.agg(F.max("seq").alias("max_seq"), F.count(F.lit(1)).alias("requests"))
+        (classified.agg(F.min("seq").alias("min_seq"), F.max("seq").alias("max_seq"), F.count(F.lit(1)).alias("requests"))
          .write.mode("overwrite").parquet(f"{folder}/progress/{part}"))
     finally:
         classified.unpersist()
 
 
-def applied_through(spark: SparkSession, folder: str) -> int | None:
-    """Highest ``seq`` recorded by earlier batches in ``folder``, or None."""
-    try:
-        row = spark.read.parquet(f"{folder}/progress").agg(F.max("max_seq")).first()
-    except Exception:
-        return None
-    return row[0] if row else None
-
-
 def stream_request_ingest(spark: SparkSession, source: str, folder: str, checkpoint: str,
-                          files_per_trigger: int | None = None, dedupe_delay: str = "2 days",
-                          pattern: str | None = None):
+                          files_per_trigger: int | None = None, pattern: str | None = None):
     """Read the request log as a stream and ingest it with exactly-once output.
 
-    Copies of a request share its ``seq`` and arrival time; the log arrives in
-    order, so copies are dropped with a watermark on ``received_at`` whose state
-    is evicted once a request is ``dedupe_delay`` old.  ``source`` is a folder
+    Copies of a request share its ``seq``; one that an earlier batch wrote is skipped, in
+    whatever order and however late files arrive.  ``source`` is a folder
     of Parquet files; ``pattern`` narrows it to matching file names.  Returns
     the finished query (the stream runs until all available input is processed).
     """
@@ -62,12 +73,7 @@ def stream_request_ingest(spark: SparkSession, source: str, folder: str, checkpo
         reader = reader.option("pathGlobFilter", pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    # Watermarks need a zoned timestamp; the session clock is UTC, as are the times.
-    stream = (reader.parquet(source)
-              .withColumn("_arrived", F.col("received_at").cast("timestamp"))
-              .withWatermark("_arrived", dedupe_delay)
-              .dropDuplicates(["seq", "_arrived"])
-              .drop("_arrived"))
+    stream = reader.parquet(source)
     query = (stream.writeStream
              .foreachBatch(lambda df, batch_id: write_ingest_batch(df, folder, batch_id))
              .option("checkpointLocation", checkpoint)

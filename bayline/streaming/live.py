@@ -11,18 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bayline.functions.rules import wall_clock
 from bayline.operators import availability, feed
-from bayline.session import fresh_folder
+from bayline.session import fresh_folder, read_if_written
 from bayline.sources.tables import STAY_CHANGES, read_table
 from bayline.streaming import ingest
 
 
 def _latest(spark: SparkSession, folder: str, kind: str, batch_id: int) -> DataFrame | None:
     """What the newest batch before ``batch_id`` wrote under ``folder/kind``, or None."""
-    try:
-        written = spark.read.parquet(f"{folder}/{kind}")
-    except Exception:
+    written = read_if_written(spark, f"{folder}/{kind}")
+    if written is None:
         return None
     last = written.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
     if last is None:
@@ -30,7 +28,7 @@ def _latest(spark: SparkSession, folder: str, kind: str, batch_id: int) -> DataF
     return spark.read.parquet(f"{folder}/{kind}/batch_id={last}")
 
 
-STATE_COLUMNS = ["occupancy_id", "space_id", "time_out", "change_seq", "changed_at"]
+STATE_COLUMNS = ["occupancy_id", "space_id", "time_out", "change_seq"]
 
 
 def _fold(rows: DataFrame) -> DataFrame:
@@ -42,16 +40,15 @@ def _fold(rows: DataFrame) -> DataFrame:
 
 def live_location_status(spark: SparkSession, snapshot: DataFrame, locations: DataFrame, spaces: DataFrame,
                          source: str, folder: str, checkpoint: str, files_per_trigger: int | None = None,
-                         pattern: str | None = None, lateness: str = "3 days"):
+                         pattern: str | None = None):
     """Keep the status board current while stay changes stream in.
 
     Only open stays move the board, so the snapshot is reduced once to its open
     stays.  Each micro-batch folds its changes into a compacted state (latest
     change per stay) and removes every stay it names from the open snapshot
-    stays; the board is recomputed from both.  Closed stays leave
-    the state once they are older than ``lateness`` (the bound on how late a
-    change can arrive), so the state holds the open stays plus a recent window
-    rather than the whole feed.  Each batch writes ``base/batch_id=N``,
+    stays; the board is recomputed from both.  Closed stays stay
+    in the state with their last ``change_seq``, so a change that arrives however
+    late cannot reopen them.  Each batch writes ``base/batch_id=N``,
     ``state/batch_id=N`` and ``board/batch_id=N``.
     """
     base = feed.snapshot_rows(snapshot)
@@ -74,13 +71,7 @@ def live_location_status(spark: SparkSession, snapshot: DataFrame, locations: Da
         previous = _latest(spark, folder, "state", batch_id)
         if previous is not None:
             rows = previous.select(*STATE_COLUMNS).unionByName(rows)
-        latest = _fold(rows).persist()
-        newest = latest.agg(F.max("changed_at")).first()[0]
-        # A closed stay older than the allowed lateness can no longer change:
-        # any copy of its changes would have arrived by now, so it leaves the state.
-        keep = F.col("time_out").isNull() | (F.col("changed_at") >= wall_clock(newest) - F.expr(f"INTERVAL {lateness}"))
-        latest.filter(keep).write.mode("overwrite").parquet(f"{folder}/state/batch_id={batch_id}")
-        latest.unpersist()
+        _fold(rows).write.mode("overwrite").parquet(f"{folder}/state/batch_id={batch_id}")
         state = spark.read.parquet(f"{folder}/state/batch_id={batch_id}")
         base = spark.read.parquet(f"{folder}/base/batch_id={batch_id}")
         stays = (base.select("occupancy_id", "space_id", "time_out")

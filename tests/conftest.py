@@ -1,59 +1,18 @@
 import os
 import sys
 import tempfile
-from datetime import date, datetime
-from decimal import Decimal
 
-import duckdb
 import pytest
 
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 from bayline.session import build_session
 
 
-def data_dir(name: str) -> str:
-    """A folder of test tables under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=8)
     session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="bayline-test-ckpt-"))
     yield session
     session.stop()
-
-
-def duck(root: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with one view per Parquet table in ``root``."""
-    con = duckdb.connect()
-    for f in sorted(os.listdir(root)):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(root, f)}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, Decimal):
-        return ("n", str(v.normalize()) if v == v.to_integral() else str(v))
-    if isinstance(v, bool):
-        return ("b", v)
-    if isinstance(v, int):
-        return ("n", str(Decimal(v)))
-    if isinstance(v, float):
-        return ("f", round(v, 9))
-    if isinstance(v, (datetime, date)):
-        return ("t", v.isoformat())
-    if v is None:
-        return ("z", "")
-    return ("s", str(v))
-
-
-def normalize(rows):
-    out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out)
-
-
-def spark_rows(df):
-    return [tuple(r) for r in df.collect()]

@@ -1,7 +1,7 @@
 """Exports read back unchanged."""
 
 from bayline.plans import queries
-from conftest import data_dir
+from table_helpers import data_dir
 
 
 def test_history_csv_reads_back_as_the_display_rows(spark):

@@ -7,7 +7,7 @@ import io
 import pytest
 
 from bayline.plans import queries
-from conftest import data_dir, normalize, spark_rows
+from table_helpers import data_dir, normalize, spark_rows
 
 READ_ONLY = [
     "location_status_board_lazy", "location_availability", "location_status_labels", "occupied_spaces",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bayline.plans import replay
 from bayline.sources.tables import load_tables, read_table
-from conftest import data_dir, normalize, spark_rows
+from table_helpers import data_dir, normalize, spark_rows
 
 
 def test_replay_resumes_without_applying_a_chunk_twice(spark):

@@ -6,7 +6,7 @@ from bayline.operators import changes
 from bayline.plans.queries import AS_OF
 from bayline.sources import requests as rq
 from bayline.sources.tables import read_table
-from conftest import data_dir
+from table_helpers import data_dir
 
 
 def _trim(v):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bayline.operators import feed, sessions
 from bayline.sources.tables import load_tables
 from bayline.streaming import sessions as watch
-from conftest import data_dir
+from table_helpers import data_dir
 
 
 @pytest.fixture(scope="module")

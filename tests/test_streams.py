@@ -9,7 +9,7 @@ from bayline.operators import availability, feed
 from bayline.sources import requests as rq
 from bayline.sources.tables import read_table
 from bayline.streaming import ingest, live
-from conftest import data_dir
+from table_helpers import data_dir
 
 
 def _split(df, folder, parts):
