@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bayline.functions.rules import hour_floor, minutes_between, wall_clock
+from bayline.functions.rules import discount_rate, hour_floor, hours_between, minutes_between, wall_clock
 from bayline.operators.allocation import day_buckets
 
 
@@ -95,3 +95,26 @@ def occupancy_timeline(occupancy: DataFrame, spaces: DataFrame, locations: DataF
     occupied = (F.coalesce(F.col("_closed"), F.lit(0)) + F.col("_open_now")).cast("bigint")
     return df.select("location_id", "hour", occupied.alias("occupied"),
                      (F.col("total_spaces").cast("bigint") - occupied).alias("available"))
+
+
+def revenue_by_location_day(occupancy: DataFrame, spaces: DataFrame, reservations: DataFrame) -> DataFrame:
+    """Paid stay and booking money per car park and day, and the discount given on bookings.
+
+    Stays count once, on the day they began, for the car park of their bay (null if the bay is
+    unknown); bookings on the day they start.  Both become daily sums before they meet.
+    """
+    money, paid = "decimal(20,2)", F.col("payment_status") == F.lit("paid")
+    amount = F.coalesce(F.col("amount_paid"), F.lit(0)).cast("decimal(10,2)")
+    stays = (occupancy.filter(paid).select("occupancy_id", "space_id", F.to_date("time_in").alias("day"), amount.alias("stay"))
+             .distinct().groupBy("space_id", "day").agg(F.sum("stay").alias("stay"))
+             .join(spaces.select("space_id", "location_id"), "space_id", "left"))
+    rate = discount_rate(hours_between(F.col("start_time"), F.col("end_time")).cast("bigint"))
+    discount = F.round(amount * rate / (F.lit(1).cast("decimal(3,2)") - rate), 2)
+    bookings = reservations.filter(paid).select(
+        "location_id", F.to_date("start_time").alias("day"), amount.alias("booking"), discount.alias("discount"))
+    none = F.lit(0).cast("decimal(10,2)")
+    both = (stays.select("location_id", "day", "stay", none.alias("booking"), none.alias("discount"))
+            .unionByName(bookings.select("location_id", "day", none.alias("stay"), "booking", "discount")))
+    return both.groupBy("location_id", "day").agg(
+        F.sum("stay").cast(money).alias("stay_revenue"), F.sum("booking").cast(money).alias("booking_revenue"),
+        F.sum("discount").cast(money).alias("discount_given"))

@@ -92,6 +92,11 @@ def occupancy_timeline(spark, root):
                                       _t(spark, root, "parking_locations"))
 
 
+def revenue_by_location_day(spark, root):
+    return reports.revenue_by_location_day(_t(spark, root, "parking_occupancy"), _t(spark, root, "parking_spaces"),
+                                           _t(spark, root, "parking_reservations"))
+
+
 # -------------------------------------------------------------- directory ----
 def list_users(spark, root):
     return directory.list_users(_t(spark, root, "users"))
