@@ -34,6 +34,8 @@ CELL_ROWS = 64            # rows in which a task reports its counts
 PREFIXES_PER_BUCKET = 1 << 20
 CROWDED = 16              # nodes with a common n-gram that are first tried as a group
 TEXTS_PER_BATCH = 2000
+FILTER_BITS = 1 << 27     # size of the filter that finds the texts to verify: 16 MB
+PAGE_BITS = 1 << 15       # bits in one row of it
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -185,6 +187,20 @@ def shared_prefixes(docs: DataFrame, cells: np.ndarray, buckets: int) -> DataFra
     return packed.groupBy("bucket").applyInPandas(common, "gram long, node long, place long, matches long")
 
 
+def rows_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``id`` is in ``ids``, and a few others.
+
+    The ids travel as a bit filter of fixed size, so that texts are not shuffled to find them.
+    More ids than it has bits let more other rows through, but lose none.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    page, bit = F.floor(place / PAGE_BITS), place % PAGE_BITS
+    pages = ids.groupBy(page.alias("page")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
+    return docs.withColumn("page", page).join(F.broadcast(pages), "page").where(is_set).select(*docs.columns)
+
+
 def verified(pairs: DataFrame, docs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
     """The pairs of nodes (``a``, ``b``) that are similar, by their whole sets."""
     members = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -204,8 +220,8 @@ def verified(pairs: DataFrame, docs: DataFrame, described: DataFrame, percent: i
             return 100 * both >= percent * (len(x) + len(y) - both)
         return pd.Series([one(x, y) for x, y in zip(left, right)], dtype=bool)
 
-    found = docs.join(texts, "id").mapInPandas(sets, "node long, grams binary").dropDuplicates(["node"])
-    found = write_and_read(found, "ngram-sets")
+    # Both joins read the one shuffle by node that drops repeated sets.
+    found = rows_with_ids(docs, texts).mapInPandas(sets, "node long, grams binary").dropDuplicates(["node"])
     return (pairs.join(found.select(F.col("node").alias("a"), F.col("grams").alias("left")), "a")
             .join(found.select(F.col("node").alias("b"), F.col("grams").alias("right")), "b")
             .where(similar("left", "right")).select("a", "b"))
