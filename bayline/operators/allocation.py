@@ -110,16 +110,18 @@ def pick_reservation_space(reqs: DataFrame, spaces: DataFrame, reservations: Dat
     """Lowest free bay id per valid request, or NULL when none qualifies.
 
     With ``b`` bays of a window's class blocked, the lowest free bay is among
-    the first ``b + 1`` bays of that class, so only those are examined.
+    the first ``b + 1`` bays of that class.  Each window is joined to just those by
+    their rank, so a busy car park's windows never meet all of its bays.
     """
     valid = valid_booking_requests(reqs)
     windows = _windows(valid)
     bays = dense_position(qualifying_bays(spaces), ["location_id", "accessible"], "space_id", "rank")
     blocked = blocked_bays(windows, spaces, reservations)
     n_blocked = blocked.groupBy(*_WINDOW).agg(F.count(F.lit(1)).alias("_b"))
-    reach = windows.join(n_blocked, _WINDOW, "left").withColumn(
-        "_reach", F.coalesce(F.col("_b"), F.lit(0)) + F.lit(1))
-    near = reach.join(bays, ["location_id", "accessible"]).filter(F.col("rank") <= F.col("_reach"))
+    reach = F.coalesce(F.col("_b"), F.lit(0)) + F.lit(1)
+    near = (windows.join(n_blocked, _WINDOW, "left")
+            .select(*_WINDOW, F.explode(F.sequence(F.lit(1).cast("bigint"), reach)).alias("rank"))
+            .join(bays, ["location_id", "accessible", "rank"]))
     free = near.join(blocked, [*_WINDOW, "space_id"], "left_anti")
     best = free.groupBy(*_WINDOW).agg(F.min(F.struct("space_id", "space_number")).alias("_pick"))
     return (valid.select("seq", *_WINDOW).join(best, _WINDOW, "left")

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime, time, timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bayline.functions.rules import discount_rate, hour_floor, hours_between, minutes_between, wall_clock
+from bayline.functions.rules import (add_hours, discount_rate, elapsed_seconds, hour_floor, hours_between,
+                                     minutes_between, wall_clock)
 from bayline.operators.allocation import day_buckets
 
+HOUR = 3_600_000_000  # microseconds
+
 
 def double_booking_report(reservations: DataFrame) -> DataFrame:
     """Pairs of paid bookings on one bay whose windows overlap.
@@ -87,7 +92,6 @@ def occupancy_timeline(occupancy: DataFrame, spaces: DataFrame, locations: DataF
 
     grid = locations.select("location_id", "total_spaces", F.explode(F.sequence(
         wall_clock(lo), wall_clock(hi), F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    from pyspark.sql import Window
     running = Window.partitionBy("location_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
     df = (grid.join(closed_counts, ["location_id", "hour"], "left")
           .join(opened, ["location_id", "hour"], "left")
@@ -118,3 +122,79 @@ def revenue_by_location_day(occupancy: DataFrame, spaces: DataFrame, reservation
     return both.groupBy("location_id", "day").agg(
         F.sum("stay").cast(money).alias("stay_revenue"), F.sum("booking").cast(money).alias("booking_revenue"),
         F.sum("discount").cast(money).alias("discount_given"))
+
+
+def repeat_overstayers(occupancy: DataFrame, spaces: DataFrame, locations: DataFrame, vehicles: DataFrame,
+                       as_of: datetime) -> DataFrame:
+    """Vehicles with two or more stays past their car park's maximum stay, and the hours overdue.
+
+    An open stay ends at ``as_of``.  Car parks without a maximum stay are left out.
+    """
+    parks = locations.filter(F.col("max_stay_hours").isNotNull()).select("location_id", "max_stay_hours")
+    stays = (occupancy.select("occupancy_id", "space_id", "vehicle_id", "time_in", "time_out").distinct()
+             .join(spaces.select("space_id", "location_id"), "space_id").join(parks, "location_id"))
+    due = add_hours(F.col("time_in"), F.col("max_stay_hours"))
+    end = F.coalesce(F.col("time_out"), wall_clock(as_of))
+    late = stays.select("vehicle_id", due.alias("due"), end.alias("end")).filter("end > due")
+    totals = late.groupBy("vehicle_id").agg(
+        F.count(F.lit(1)).alias("overstays"),
+        (F.sum(elapsed_seconds(F.col("due"), F.col("end"))).cast("double") / 3600).alias("overdue_hours"))
+    return (totals.filter("overstays >= 2").join(vehicles.select("vehicle_id", "license_plate"), "vehicle_id", "left")
+            .select("vehicle_id", "license_plate", "overstays", "overdue_hours"))
+
+
+def booking_no_shows(reservations: DataFrame, occupancy: DataFrame, booked_stays: DataFrame, spaces: DataFrame,
+                     as_of: datetime) -> DataFrame:
+    """Paid bookings over by ``as_of`` whose vehicle opened no stay in that car park in the booked time.
+
+    Walk-ins and stays with a booking both count as a visit.  Bookings and arrivals meet per
+    vehicle, car park and day, so a shared vehicle's history is never one group.
+    """
+    over = reservations.filter((F.col("payment_status") == "paid") & (F.col("end_time") < wall_clock(as_of))).select(
+        "reservation_id", "user_id", "vehicle_id", "location_id", "start_time", "end_time", "amount_paid")
+    visit = ["vehicle_id", "space_id", "time_in"]
+    arrivals = (occupancy.select(*visit).unionByName(booked_stays.select(*visit))
+                .join(spaces.select("space_id", "location_id"), "space_id")
+                .select(F.col("vehicle_id").alias("v"), F.col("location_id").alias("l"), "time_in",
+                        F.to_date("time_in").alias("d")).distinct())
+    last_day = F.to_date(F.greatest("start_time", "end_time"))
+    days = over.withColumn("day", F.explode(F.sequence(F.to_date("start_time"), last_day, F.expr("INTERVAL 1 DAY"))))
+    used = days.join(arrivals, (F.col("vehicle_id") == F.col("v")) & (F.col("location_id") == F.col("l"))
+                     & (F.col("day") == F.col("d")) & F.col("time_in").between(F.col("start_time"), F.col("end_time")),
+                     "left_semi").select("reservation_id")
+    return over.join(used, "reservation_id", "left_anti")
+
+
+def bay_utilisation(occupancy: DataFrame, booked_stays: DataFrame, spaces: DataFrame) -> DataFrame:
+    """Share of every hour of the day that each bay was occupied, over all days of the history.
+
+    Stays are cut at midnight and overlaps removed per bay and day, so time covered twice counts
+    once and no task holds a bay's whole history.  Stays that last to the end of the history
+    are one per bay before they are cut: the earliest covers the others.
+    """
+    columns = ["space_id", "time_in", "time_out"]
+    stays = occupancy.select(*columns).unionByName(booked_stays.select(*columns))
+    first, last = stays.agg(F.to_date(F.min("time_in")), F.to_date(F.max("time_in"))).first()
+    days = (last - first).days + 1 if first else 1
+    close = wall_clock(datetime.combine(last, time()) + timedelta(days=1) if last else None)
+    ended = stays.select("space_id", "time_in", F.least(F.coalesce("time_out", close), close).alias("until"))
+    to_the_end = ended.filter(F.col("until") == close).groupBy("space_id").agg(
+        F.min("time_in").alias("time_in"), F.max("until").alias("until"))
+    whole = ended.filter((F.col("until") < close) & (F.col("until") > F.col("time_in"))).distinct().unionByName(to_the_end)
+
+    midnight = F.col("day").cast("timestamp_ntz")
+    micros = [(elapsed_seconds(midnight, F.col(c)) * 1_000_000).cast("bigint") for c in ("time_in", "until")]
+    parts = whole.withColumn("day", day_buckets(F.col("time_in"), F.col("until"))).select(
+        "space_id", "day", F.greatest(micros[0], F.lit(0)).alias("a"), F.least(micros[1], F.lit(24 * HOUR)).alias("b"))
+    before = Window.partitionBy("space_id", "day").orderBy("a", "b").rowsBetween(Window.unboundedPreceding, -1)
+    fresh = parts.withColumn("a", F.greatest("a", F.max("b").over(before))).filter("a < b")
+    hour = F.explode(F.sequence(F.floor(F.col("a") / HOUR), F.floor((F.col("b") - 1) / HOUR)))
+    covered = F.least(F.col("b"), (F.col("hour") + 1) * HOUR) - F.greatest(F.col("a"), F.col("hour") * HOUR)
+    busy = fresh.withColumn("hour", hour).groupBy("space_id", F.col("hour").cast("int").alias("hour")).agg(
+        F.sum(covered).alias("busy"))
+
+    grid = spaces.select("space_id", "location_id", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    share = F.coalesce(F.col("busy") / F.lit(float(HOUR * days)), F.lit(0.0))
+    return grid.join(busy, ["space_id", "hour"], "left").select(
+        "space_id", "location_id", "hour", share.alias("share"),
+        (F.max(share).over(Window.partitionBy("space_id")) == 0).alias("never_used"))

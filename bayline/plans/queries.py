@@ -97,6 +97,21 @@ def revenue_by_location_day(spark, root):
                                            _t(spark, root, "parking_reservations"))
 
 
+def repeat_overstayers(spark, root, as_of: datetime = AS_OF):
+    t = load_tables(spark, root, ["parking_occupancy", "parking_spaces", "parking_locations", "driver_vehicles"])
+    return reports.repeat_overstayers(*t.values(), as_of)
+
+
+def booking_no_shows(spark, root, as_of: datetime = AS_OF):
+    t = load_tables(spark, root, ["parking_reservations", "parking_occupancy", "booked_stays", "parking_spaces"])
+    return reports.booking_no_shows(*t.values(), as_of)
+
+
+def bay_utilisation(spark, root):
+    t = load_tables(spark, root, ["parking_occupancy", "booked_stays", "parking_spaces"])
+    return reports.bay_utilisation(*t.values())
+
+
 # -------------------------------------------------------------- directory ----
 def list_users(spark, root):
     return directory.list_users(_t(spark, root, "users"))

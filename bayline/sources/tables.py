@@ -47,6 +47,9 @@ RESERVATIONS = _schema(
     ("space_id", LONG), ("space_number", STR), ("start_time", TS), ("end_time", TS),
     ("amount_paid", MONEY), ("reference_number", STR), ("payment_status", STR),
 )
+BOOKED_STAYS = _schema(
+    ("booked_stay_id", LONG), ("space_id", LONG), ("vehicle_id", LONG), ("time_in", TS), ("time_out", TS),
+)
 STAY_CHANGES = _schema(
     ("change_seq", LONG), ("op", STR), ("changed_at", TS), ("received_at", TS),
     ("occupancy_id", LONG), ("space_id", LONG), ("vehicle_id", LONG), ("time_in", TS), ("time_out", TS),
@@ -70,6 +73,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "parking_spaces": SPACES,
     "parking_occupancy": OCCUPANCY,
     "parking_reservations": RESERVATIONS,
+    "booked_stays": BOOKED_STAYS,
     "stay_changes": STAY_CHANGES,
     "request_log": REQUEST_LOG,
     "saved_cards": SAVED_CARDS,
