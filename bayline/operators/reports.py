@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from bayline.functions.rules import (add_hours, discount_rate, elapsed_seconds, hour_floor, hours_between,
                                      minutes_between, wall_clock)
 from bayline.operators.allocation import day_buckets
+from bayline.operators.changes import location_action_state
+from bayline.sources.requests import LOCATION_DISABLE, LOCATION_ENABLE, LOCATION_STATUS, classify, commands_from
 
 HOUR = 3_600_000_000  # microseconds
 
@@ -198,3 +200,29 @@ def bay_utilisation(occupancy: DataFrame, booked_stays: DataFrame, spaces: DataF
     return grid.join(busy, ["space_id", "hour"], "left").select(
         "space_id", "location_id", "hour", share.alias("share"),
         (F.max(share).over(Window.partitionBy("space_id")) == 0).alias("never_used"))
+
+
+def closure_history(log: DataFrame, locations: DataFrame) -> DataFrame:
+    """Periods between the admin requests on each car park, with the state and reason each one set.
+
+    Every request on a known car park opens a period, even if it changes nothing; unknown actions
+    and unreadable bodies do not.  The next request is looked up within the day first and
+    then among the days' first requests, so no task holds a car park's whole log.
+    """
+    requests = classify(log).filter(~F.col("reject_reason").eqNullSafe(F.lit("bad_json")))
+    actions = location_action_state(commands_from(requests, LOCATION_STATUS).withColumn("location_id", F.col("path_key")))
+    key = F.col("path_key").try_cast("bigint").alias("location_id")
+    off = commands_from(requests, LOCATION_DISABLE).select(
+        "seq", key, F.lit(True).alias("disabled"), F.col("reason").alias("disabled_reason"))
+    on = commands_from(requests, LOCATION_ENABLE).select(
+        "seq", key, F.lit(False).alias("disabled"), F.lit(None).cast("string").alias("disabled_reason"))
+    changes = (actions.filter(F.col("disabled").isNotNull()).unionByName(off).unionByName(on)
+               .join(locations.select("location_id"), "location_id", "left_semi")
+               .join(requests.select("seq", F.col("received_at").alias("valid_from")), "seq")
+               .withColumn("day", F.to_date("valid_from")))
+    in_day = Window.partitionBy("location_id", "day").orderBy("valid_from", "seq")
+    next_day = changes.groupBy("location_id", "day").agg(F.min("valid_from").alias("begins")).withColumn(
+        "next_day", F.lead("begins").over(Window.partitionBy("location_id").orderBy("day"))).drop("begins")
+    return (changes.withColumn("in_day", F.lead("valid_from").over(in_day)).join(next_day, ["location_id", "day"])
+            .select("seq", "location_id", "valid_from", F.coalesce("in_day", "next_day").alias("valid_to"),
+                    "disabled", "disabled_reason"))

@@ -112,6 +112,10 @@ def bay_utilisation(spark, root):
     return reports.bay_utilisation(*t.values())
 
 
+def closure_history(spark, root):
+    return reports.closure_history(_log(spark, root), _t(spark, root, "parking_locations"))
+
+
 # -------------------------------------------------------------- directory ----
 def list_users(spark, root):
     return directory.list_users(_t(spark, root, "users"))
