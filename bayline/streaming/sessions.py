@@ -1,331 +1,259 @@
-"""Watching active sessions over event time: changes of the active session and
-countdown transitions, as one stateful stream keyed by user.
-
-Events per user:
-
-* ``open`` / ``close`` of walk-in stays, from the stay change feed (joined to
-  vehicles, bays and car parks, which are static dimensions);
-* ``start`` / ``end`` of paid bookings, prepared from the bookings table;
-* the stays already open when the feed begins, as ``open`` events at its start.
-
-Changes arrive up to days late, so each user's events wait in the group state
-until the watermark passes them and are then applied in event-time order.
-Countdown levels change with time alone, so the state asks for an event-time
-timeout at the next threshold (7199 s, 3599 s and zero before the end: the
-first whole seconds under two hours and under one hour, and the end).
-A heartbeat row far past the last event moves the watermark at the end of the
-input so that every buffered event and timer is processed.
-
-Output rows: ``kind`` is ``session`` for a change of the active reference
-(``detail`` = started, switched or ended) and ``countdown`` for a level the
-active session enters (``detail`` = warning, danger or zero).
+"""Watching active sessions: changes of each user's active session, and countdowns.
+
+A user's active session is the latest-starting one that runs (walk-ins win ties,
+then the higher id).  The watch keeps, per user and day, the *pieces* of time in
+which one session was active.  Both results are read off the pieces: a piece that
+begins with a change is a session change, and a countdown level is entered where
+its moment (two hours, one hour or nothing left) falls into a piece.
+
+The stay change feed arrives as a stream, in any order and however late.  Every
+micro-batch stores its changes, finds the users they touch and the first day they
+can alter, and writes these users' pieces anew from that day on; readers take the
+newest revision of each day.  So nothing waits for a watermark, no change comes too
+late, and a restarted stream goes on where it stopped.  Known bookings are laid out
+ahead; readers pass the moment up to which they want to see rows.
+
+Pieces are found in one pass over sessions sorted by user, day and start.  A task
+holds only the running sessions of one user and day, so an account with a large
+share of all stays is split over its days.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterator
+from datetime import datetime
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from bayline.functions.rules import add_hours, from_epoch_millis, wall_clock
-from bayline.operators.feed import snapshot_rows
-from bayline.session import fresh_folder
+from bayline.functions.rules import add_hours, wall_clock
+from bayline.operators.feed import STAY_COLUMNS, merge_stay_changes
+from bayline.session import fresh_folder, read_if_written
 from bayline.sources.tables import STAY_CHANGES, read_table
 
-EVENT_SCHEMA = ("user_id long, event_time timestamp, kind string, session_type string, session_id long, "
-                "reference_number string, time_in timestamp_ntz, end_time timestamp_ntz, tie long")
-OUTPUT_SCHEMA = ("kind string, user_id long, at_ms long, reference_number string, previous_reference string, "
-                 "session_type string, detail string, end_ms long, session_id long")
-STATE_SCHEMA = "state string"
-HEARTBEAT_USER = -1
-DEFAULT_DELAY = "3 days"
-_HOUR_MS = 3_600_000
-_KIND_ORDER = {"open": 0, "start": 0, "close": 1, "end": 1}
-
-
-def _ms_column(values: pd.Series) -> list:
-    """Epoch milliseconds of a timestamp column, None where missing (one vectorised pass)."""
-    ts = pd.to_datetime(values)
-    ms = (ts.astype("int64") // 1_000_000).tolist()
-    missing = ts.isna().tolist()
-    return [None if m else v for v, m in zip(ms, missing)]
-
-
-def _level(ms_left: int) -> str:
-    """Level for the time left: warning under 7200 whole seconds, danger under 3600, zero at the end."""
-    if ms_left <= 0:
-        return "zero"
-    seconds = ms_left // 1000
-    if seconds < 3600:
-        return "danger"
-    if seconds < 7200:
-        return "warning"
-    return "normal"
-
-
-# Moments a level is entered, before the end: 7199 s left is the first whole
-# second under two hours, 3599 s the first under one hour.
-_THRESHOLDS = ((7_199_000, "warning"), (3_599_000, "danger"), (0, "zero"))
-
-
-_LEVEL_RANK = {"normal": 0, "warning": 1, "danger": 2, "zero": 3}
-
-
-class _Watch:
-    """Per-user state: open stays, running bookings, active session, level, clock."""
-
-    def __init__(self, raw: str | None):
-        s = json.loads(raw) if raw else {}
-        self.open = s.get("open", {})
-        self.book = s.get("book", {})
-        self.closed = s.get("closed", {})
-        self.active = s.get("active")
-        self.level = s.get("level")
-        self.clock = s.get("clock")
-        self.pending = s.get("pending", [])
-
-    def dump(self) -> str:
-        return json.dumps({"open": self.open, "book": self.book, "closed": self.closed, "active": self.active,
-                           "level": self.level, "clock": self.clock, "pending": self.pending})
-
-    def best(self):
-        """Latest-starting candidate; walk-ins win ties, then the higher id."""
-        cands = [(v[0], 1, int(k), "immediate", v[2], v[1]) for k, v in self.open.items()]
-        cands += [(v[0], 0, int(k), "reservation", v[2], v[1]) for k, v in self.book.items()]
-        if not cands:
-            return None
-        t, _, sid, kind, ref, end = max(cands)
-        return [kind, sid, ref, end]
-
-    def advance(self, until: int, out: list, user: int) -> None:
-        """Emit countdown levels the active session enters up to ``until``."""
-        if self.active is None or self.active[3] is None:
-            return
-        end = self.active[3]
-        for offset, name in _THRESHOLDS:
-            at = end - offset
-            if (self.clock is None or at > self.clock) and at <= until and \
-                    _LEVEL_RANK[name] > _LEVEL_RANK.get(self.level or "normal", 0):
-                self.level = name
-                out.append(("countdown", user, at, self.active[2], None, self.active[0], name, end,
-                            self.active[1]))
-
-    def next_threshold(self) -> int | None:
-        if self.active is None or self.active[3] is None:
-            return None
-        end = self.active[3]
-        for offset, _ in _THRESHOLDS:
-            if self.clock is None or end - offset > self.clock:
-                return end - offset
-        return None
-
-    def apply(self, ev: list) -> None:
-        """Change the open stays or running bookings by one event."""
-        t, kind, sid, ref, time_in, end = ev[0], ev[1], str(ev[3]), ev[4], ev[5], ev[6]
-        if kind == "open" and sid not in self.closed:
-            self.open[sid] = [time_in, end, ref]
-        elif kind == "close":
-            self.open.pop(sid, None)
-            self.closed[sid] = t
-        elif kind == "start":
-            self.book[sid] = [time_in, end, ref]
-        elif kind == "end":
-            self.book.pop(sid, None)
-
-    def settle(self, t: int, out: list, user: int) -> None:
-        """After all events at ``t``: emit a change of the active session and the level it enters."""
-        now, before = self.best(), self.active
-        same = (now is None and before is None) or (
-            now is not None and before is not None and now[:2] == before[:2])
-        if not same:
-            change = "started" if before is None else ("ended" if now is None else "switched")
-            out.append(("session", user, t, now[2] if now else None, before[2] if before else None,
-                        now[0] if now else before[0], change, now[3] if now else None,
-                        now[1] if now else before[1]))
-            self.active, self.level = now, None
-            if now is not None and now[3] is not None:
-                entered = _level(now[3] - t)
-                if entered != "normal":
-                    self.level = entered
-                    out.append(("countdown", user, t, now[2], None, now[0], entered, now[3], now[1]))
-
-    def run(self, events: list, out: list, user: int) -> None:
-        """Apply events in time order, settling once per distinct time."""
-        i = 0
-        while i < len(events):
-            t = events[i][0]
-            self.advance(t, out, user)
-            while i < len(events) and events[i][0] == t:
-                self.apply(events[i])
-                i += 1
-            self.clock = t if self.clock is None else max(self.clock, t)
-            self.settle(t, out, user)
-
-    def prune(self, watermark: int, delay_ms: int) -> None:
-        self.closed = {k: v for k, v in self.closed.items() if v >= watermark - delay_ms}
-
-
-def _watch_function(delay_ms: int):
-    def watch(key, frames, state):
-        user = int(key[0])
-        w = _Watch(state.get[0] if state.exists else None)
-        for pdf in frames:
-            if pdf.empty:
-                continue
-            at, start, end = (_ms_column(pdf[c]) for c in ("event_time", "time_in", "end_time"))
-            w.pending.extend([list(e) for e in zip(
-                at, pdf["kind"].tolist(), pdf["session_type"].tolist(), pdf["session_id"].astype("int64").tolist(),
-                pdf["reference_number"].tolist(), start, end, pdf["tie"].astype("int64").tolist())])
-        out: list = []
-        watermark = state.getCurrentWatermarkMs()
-        if user != HEARTBEAT_USER:
-            late, ready, rest = [], [], []
-            for e in w.pending:
-                if w.clock is not None and e[0] < w.clock:
-                    late.append(e)
-                elif e[0] <= watermark:
-                    ready.append(e)
-                else:
-                    rest.append(e)
-            ready.sort(key=lambda e: (e[0], _KIND_ORDER[e[1]], e[7]))
-            w.pending = rest
-            w.run(late, out, user)
-            w.run(ready, out, user)
-            w.advance(watermark, out, user)
-            if w.clock is None or watermark > w.clock:
-                w.clock = watermark if watermark > 0 else w.clock
-            w.prune(watermark, delay_ms)
-        timers = [e[0] for e in w.pending]
-        nxt = w.next_threshold()
-        if nxt is not None:
-            timers.append(nxt)
-        if w.open or w.book or w.pending or w.closed or w.active:
-            state.update((w.dump(),))
-            if timers:
-                state.setTimeoutTimestamp(max(min(timers), watermark + 1))
+EPOCH = datetime(1970, 1, 1)
+DAY = 86_400_000_000  # microseconds
+FOREVER = 1 << 62
+PIECES = ("user_id long, day long, at long, until long, changed boolean, running boolean, session_type string, "
+          "session_id long, reference_number string, end_time long, previous_type string, previous_reference string")
+# Microseconds before the end at which a level begins: under two hours, under one hour, nothing left.
+LEVELS = [("warning", 7_200_000_000 - 1), ("danger", 3_600_000_000 - 1), ("zero", 0)]
+
+
+def _micros(moment: Column) -> Column:
+    return F.timestamp_diff("MICROSECOND", wall_clock(EPOCH), moment)
+
+
+def _moment(micros: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", micros, wall_clock(EPOCH))
+
+
+def _day(micros: Column) -> Column:
+    """The midnight at or before a moment."""
+    return micros - F.pmod(micros, F.lit(DAY))
+
+
+def all_sessions(stays: DataFrame, vehicles: DataFrame, spaces: DataFrame, locations: DataFrame,
+                 reservations: DataFrame) -> DataFrame:
+    """Walk-ins and paid bookings with the time they run, ``[start, stop)``, in microseconds."""
+    walk_ins = (stays.join(vehicles.select("vehicle_id", "user_id"), "vehicle_id")
+                .join(spaces.select("space_id", "location_id"), "space_id")
+                .join(locations.select("location_id", "max_stay_hours"), "location_id")
+                .select("user_id", F.lit("immediate").alias("session_type"), F.col("occupancy_id").alias("session_id"),
+                        "reference_number", _micros(F.col("time_in")).alias("start"),
+                        F.coalesce(_micros(F.col("time_out")), F.lit(FOREVER)).alias("stop"),
+                        _micros(add_hours(F.col("time_in"), F.col("max_stay_hours"))).alias("end_time")))
+    end = _micros(F.col("end_time"))
+    bookings = (reservations.where(F.col("payment_status") == "paid")
+                .select("user_id", F.lit("reservation").alias("session_type"),
+                        F.col("reservation_id").alias("session_id"), "reference_number",
+                        _micros(F.col("start_time")).alias("start"), (end + 1).alias("stop"), end.alias("end_time")))
+    return walk_ins.unionByName(bookings).where("user_id IS NOT NULL AND start < stop")
+
+
+class _Day:
+    """One user's day: the running sessions, latest start on top, and the piece under way."""
+
+    def __init__(self, first: dict):
+        self.user, self.day, self.close = first["user_id"], first["day"], first["close"]
+        self.running: list[dict] = []
+        self.active = self.previous = None
+        self.at, self.changed = self.day, False
+        self.pieces: list[dict] = []
+
+    def write(self, until: int) -> None:
+        if until > self.at and (self.active or self.changed):
+            shown = self.active or self.previous
+            self.pieces.append({
+                "user_id": self.user, "day": self.day, "at": self.at, "until": until, "changed": self.changed,
+                "running": self.active is not None, "session_type": shown["session_type"],
+                "session_id": shown["session_id"], "reference_number": self.active and shown["reference_number"],
+                "end_time": self.active and shown["end_time"],
+                "previous_type": self.previous and self.previous["session_type"],
+                "previous_reference": self.previous and self.previous["reference_number"]})
+
+    def switch(self, at: int, to: dict | None) -> None:
+        self.write(at)
+        if at > self.at or not self.changed:
+            self.previous, self.at, self.changed = self.active, at, True
+        self.active = to
+
+    def stop_before(self, moment: int) -> None:
+        while self.active and self.active["stop"] < moment:
+            at = self.active["stop"]
+            while self.running and self.running[-1]["stop"] <= at:
+                self.running.pop()
+            self.switch(at, self.running[-1] if self.running else None)
+
+    def begin(self, session: dict) -> None:
+        if session["start"] < self.day:  # runs since an earlier day
+            self.active = session
         else:
-            state.remove()
-        yield pd.DataFrame(out, columns=["kind", "user_id", "at_ms", "reference_number", "previous_reference",
-                                         "session_type", "detail", "end_ms", "session_id"]).astype(
-            {"user_id": "int64", "at_ms": "int64", "end_ms": "Int64", "session_id": "Int64"})
-    return watch
-
-
-def prepare_static_events(spark: SparkSession, occupancy: DataFrame, vehicles: DataFrame, spaces: DataFrame,
-                          locations: DataFrame, reservations: DataFrame, changes: DataFrame, folder: str,
-                          delay_hours: int = 72) -> str:
-    """Write booking events, the stays open when the feed starts, and the heartbeat."""
-    # The feed's first change time: one value, read once.
-    t0 = changes.agg(F.min("changed_at")).first()[0]
-    owners = vehicles.select("vehicle_id", "user_id")
-    bays = spaces.select("space_id", "location_id")
-    parks = locations.select("location_id", "max_stay_hours")
-    snap = (snapshot_rows(occupancy).withColumn("t0", wall_clock(t0))
-            .join(owners, "vehicle_id").join(bays, "space_id").join(parks, "location_id"))
-    inserted = changes.filter(F.col("op") == "insert").select("occupancy_id").distinct()
-    updated = changes.filter(F.col("op") == "update").select("occupancy_id").distinct()
-    still_open = F.col("time_out").isNull() | (F.col("time_out") >= F.col("t0"))
-
-    def stay_events(df, kind, at):
-        return df.select(
-            "user_id", at.alias("event_time"), F.lit(kind).alias("kind"), F.lit("immediate").alias("session_type"),
-            F.col("occupancy_id").alias("session_id"), "reference_number", "time_in",
-            add_hours(F.col("time_in"), F.col("max_stay_hours")).alias("end_time"),
-            F.lit(0).cast("bigint").alias("tie"))
-
-    # Stays already open when the feed starts, stays the feed never announces,
-    # and closes the feed never delivers, all taken from the snapshot.
-    open_events = (stay_events(snap.filter((F.col("time_in") < F.col("t0")) & still_open), "open", F.col("t0"))
-                   .unionByName(stay_events(snap.filter(F.col("time_in") >= F.col("t0"))
-                                            .join(inserted, "occupancy_id", "left_anti"), "open", F.col("time_in")))
-                   .unionByName(stay_events(snap.filter(F.col("time_out") >= F.col("t0"))
-                                            .join(updated, "occupancy_id", "left_anti"), "close", F.col("time_out"))))
-    paid = (reservations.filter(F.col("payment_status") == F.lit("paid"))
-            .withColumn("t0", wall_clock(t0)).filter(F.col("end_time") >= F.col("t0")))
-    book = paid.select("user_id", F.col("reservation_id").alias("session_id"), "reference_number",
-                       F.col("start_time").alias("time_in"), "end_time", "t0")
-    starts = book.select("user_id", F.greatest(F.col("time_in"), F.col("t0")).alias("event_time"),
-                         F.lit("start").alias("kind"), F.lit("reservation").alias("session_type"), "session_id",
-                         "reference_number", "time_in", "end_time", F.lit(0).cast("bigint").alias("tie"))
-    ends = book.select("user_id", F.timestamp_add("MICROSECOND", F.lit(1), F.col("end_time")).alias("event_time"),
-                       F.lit("end").alias("kind"), F.lit("reservation").alias("session_type"), "session_id",
-                       "reference_number", "time_in", "end_time", F.lit(0).cast("bigint").alias("tie"))
-    events = open_events.unionByName(starts).unionByName(ends)
-    last = events.agg(F.max("event_time").alias("m")).unionByName(
-        changes.agg(F.max("changed_at").alias("m"))).agg(F.max("m").alias("m"))
-    heartbeat = last.select(
-        F.lit(HEARTBEAT_USER).cast("bigint").alias("user_id"),
-        F.timestamp_add("HOUR", F.lit(2 * delay_hours), F.col("m")).alias("event_time"),
-        F.lit("open").alias("kind"), F.lit("heartbeat").alias("session_type"), F.lit(0).cast("bigint").alias("session_id"),
-        F.lit(None).cast("string").alias("reference_number"), F.col("m").alias("time_in"),
-        F.lit(None).cast("timestamp_ntz").alias("end_time"), F.lit(0).cast("bigint").alias("tie"))
-    events.unionByName(heartbeat).write.mode("errorifexists").parquet(folder)
-    return folder
-
-
-def session_watch(spark: SparkSession, changes_source: str, static_folder: str, vehicles: DataFrame,
-                  spaces: DataFrame, locations: DataFrame, out: str, checkpoint: str,
-                  pattern: str | None = None, delay: str = DEFAULT_DELAY, delay_hours: int = 72):
-    """Run the stateful watch over the change feed and the prepared events; write rows to ``out``."""
+            self.stop_before(session["start"])
+            self.switch(session["start"], session)
+        self.running.append(session)
+
+    def finish(self) -> None:
+        self.stop_before(self.close)
+        self.write(self.close)
+
+
+def _walk(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Pieces of sessions that come sorted by user, day and start."""
+    day = None
+    for batch in batches:
+        pieces = []
+        for session in batch.to_pylist():
+            if day is None or (day.user, day.day) != (session["user_id"], session["day"]):
+                if day:
+                    day.finish()
+                    pieces += day.pieces
+                day = _Day(session)
+            day.begin(session)
+        if day:
+            pieces += day.pieces
+            day.pieces = []
+        yield pa.RecordBatch.from_pylist(pieces, schema=schema)
+    if day:
+        day.finish()
+        yield pa.RecordBatch.from_pylist(day.pieces, schema=schema)
+
+
+def active_pieces(sessions: DataFrame, since: DataFrame | None = None) -> DataFrame:
+    """When each session was its user's active one, cut at midnight.
+
+    ``since`` (``user_id``, ``since``: first day) limits the work to some users and days.
+    A session that runs on is followed to the last day on which any session starts or stops.
+    """
+    last = sessions.agg(F.max(F.greatest("start", F.when(F.col("stop") < FOREVER, F.col("stop"))))).first()[0] or 0
+    last_day = last // DAY * DAY
+    first = _day(F.col("start"))
+    if since is not None:
+        sessions = sessions.join(since, "user_id").where(F.col("stop") >= F.col("since"))
+        first = F.greatest(first, F.col("since"))
+    final = F.least(_day(F.col("stop")), F.lit(last_day))
+    days = (sessions.withColumn("first", first).withColumn("final", final).where("first <= final")
+            .withColumn("day", F.explode(F.sequence("first", "final", F.lit(DAY))))
+            .withColumn("close", F.when(F.col("day") == last_day, F.lit(FOREVER)).otherwise(F.col("day") + DAY))
+            .drop("first", "final", "since"))
+    # Names sort as ties are settled: "immediate" must come last, on top.
+    ordered = days.repartition("user_id", "day").sortWithinPartitions(
+        "user_id", "day", "start", F.desc("session_type"), "session_id")
+    kinds = {"long": pa.int64(), "string": pa.string(), "boolean": pa.bool_()}
+    schema = pa.schema([(name, kinds[kind]) for name, kind in (field.split() for field in PIECES.split(", "))])
+    return ordered.mapInArrow(lambda batches: _walk(batches, schema), PIECES)
+
+
+def session_watch(spark: SparkSession, source: str, occupancy: DataFrame, vehicles: DataFrame, spaces: DataFrame,
+                  locations: DataFrame, reservations: DataFrame, out: str, checkpoint: str,
+                  pattern: str | None = None, files_per_trigger: int | None = None) -> None:
+    """Process all changes that ``source`` has and the checkpoint has not seen.
+
+    Batch N writes ``changes``, ``revisions`` and ``pieces`` under ``batch_id=N``; a batch that is
+    repeated after a failure replaces its own output.
+    """
     reader = spark.readStream.schema(STAY_CHANGES)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    feed = reader.parquet(changes_source)
-    owners = vehicles.select("vehicle_id", "user_id")
-    bays = spaces.select("space_id", "location_id")
-    parks = locations.select("location_id", "max_stay_hours")
-    stay_events = (feed.join(owners, "vehicle_id").join(bays, "space_id").join(parks, "location_id")
-                   .filter((F.col("op") == "insert") | F.col("time_out").isNotNull())
-                   .select("user_id", F.col("changed_at").alias("event_time"),
-                           F.when(F.col("op") == "insert", F.lit("open")).otherwise(F.lit("close")).alias("kind"),
-                           F.lit("immediate").alias("session_type"), F.col("occupancy_id").alias("session_id"),
-                           "reference_number", "time_in",
-                           add_hours(F.col("time_in"), F.col("max_stay_hours")).alias("end_time"),
-                           F.col("change_seq").alias("tie")))
-    static = spark.readStream.schema(EVENT_SCHEMA.replace("event_time timestamp,", "event_time timestamp_ntz,")) \
-        .parquet(static_folder)
-    events = stay_events.unionByName(static).withColumn("event_time", F.col("event_time").cast("timestamp"))
-    watched = (events.withWatermark("event_time", delay).groupBy("user_id")
-               .applyInPandasWithState(_watch_function(delay_hours * _HOUR_MS), OUTPUT_SCHEMA, STATE_SCHEMA,
-                                       "append", GroupStateTimeout.EventTimeTimeout))
-    query = (watched.writeStream.format("parquet").option("path", out)
-             .option("checkpointLocation", checkpoint).outputMode("append")
-             .trigger(availableNow=True).start())
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/changes/batch_id={batch_id}")
+        seen = spark.read.schema(f"{_ddl(batch)}, batch_id long").parquet(f"{out}/changes").where(
+            F.col("batch_id") <= batch_id)
+        sessions = all_sessions(merge_stay_changes(occupancy, seen), vehicles, spaces, locations, reservations)
+        if batch_id == 0:
+            touched = sessions
+        else:
+            # Every known version of the changed stays, since a change may name another vehicle or start.
+            stays = seen.where(F.col("batch_id") == batch_id).select("occupancy_id").distinct()
+            versions = occupancy.select(*STAY_COLUMNS).unionByName(seen.select(*STAY_COLUMNS)).join(
+                stays, "occupancy_id", "left_semi").withColumn("time_out", F.lit(None).cast("timestamp_ntz"))
+            touched = all_sessions(versions, vehicles, spaces, locations, reservations.limit(0))
+        touched.groupBy("user_id").agg(_day(F.min("start")).alias("since")).write.mode("overwrite").parquet(
+            f"{out}/revisions/batch_id={batch_id}")
+        since = None if batch_id == 0 else spark.read.parquet(f"{out}/revisions/batch_id={batch_id}")
+        active_pieces(sessions, since).write.mode("overwrite").parquet(f"{out}/pieces/batch_id={batch_id}")
+
+    query = (reader.parquet(source).writeStream.foreachBatch(apply)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return query
+    if read_if_written(spark, f"{out}/pieces") is None:  # an empty feed: bookings and the snapshot remain
+        apply(spark.createDataFrame([], STAY_CHANGES), 0)
+
+
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in df.dtypes)
+
+
+def current_pieces(spark: SparkSession, out: str) -> DataFrame:
+    """The newest revision of every user's days."""
+    newer = Window.partitionBy("user_id").orderBy(F.desc("batch_id")).rowsBetween(Window.unboundedPreceding, -1)
+    revisions = spark.read.schema("user_id long, since long, batch_id long").parquet(f"{out}/revisions").select(
+        "user_id", "batch_id", F.coalesce(F.min("since").over(newer), F.lit(FOREVER)).alias("replaced"))
+    pieces = spark.read.schema(f"{PIECES}, batch_id long").parquet(f"{out}/pieces")
+    return (pieces.join(revisions, ["user_id", "batch_id"]).where("at < replaced")
+            .withColumn("until", F.least("until", "replaced")).drop("batch_id", "replaced"))
+
+
+def session_changes(pieces: DataFrame) -> DataFrame:
+    """A row whenever a user's active session starts, switches or ends."""
+    change = F.when(~F.col("running"), "ended").when(F.col("previous_type").isNull(), "started").otherwise("switched")
+    return pieces.where("changed").select(
+        "user_id", _moment(F.col("at")).alias("at"), change.alias("change"), "session_type", "session_id",
+        "reference_number", "previous_reference")
 
 
-def watch_results(spark: SparkSession, out: str) -> DataFrame:
-    """Rows written by :func:`session_watch`, with ``at`` as a timestamp."""
-    return (spark.read.schema(OUTPUT_SCHEMA).parquet(out)
-            .withColumn("at", from_epoch_millis(F.col("at_ms")))
-            .withColumn("end_time", from_epoch_millis(F.col("end_ms")))
-            .drop("at_ms", "end_ms"))
+def countdown_levels(pieces: DataFrame) -> DataFrame:
+    """A row whenever an active session enters a countdown level, also by becoming active in it."""
+    begins = [F.col("end_time") - before for _, before in LEVELS]
+    nexts = [*begins[1:], F.lit(FOREVER)]
+    levels = F.array(*[F.struct(F.lit(name).alias("level"), begin.alias("begins"), then.alias("next"))
+                       for (name, _), begin, then in zip(LEVELS, begins, nexts)])
+    entered = F.greatest("begins", "at")
+    return (pieces.where("running AND end_time IS NOT NULL").select("*", F.inline(levels))
+            .where((F.col("begins") >= F.col("at")) | (F.col("changed") & (F.col("next") > F.col("at"))))
+            .where(entered < F.col("until"))
+            .select("user_id", _moment(entered).alias("at"), "level", "session_type", "session_id",
+                    "reference_number", _moment(F.col("end_time")).alias("end_time")))
 
 
-def _run_watch(spark: SparkSession, root: str) -> DataFrame:
+def watch_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Run the watch over the tables in ``root`` and return the pieces."""
     folder = fresh_folder(spark, "session-watch")
-    t = {n: read_table(spark, root, n) for n in ("parking_occupancy", "driver_vehicles", "parking_spaces",
-                                                 "parking_locations", "parking_reservations", "stay_changes")}
-    prepare_static_events(spark, t["parking_occupancy"], t["driver_vehicles"], t["parking_spaces"],
-                          t["parking_locations"], t["parking_reservations"], t["stay_changes"], f"{folder}/static")
-    session_watch(spark, root, f"{folder}/static", t["driver_vehicles"], t["parking_spaces"], t["parking_locations"],
-                  f"{folder}/out", f"{folder}/checkpoint", pattern="stay_changes.parquet")
-    return watch_results(spark, f"{folder}/out")
+    tables = [read_table(spark, root, name) for name in (
+        "parking_occupancy", "driver_vehicles", "parking_spaces", "parking_locations", "parking_reservations")]
+    session_watch(spark, root, *tables, f"{folder}/out", f"{folder}/checkpoint", pattern="stay_changes.parquet")
+    return current_pieces(spark, f"{folder}/out")
 
 
 def active_session_changes_job(spark: SparkSession, root: str) -> DataFrame:
-    """Every change of a user's active session reference over the feed's time span."""
-    return _run_watch(spark, root).filter(F.col("kind") == "session").select(
-        "user_id", "at", F.col("detail").alias("change"), "session_type", "session_id", "reference_number",
-        "previous_reference")
+    """Every change of a user's active session."""
+    return session_changes(watch_tables(spark, root))
 
 
 def countdown_transitions_job(spark: SparkSession, root: str) -> DataFrame:
     """Every countdown level an active session enters: warning, danger, zero."""
-    return _run_watch(spark, root).filter(F.col("kind") == "countdown").select(
-        "user_id", "at", F.col("detail").alias("level"), "session_type", "session_id", "reference_number",
-        "end_time")
+    return countdown_levels(watch_tables(spark, root))
