@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bayline.functions.numbering import dense_position
@@ -518,13 +518,62 @@ def set_locations_enabled(locations: DataFrame, cmds: DataFrame, as_of: datetime
     return Change(final, {"parking_locations": _apply_location_state(locations, final, as_of)})
 
 
+def location_changes(actions: DataFrame, switches: DataFrame) -> DataFrame:
+    """State set by each valid request, from status actions and from enable and disable requests."""
+    switched = switches.select(
+        "seq", F.col("location_id").try_cast("bigint").alias("location_id"), (~F.col("enabled")).alias("disabled"),
+        F.when(~F.col("enabled"), F.col("reason")).alias("disabled_reason"))
+    return location_action_state(actions).filter(F.col("disabled").isNotNull()).unionByName(switched)
+
+
+def apply_location_changes(locations: DataFrame, changed: DataFrame, as_of: datetime) -> DataFrame:
+    """Car parks in the state that the last request on each one set."""
+    final = (changed.groupBy("location_id").agg(F.max_by(F.struct("disabled", "disabled_reason"), "seq").alias("s"))
+             .select("location_id", "s.*"))
+    return _apply_location_state(locations, final, as_of)
+
+
+# Requests are ordered in ranges of this many seqs, so that no task orders a busy car park's whole log.
+SEQ_RANGE = 65_536
+
+
+def disabled_at_request(locations: DataFrame, changed: DataFrame, reqs: DataFrame) -> DataFrame:
+    """(``seq``, ``disabled``): the state of each request's car park when the request came.
+
+    ``locations`` is the state before the first change.  Within a range of seqs the last change
+    before a request counts, otherwise the last one of the ranges before, otherwise ``locations``.
+    """
+    asked = reqs.select("seq", "location_id", F.lit(None).cast("boolean").alias("disabled"), F.lit(True).alias("_asked"))
+    rows = changed.select("seq", "location_id", "disabled", F.lit(False).alias("_asked")).unionByName(asked).withColumn(
+        "_range", F.floor(F.col("seq") / F.lit(SEQ_RANGE)))
+    in_range = Window.partitionBy("location_id", "_range").orderBy("seq").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranges_before = Window.partitionBy("location_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (rows.groupBy("location_id", "_range")
+               .agg(F.max_by("disabled", F.when(~F.col("_asked"), F.col("seq"))).alias("_last"))
+               .select("location_id", "_range", F.last("_last", ignorenulls=True).over(ranges_before).alias("_earlier")))
+    start = locations.select("location_id", F.col("disabled").alias("_start"))
+    return (rows.withColumn("disabled", F.last("disabled", ignorenulls=True).over(in_range)).filter("_asked")
+            .join(earlier, ["location_id", "_range"]).join(start, "location_id")
+            .select("seq", F.coalesce("disabled", "_earlier", "_start").alias("disabled")))
+
+
 # -------------------------------------------------------------- bookings ----
 def create_reservations(locations: DataFrame, spaces: DataFrame, reservations: DataFrame, reqs: DataFrame,
-                        as_of: datetime) -> Change:
-    """Validate, require an open car park, pick a bay, price, and append unpaid bookings."""
+                        as_of: datetime, disabled_then: DataFrame | None = None) -> Change:
+    """Validate, require an open car park, pick a bay, price, and append unpaid bookings.
+
+    ``disabled_then`` (seq, disabled) tells the car park's state at each request; without it
+    the state in ``locations`` holds for all.
+    """
     valid = valid_booking_requests(reqs)
-    parks = locations.filter(F.col("disabled") == F.lit(False)).select("location_id", "hourly_rate")
-    open_reqs = valid.join(parks, "location_id")
+    parks = locations.select("location_id", "hourly_rate", "disabled")
+    is_open = F.col("disabled") == F.lit(False)
+    if disabled_then is None:
+        open_reqs = valid.join(parks.filter(is_open).drop("disabled"), "location_id")
+    else:
+        open_reqs = (valid.join(disabled_then.filter(is_open), "seq", "left_semi")
+                     .join(parks.drop("disabled"), "location_id"))
     picks = pick_reservation_space(open_reqs.drop("hourly_rate", "end_time", "accessible"), spaces, reservations)
     placed = (open_reqs.join(picks, "seq", "left")
               .withColumn("total_cost", stay_price(F.col("hourly_rate"), F.col("duration_hours"))))

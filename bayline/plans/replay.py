@@ -7,7 +7,8 @@ depend on each other: new accounts before their vehicles, car-park closures
 before bookings, bookings before payments, walk-ins before the end of
 sessions, and deletes last.  Each kind is one bulk job over all of its
 commands in the chunk, which equals applying them one at a time in ``seq``
-order within that kind.
+order within that kind.  A booking sees its car park open or closed as it was
+when the booking came.
 
 After each chunk the seven snapshots and the outcomes are written to
 ``chunk=<n>`` folders and a marker is written last; a restarted replay finds
@@ -83,7 +84,6 @@ def apply_chunk(tables: dict[str, DataFrame], log: DataFrame, as_of: datetime) -
 
     actions = cmds(rq.LOCATION_STATUS).withColumn("location_id", F.col("path_key"))
     ch = changes.apply_location_actions(t["parking_locations"], actions, as_of)
-    t["parking_locations"] = ch.snapshots["parking_locations"]
     results.append(ch.snapshots["request_outcomes"].select("seq", F.lit(rq.LOCATION_STATUS).alias("route"),
                                                            "outcome"))
 
@@ -92,8 +92,10 @@ def apply_chunk(tables: dict[str, DataFrame], log: DataFrame, as_of: datetime) -
     on = cmds(rq.LOCATION_ENABLE).select("seq", F.col("path_key").alias("location_id"),
                                         F.lit(True).alias("enabled"), F.lit(None).cast("string").alias("reason"))
     switches = off.unionByName(on)
-    ch = changes.set_locations_enabled(t["parking_locations"], switches, as_of)
-    t.update(ch.snapshots)
+    # Both kinds of request set the same state, so they count in one order of arrival.
+    before = t["parking_locations"]
+    changed = materialize(changes.location_changes(actions, switches))
+    t["parking_locations"] = changes.apply_location_changes(before, changed, as_of)
     known = t["parking_locations"].select(F.col("location_id").cast("string").alias("location_id"),
                                           F.lit("applied").alias("outcome"))
     results.append(switches.join(known, "location_id", "left").select(
@@ -102,7 +104,7 @@ def apply_chunk(tables: dict[str, DataFrame], log: DataFrame, as_of: datetime) -
 
     bookings = typed(rq.BOOKING)
     ch = changes.create_reservations(t["parking_locations"], t["parking_spaces"], t["parking_reservations"],
-                                     bookings, as_of)
+                                     bookings, as_of, changes.disabled_at_request(before, changed, bookings))
     t.update(ch.snapshots)
     results.append(_outcome_rows(bookings, ch.outcomes, None, rq.BOOKING))
 

@@ -2,11 +2,14 @@
 
 import tempfile
 import time
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from bayline.operators import changes
 from bayline.plans import replay
-from bayline.sources.tables import load_tables, read_table
+from bayline.sources import requests
+from bayline.sources.tables import SCHEMAS, load_tables, read_table
 from table_helpers import data_dir, normalize, spark_rows
 
 
@@ -24,3 +27,27 @@ def test_replay_resumes_without_applying_a_chunk_twice(spark):
     assert spark.read.parquet(f"{folder}/done").count() == 1
     users = spark.read.parquet(f"{folder}/chunk=0/users")
     assert users.groupBy("user_id").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_bookings_see_the_car_park_as_it_was_when_they_came(spark):
+    """Requests made up for this test: bookings before, between and after a closure and a reopening."""
+    t = load_tables(spark, data_dir("sf0.001"))
+    park = t["parking_locations"].filter(~F.col("disabled")).agg(F.min("location_id")).first()[0]
+    booking = ('{"user_id": 100001, "vehicle_id": 50, "location_id": %d, "start_time": "2024-09-01T10:00:00.000Z", '
+               '"duration_hours": 2, "needs_disabled": false}' % park)
+    admin = f"/api/admin/locations/{park}"
+    far = 3 * changes.SEQ_RANGE  # bookings long after the last change on their car park
+    rows = [(1, "POST", "/api/parking/reservations", booking),
+            (2, "PUT", f"{admin}/disable", '{"reason": "Flood"}'),
+            (3, "POST", "/api/parking/reservations", booking),
+            (4, "PUT", f"{admin}/enable", None),
+            (5, "POST", "/api/parking/reservations", booking),
+            (6, "PUT", f"{admin}/status", '{"action": "close", "reason": "Works"}'),
+            (far, "POST", "/api/parking/reservations", booking)]
+    at = datetime(2024, 7, 1)
+    log = spark.createDataFrame([(seq, at, *rest) for seq, *rest in rows], SCHEMAS["request_log"])
+    after, outcomes = replay.apply_chunk(t, log, at)
+    booked = {r.seq: r.outcome for r in outcomes.filter(F.col("route") == requests.BOOKING).collect()}
+    assert booked == {1: "created", 3: "location_unavailable", 5: "created", far: "location_unavailable"}
+    last = after["parking_locations"].filter(F.col("location_id") == park).first()
+    assert (last.disabled, last.disabled_reason) == (True, "Works")
