@@ -1,80 +1,112 @@
-"""Delete passages of whole lines that stand earlier in the corpus.
-
-A passage is a run of lines with at least ``min_words`` words.  From every line the
-shortest such run is taken to the right and to the left.  The smallest line hash of a
-run is its fingerprint (winnowing): two documents that share a passage choose the same
-lines, so a fingerprint that occurs only once rules its runs out early.  Around the
-fingerprints that do repeat, the runs to both sides are compared as a whole; the first
-occurrence of a run stays and later ones are deleted.  A longer shared passage is
-covered by its shorter runs, wherever it begins and ends.
-
-Only built-in functions are used.  Lines without words never match and never break a
-passage.
+"""Delete passages that stand earlier in the corpus, wherever they begin and end.
+
+A passage is a run of at least ``min_words`` words.  White space, line ends included, does
+not count when words are compared.  Every window of ``min_words`` words has a mark, the
+smallest hash of the word n-grams in it (winnowing): equal windows have equal marks, and
+neighbouring windows mostly share one.  Windows in a row with the same mark are a segment.
+
+* Marks that occur once rule their segments out; these are most of the corpus.
+* A segment whose words an earlier one has is repeated as a whole.
+* Only where different segments share a mark, their windows are compared one by one.  This
+  finds the exact word at which a repeated passage begins and ends.
+
+Only built-in functions are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bayline.llm.text import SPACE_CLASS, count_words, text_identity, whole_text
+from bayline.llm.ngram_join import rows_with_ids
+from bayline.llm.text import SPACE_CLASS, WORD, text_identity, whole_text, words_of
+from bayline.session import write_and_read
 
 MIN_WORDS = 50
+GRAM_WORDS = 8
 DOC = ["__id", "__first", "__second"]
 
 
-def runs_of_lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """The shortest runs of ``min_words`` words from each line to either side.
+def over_neighbours(rows: DataFrame, column: str, width: int, combine: Callable[[Column, Column], Column]) -> DataFrame:
+    """Replace every element of an array by it and the next ``width - 1`` combined, in log(width) passes."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        rows = rows.withColumn(column, F.zip_with(column, F.slice(column, step + 1, F.size(column)), combine))
+        reach += step
+    return rows
+
 
-    Columns: the document's keys, ``start`` and ``end`` (line numbers), ``run`` (hash
-    of all its lines) and ``mark`` (the smallest hash of a line in it).
+def hashed_words(docs: DataFrame, *others: str) -> DataFrame:
+    return docs.select(*DOC, *others, F.transform(words_of(F.col("__text")), lambda word: F.xxhash64(word)).alias("words"))
+
+
+def segments_of(docs: DataFrame, min_words: int) -> DataFrame:
+    """Windows in a row with the same mark.
+
+    Columns: the document's keys, ``start`` and ``last`` (first words of the first and the last
+    window, from 0), ``mark`` and ``run`` (hash of all words of the segment).
     """
-    lines = (docs.select(*DOC, F.posexplode(F.split("__text", "\n")).alias("line", "content"))
-             .select(*DOC, "line", count_words(F.col("content")).alias("words"),
-                     F.xxhash64(F.regexp_replace("content", rf"^{SPACE_CLASS}+|{SPACE_CLASS}+$", "")).alias("hash"))
-             .where("words > 0"))
-    # Rows that agree in id and text are one document.
-    lines = lines.repartition(*DOC).dropDuplicates([*DOC, "line"])
-    lines = lines.withColumn("upto", F.sum("words").over(
-        Window.partitionBy(*DOC).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)))
-    lines = lines.withColumn("before", F.col("upto") - F.col("words"))
-    right = Window.partitionBy(*DOC).orderBy("before").rangeBetween(0, min_words - 1)
-    left = Window.partitionBy(*DOC).orderBy("upto").rangeBetween(1 - min_words, 0)
-
-    def run(side, whole):
-        content = F.collect_list("hash").over(side)
-        return F.when(whole, F.struct(
-            F.min("line").over(side).alias("start"), F.max("line").over(side).alias("end"),
-            F.xxhash64(content, F.size(content)).alias("run"), F.min("hash").over(side).alias("mark")))
-
-    to_right = run(right, F.max("upto").over(right) - F.col("before") >= min_words)
-    to_left = run(left, F.col("upto") - F.min("before").over(left) >= min_words)
-    both = lines.select(*DOC, to_right.alias("right"), to_left.alias("left"))
-    # A run found from both of its ends is kept once.
-    runs = F.array_distinct(F.array("right", "left"))
-    return both.select(*DOC, F.explode(F.filter(runs, lambda r: r.isNotNull())).alias("r")).select(*DOC, "r.*")
+    gram = min(GRAM_WORDS, min_words)
+    rows = hashed_words(docs).where(F.size("words") >= min_words).withColumn("marks", F.col("words"))
+    rows = over_neighbours(rows, "marks", gram, lambda a, b: F.xxhash64(a, b))
+    rows = over_neighbours(rows, "marks", min_words - gram + 1, lambda a, b: F.least(a, b))
+    windows = F.size("words") - (min_words - 1)
+    rows = rows.withColumn("starts", F.filter(F.sequence(F.lit(0), windows - 1), lambda i: (i == 0) | (
+        F.get("marks", i) != F.get("marks", i - 1))))
+    rows = rows.withColumn("ends", F.concat(F.slice("starts", 2, F.size("starts")), F.array(windows)))
+    segments = F.zip_with("starts", "ends", lambda start, end: F.struct(
+        start.alias("start"), (end - 1).alias("last"), F.get("marks", start).alias("mark"),
+        F.xxhash64(F.slice("words", start + 1, end - start + (min_words - 1))).alias("run")))
+    return rows.select(*DOC, F.explode(segments).alias("s")).select(*DOC, "s.*")
+
+
+def common_marks(segments: DataFrame, min_words: int) -> DataFrame:
+    """Marks of several segments, or of one so long that it can repeat itself."""
+    places = F.when(F.col("last") - F.col("start") >= min_words, 2).otherwise(1)
+    return segments.groupBy("mark").agg(F.sum(places).alias("n")).where("n > 1").select("mark")
+
+
+def with_repeats(places: DataFrame, keys: list[str], min_words: int) -> DataFrame:
+    """Add ``repeated``: whether the first place with the same ``keys`` lies wholly before this one."""
+    first = places.groupBy(*keys).agg(F.min(F.struct(*DOC, "start", "last")).alias("origin"))
+    here, there = F.struct(*DOC), F.struct(*[F.col(f"origin.{key}") for key in DOC])
+    apart = ~here.eqNullSafe(there) | (F.col("start") >= F.col("origin.last") + min_words)
+    return places.join(first, keys).withColumn("repeated", apart).drop("origin")
+
+
+def repeated_windows(docs: DataFrame, spans: DataFrame, min_words: int) -> DataFrame:
+    """One row per window that starts in the ``spans`` of its document, as a segment of its own."""
+    key = F.xxhash64(*DOC).alias("id")
+    some = rows_with_ids(docs.select(key, "*"), spans.select(key)).dropDuplicates(DOC).alias("d")
+    same = [F.col(f"d.{name}").eqNullSafe(F.col(f"s.{name}")) for name in DOC]
+    rows = hashed_words(some.join(spans.alias("s"), same).select("d.*", "spans"), "spans")
+    starts = F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["last"])))
+    windows = F.transform(starts, lambda i: F.struct(
+        i.alias("start"), i.alias("last"), F.xxhash64(F.slice("words", i + 1, min_words)).alias("run")))
+    return rows.select(*DOC, F.explode(windows).alias("w")).select(*DOC, "w.*")
 
 
 def repeated_stretches(docs: DataFrame, min_words: int) -> DataFrame:
-    """Stretches of lines to delete: document keys, ``start`` and ``end``, not overlapping."""
-    runs = runs_of_lines(docs, min_words)
-    marks = (runs.groupBy("mark").agg(F.min(F.struct(*DOC, "start")).alias("low"),
-                                      F.max(F.struct(*DOC, "start")).alias("high"))
-             .where("low <> high").select("mark"))
-    candidates = runs.join(marks, "mark", "left_semi")
-    first = (candidates.groupBy("run").agg(F.min(F.struct(*DOC, "start", "end")).alias("origin"),
-                                           F.max(F.struct(*DOC, "start", "end")).alias("latest"))
-             .where("origin <> latest").select("run", "origin"))
-    here = F.struct(*DOC)
-    there = F.struct(*[F.col(f"origin.{key}") for key in DOC])
-    later = candidates.join(first, "run").where(
-        (~here.eqNullSafe(there)) | (F.col("start") > F.col("origin.end")))
-    # Overlapping and adjoining runs become one stretch.
+    """Stretches of words to delete: document keys, ``start`` and ``end``, not overlapping."""
+    segments = write_and_read(segments_of(docs, min_words), "segments")
+    # Rows that agree in id and text are one document.
+    shared = segments.join(common_marks(segments, min_words), "mark", "left_semi").dropDuplicates([*DOC, "start"])
+    shared = write_and_read(with_repeats(shared, ["mark", "run"], min_words), "shared-segments")
+    unsettled = shared.where("NOT repeated")
+    spans = (unsettled.join(common_marks(unsettled, min_words), "mark", "left_semi").groupBy(*DOC)
+             .agg(F.collect_list(F.struct("start", "last")).alias("spans")))
+    single = write_and_read(repeated_windows(docs, spans, min_words), "windows")
+    single = with_repeats(single, ["run"], min_words)
+    later = shared.unionByName(single, allowMissingColumns=True).where("repeated").select(
+        *DOC, "start", (F.col("last") + (min_words - 1)).alias("end"))
+    # Overlapping and adjoining places become one stretch.
     earlier = Window.partitionBy(*DOC).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     upto = Window.partitionBy(*DOC).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, 0)
     gap = F.col("start") > F.coalesce(F.max("end").over(earlier), F.lit(-2)) + 1
-    return (later.select(*DOC, "start", "end").withColumn("gap", gap)
-            .withColumn("stretch", F.sum(F.col("gap").cast("int")).over(upto))
+    return (later.withColumn("gap", gap).withColumn("stretch", F.sum(F.col("gap").cast("int")).over(upto))
             .groupBy(*DOC, "stretch").agg(F.min("start").alias("start"), F.max("end").alias("end")))
 
 
@@ -83,10 +115,10 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str
     """Take out every passage of ``min_words`` words or more that occurred before.
 
     Documents are in order of id (null first), then of a hash of their text; within a
-    document lines are in order.  White space at the ends of lines is not compared.
-    The text loses the repeated lines and stays as it was where nothing repeats (null
-    stays null); ``removed`` lists the deleted stretches as (start, end) line numbers
-    from 0.  A document whose every line is repeated keeps an empty text.  Rows that
+    document words are in order.  The text loses the repeated words with the white space
+    after them, but no line break between what stays; it stays as it was where nothing
+    repeats (null stays null).  ``removed`` lists the deleted stretches as (start, end) word
+    numbers from 0.  A document whose every word is repeated keeps an empty text.  Rows that
     agree in id and text are treated alike.
     """
     first, second = text_identity(whole_text(text_col))
@@ -98,13 +130,24 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str
                        F.col("__second").alias("__of_second"), "removed"))
     joined = docs.join(removed, F.col(id_col).eqNullSafe(F.col("__of")) & (F.col("__first") == F.col("__of_first"))
                        & (F.col("__second") == F.col("__of_second")), "left")
-    lines = F.split(text_col, "\n")
+    # Every word with the white space after it, the first one also with that before it.
+    words = F.regexp_extract_all(text_col, F.lit(f"(?:^{SPACE_CLASS}+)?{WORD}{SPACE_CLASS}*"), F.lit(0))
+    joined = joined.withColumn("__words", F.when(F.col("removed").isNotNull(), words))
     # What stays lies between one deleted stretch and the next.
     ends = F.concat(F.array(F.lit(-1)), F.transform("removed", lambda r: r["end"]))
-    starts = F.concat(F.transform("removed", lambda r: r["start"]), F.array(F.size("__lines")))
-    kept = F.flatten(F.transform(F.arrays_zip(ends.alias("after"), starts.alias("upto")), lambda gap: F.slice(
-        F.col("__lines"), gap["after"] + 2, gap["upto"] - gap["after"] - 1)))
-    return (joined.withColumn("__lines", F.when(F.col("removed").isNotNull(), lines))
-            .withColumn(text_col, F.when(F.col("removed").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))
+    starts = F.concat(F.transform("removed", lambda r: r["start"]), F.array(F.size("__words")))
+    befores = F.concat(F.array(F.lit(0)), F.transform("removed", lambda r: r["start"]))
+
+    def kept(gap: Column) -> Column:
+        lost_break = (F.get("__words", gap["after"]).contains("\n")
+                      & ~F.get("__words", gap["before"] - 1).contains("\n"))
+        return F.concat(F.when(lost_break, "\n").otherwise(""), F.array_join(
+            F.slice("__words", gap["after"] + 2, gap["upto"] - gap["after"] - 1), ""))
+
+    text = F.array_join(F.transform(F.arrays_zip(
+        ends.alias("after"), starts.alias("upto"), befores.alias("before")), kept), "")
+    at_end = F.element_at("removed", -1)["end"] == F.size("__words") - 1
+    text = F.when(at_end, F.regexp_replace(text, f"{SPACE_CLASS}+$", "")).otherwise(text)
+    return (joined.withColumn(text_col, F.when(F.col("removed").isNull(), F.col(text_col)).otherwise(text))
             .withColumn("removed", F.coalesce("removed", F.array().cast("array<struct<start:int,end:int>>")))
-            .drop("__first", "__second", "__of", "__of_first", "__of_second", "__lines"))
+            .drop("__first", "__second", "__of", "__of_first", "__of_second", "__words"))

@@ -104,6 +104,27 @@ def test_repeated_passages_go_and_everything_else_stays(spark):
     assert got == {**dict(enumerate(texts)), 1: own[1], 4: ""}
 
 
+def test_passages_are_found_wherever_they_begin(spark):
+    rng = np.random.default_rng(10)
+    passage, tail = sentence(rng, 50).split(), sentence(rng, 400).split()
+    own = [[f"{w}{i}" for w in sentence(rng, 60).split()] for i in range(6)]
+    words = [own[0] + passage + own[1], own[2] + passage + own[3], own[4] + passage[1:] + own[5],
+             tail, own[5][:9] + tail[7:222] + ["edited"] + tail[223:390] + own[4][:9], (own[0][:7] * 20)]
+    texts = [" ".join(w + "\n" * (rng.random() < 0.1) for w in some) for some in words]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r for r in line_dedup.drop_repeated_lines(frame).collect()}
+    seen, want = {}, {}
+    for doc, some in enumerate(words):  # one window after the other
+        gone = set()
+        for i in range(len(some) - 49):
+            where = seen.setdefault(tuple(some[i:i + 50]), (doc, i))
+            if where[0] < doc or where[1] + 50 <= i:
+                gone |= set(range(i, i + 50))
+        want[doc] = [w for i, w in enumerate(some) if i not in gone]
+    assert {doc: r["text"].split() for doc, r in got.items()} == want
+    assert want[1] == own[2] + own[3] and want[2] == words[2] and got[2]["text"] == texts[2]
+
+
 def test_mix_meets_targets_without_exceeding_three_passes(docs, rows):
     mixed = mixing.mix_sources(docs, n_shards=3).collect()
     sizes, taken, targets = defaultdict(int), defaultdict(int), {}
