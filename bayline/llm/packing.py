@@ -162,8 +162,22 @@ def pack_pieces(pieces: DataFrame, capacity: int, key_cols: list[str], length_co
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
-    """Tokenize, cut and pack all documents: the columns of ``token_pieces`` with
-    ``sequence_id`` and ``offset``.  An empty table gives no rows."""
+    """Tokenize, cut and pack all documents: one row per sequence.
+
+    Columns: ``sequence_id``, ``ids`` (its tokens as little-endian 32-bit numbers) and ``pieces``,
+    which tells in order of ``offset`` whose tokens they are.  An empty table gives no rows.
+    """
     from bayline.llm.tokenize import token_pieces
-    pieces = write_and_read(token_pieces(docs, tokenizer_file, capacity, id_col=id_col, text_col=text_col), "pieces")
-    return pack_pieces(pieces, capacity, [id_col, "piece", "ids_crc32"])
+    pieces = write_and_read(token_pieces(docs, tokenizer_file, capacity, id_col=id_col, text_col=text_col,
+                                         keep_ids=True), "pieces")
+    placed = pack_pieces(pieces, capacity, [id_col, "piece", "ids_crc32"])
+    return placed.groupBy("sequence_id").agg(
+        F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)").alias("ids"),
+        F.array_sort(F.collect_list(F.struct("offset", "length", id_col, "piece", "start"))).alias("pieces"))
+
+
+def packed_pieces(sequences: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The pieces in packed sequences, with the checksum of the ids that stand at their place."""
+    ids = F.substring("ids", (4 * F.col("p.offset") + 1).cast("int"), (4 * F.col("p.length")).cast("int"))
+    return sequences.select("sequence_id", "ids", F.explode("pieces").alias("p")).select(
+        f"p.{id_col}", "p.piece", "p.start", "p.length", F.crc32(ids).alias("ids_crc32"), "sequence_id", "p.offset")

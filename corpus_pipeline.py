@@ -47,7 +47,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every document's tokens in sequences of 4096."""
+    """Training sequences of at most 4096 tokens, and whose tokens they hold."""
     return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), 4096)
 
 

@@ -156,7 +156,9 @@ def test_packing_round_trip(docs, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(path)
-    got = packing.pack_documents(docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]), path, capacity=512).collect()
+    packed = packing.pack_documents(docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]), path, capacity=512).cache()
+    got = packing.packed_pieces(packed).collect()
+    tokens = {r["sequence_id"]: np.frombuffer(r["ids"], "<u4") for r in packed.collect()}
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in got:
         pieces[r["doc_id"]].append(r)
@@ -166,6 +168,9 @@ def test_packing_round_trip(docs, rows):
         parts = sorted(pieces[doc], key=lambda r: r["piece"])
         assert [r["ids_crc32"] for r in parts] == [zlib.crc32(ids[i:i + 512].tobytes()) for i in range(0, len(ids), 512)]
         assert [r["start"] for r in parts] == list(range(0, len(ids), 512))
+        there = [tokens[r["sequence_id"]][r["offset"]:r["offset"] + r["length"]] for r in parts]
+        assert np.array_equal(np.concatenate(there), ids)
+    assert {k: len(ids) for k, ids in tokens.items()} == {k: sum(n for _, n in v) for k, v in sequences.items()}
     for places in sequences.values():
         end = 0
         for offset, length in sorted(places):
