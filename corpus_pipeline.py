@@ -35,10 +35,19 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
-    groups = ngram_join.near_duplicates(docs)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One row of every group of near duplicates: that with the smallest id, rows without one last.
+
+    Ids may repeat or be missing, so rows are told apart by their place in the files that
+    ``docs`` is read from.  Texts without words are in no group and stay.
+    """
+    place = F.concat_ws(":", F.hex(F.xxhash64("_metadata.file_path")), F.col("_metadata.row_index"))
+    docs = docs.select("*", place.alias("__row"))
+    groups = ngram_join.near_duplicates(docs, id_col="__row").where("n_shingles > 0")
+    groups = write_and_read(groups.join(docs.select("__row", "doc_id"), "__row"), "near-duplicate-groups")
+    kept = groups.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))["__row"].alias("__row"))
+    others = groups.select("__row").join(kept, "__row", "left_anti")
+    return docs.join(others, "__row", "left_anti").drop("__row")
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,9 +10,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from bayline.llm import (line_dedup, mixing, ngram_join, packing, quality_model, quality_rules, sharding, token_counts,
                          tokenize, topk, url_rules)
 from bayline.llm.components import connected_components
+from bayline.session import write_and_read
 
 WORDS = "the of and river stone cloud seven paper green house winter garden silver music bridge Ocean".split()
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, size string, shard string"
@@ -56,6 +58,15 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
     assert {(r[0], r[1], r[2]) for r in got if r[0] is not None} == {(i, len(s), root[i]) for i, s in sets.items()}
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    rng = np.random.default_rng(11)
+    a, b, c, d = (sentence(rng, 80) for _ in range(4))
+    rows = [(1, a), (1, a), (2, b), (3, b), (3, c), (None, d), (None, d), (None, a), (4, ""), (4, "")]
+    docs = write_and_read(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "documents")
+    got = [tuple(r) for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(1, a), (2, b), (3, c), (None, d), (4, ""), (4, "")], key=str)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, k) for k in range(101, 130)] + [(7, 7)]
     got = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
