@@ -67,6 +67,7 @@ SAVED_CARDS = _schema(
 
 SCHEMAS: dict[str, T.StructType] = {
     "users": USERS,
+    "previous_users": USERS,
     "driver_vehicles": VEHICLES,
     "feedback": FEEDBACK,
     "parking_locations": LOCATIONS,
