@@ -86,8 +86,8 @@ def status_labels(board: DataFrame, locations: DataFrame) -> DataFrame:
     closed = F.col("disabled") == F.lit(True)
     event = closed & F.coalesce(F.col("disabled_reason").contains("Event"), F.lit(False))
     label = F.when(event, F.lit("Event Only")).when(closed, F.lit("Closed")).otherwise(F.lit("Open"))
-    restrictions = F.when(closed & (F.coalesce(F.col("disabled_reason"), F.lit("")) != F.lit("")),
-                          F.col("disabled_reason")).otherwise(F.lit("None"))
+    reason = F.when(F.col("disabled_reason") != F.lit(""), F.col("disabled_reason"))
+    restrictions = F.when(closed, F.coalesce(reason, F.lit("Administrative closure"))).otherwise(F.lit("None"))
     availability = F.concat(
         F.col("available_spaces").cast("string"), F.lit(" ("),
         F.coalesce(F.col("occupancy_percentage").cast("string"), F.lit("N/A")), F.lit("%)"))

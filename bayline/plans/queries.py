@@ -9,14 +9,14 @@ folder, then return the outcomes read back from what was written.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bayline.operators import (allocation, availability, changes, directory, feed, history, pricing, quality,
-                               reports, sessions, validation)
-from bayline.session import fresh_folder
+from bayline.operators import (accounts, allocation, availability, changes, directory, feed, history, pricing, quality,
+                               rebooking, reports, sessions, usage, validation)
+from bayline.session import fresh_folder, write_and_read
 from bayline.sources import exports
 from bayline.sources import requests as rq
 from bayline.sources.tables import CORE_TABLES, load_tables, read_table
@@ -116,6 +116,74 @@ def closure_history(spark, root):
     return reports.closure_history(_log(spark, root), _t(spark, root, "parking_locations"))
 
 
+# ------------------------------------------------------------------ usage ----
+_STAYS = ["parking_occupancy", "booked_stays", "parking_spaces"]
+
+
+def peak_occupancy(spark, root):
+    return usage.peak_occupancy(*load_tables(spark, root, [*_STAYS, "parking_locations"]).values())
+
+
+def vehicle_visits(spark, root, gap_minutes: int = 30):
+    return usage.vehicle_visits(*load_tables(spark, root, _STAYS).values(), gap_minutes)
+
+
+def visitor_counts(spark, root, days: int = 28):
+    """Write the daily summary of visitors, which answers any other range too, and count from it."""
+    t = load_tables(spark, root, _STAYS)
+    summary = write_and_read(usage.daily_visitors(*t.values()), "daily-visitors")
+    first, last = usage.span_of_days(t["parking_occupancy"], t["booked_stays"])
+    return usage.visitor_counts(summary, _t(spark, root, "parking_locations"), first, last, days)
+
+
+def forecast_occupancy(spark, root, as_of: datetime | None = None):
+    """Bays in use per car park for a week from ``as_of``; by default the last week of the history."""
+    t = load_tables(spark, root, ["parking_occupancy", "parking_spaces", "parking_locations"])
+    if as_of is None:
+        last = usage.span_of_days(t["parking_occupancy"])[1]
+        as_of = datetime.combine(last, time()) - timedelta(days=7) if last else AS_OF
+    return usage.forecast_occupancy(*t.values(), as_of)
+
+
+def publish_stay_counts(spark, root, k: int = 10):
+    """Write what may be published and, apart from it, how many stays are withheld."""
+    counts = write_and_read(usage.publish_stay_counts(*load_tables(spark, root, _STAYS).values(), k), "stay-counts")
+    folder = fresh_folder(spark, "published-stays")
+    exports.write_parquet(counts.where("period IS NULL").agg(
+        F.coalesce(F.sum("stays"), F.lit(0)).alias("withheld_stays")), f"{folder}/withheld")
+    exports.write_parquet(counts.where("period IS NOT NULL"), f"{folder}/published")
+    return spark.read.parquet(f"{folder}/published")
+
+
+# --------------------------------------------------- bookings and accounts ----
+def rebook_double_bookings(spark, root, as_of: datetime = AS_OF):
+    t = load_tables(spark, root, ["parking_reservations", "parking_spaces"])
+    return commit(spark, rebooking.rebook_double_bookings(*t.values(), as_of), "rebookings")
+
+
+def fewest_bays_plan(spark, root):
+    return rebooking.fewest_bays_plan(*load_tables(spark, root, ["parking_reservations", "parking_spaces"]).values())
+
+
+def match_booked_stays(spark, root):
+    t = load_tables(spark, root, ["booked_stays", "parking_reservations", "parking_spaces"])
+    return rebooking.match_booked_stays(*t.values())
+
+
+def linked_accounts(spark, root):
+    return accounts.linked_accounts(*load_tables(spark, root, ["users", "driver_vehicles", "parking_reservations"]).values())
+
+
+def similar_plates(spark, root):
+    return accounts.similar_plates(_t(spark, root, "driver_vehicles"))
+
+
+def snapshot_changes(spark, root):
+    """Write the accounts that changed since the earlier extract with all new values; list what changed."""
+    found = accounts.snapshot_changes(_t(spark, root, "previous_users"), _t(spark, root, "users"), "user_id")
+    return write_and_read(found, "account-changes").select("user_id", "change", "changed_columns")
+
+
 # -------------------------------------------------------------- directory ----
 def list_users(spark, root):
     return directory.list_users(_t(spark, root, "users"))
@@ -324,14 +392,15 @@ def export_json(spark, root):
     return exports.read_json_export(spark, folder, locations)
 
 
-def ingest_request_log(spark, root):
-    """Type the request log per route, quarantine rejects, and record the highest seq."""
-    from bayline.streaming.ingest import write_ingest_batch
-    log = _log(spark, root)
-    folder = fresh_folder(spark, "ingest")
-    write_ingest_batch(log, folder, batch_id=0)
-    return (spark.read.parquet(f"{folder}/requests")
-            .select("seq", "received_at", "route", "path_key", "ok", "reject_reason"))
+def ingest_request_log(spark, root, folder: str | None = None):
+    """Type the request log per route, quarantine rejects, and record the highest seq.
+
+    Given the ``folder`` of an earlier run, only requests that it lacks are typed and added.
+    """
+    from bayline.streaming import ingest
+    folder = folder or fresh_folder(spark, "ingest")
+    ingest.write_ingest_batch(_log(spark, root), folder, ingest.next_batch(spark, folder))
+    return ingest.ingested(spark, folder).select("seq", "received_at", "route", "path_key", "ok", "reject_reason")
 
 
 def merge_stay_changes(spark, root):

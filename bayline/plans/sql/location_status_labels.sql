@@ -17,6 +17,6 @@ WITH open_bays AS (
 SELECT location_id,
        CASE WHEN disabled AND contains(coalesce(disabled_reason, ''), 'Event') THEN 'Event Only'
             WHEN disabled THEN 'Closed' ELSE 'Open' END AS label,
-       CASE WHEN disabled AND coalesce(disabled_reason, '') <> '' THEN disabled_reason ELSE 'None' END AS restrictions,
+       CASE WHEN disabled THEN coalesce(nullif(disabled_reason, ''), 'Administrative closure') ELSE 'None' END AS restrictions,
        CAST(available AS VARCHAR) || ' (' || coalesce(CAST(pct AS VARCHAR), 'N/A') || '%)' AS availability
 FROM board

@@ -59,6 +59,13 @@ def write_ingest_batch(batch: DataFrame, folder: str, batch_id: int) -> None:
         classified.unpersist()
 
 
+def next_batch(spark: SparkSession, folder: str) -> int:
+    """The number after the last batch that was finished in ``folder``; one cut short is written anew."""
+    progress = read_if_written(spark, f"{folder}/progress")
+    last = progress.agg(F.max("batch_id")).first()[0] if progress is not None else None
+    return 0 if last is None else last + 1
+
+
 def stream_request_ingest(spark: SparkSession, source: str, folder: str, checkpoint: str,
                           files_per_trigger: int | None = None, pattern: str | None = None):
     """Read the request log as a stream and ingest it with exactly-once output.
