@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bayline.llm import (line_dedup, mixing, ngram_join, packing, quality_model, quality_rules, sharding, token_counts,
-                         topk, url_rules)
+from bayline.llm import (collocations, line_dedup, mixing, ngram_join, packing, quality_model, quality_rules, sharding,
+                         simhash, source_divergence, token_counts, topk, url_rules)
 from bayline.llm.text import whole_text
 from bayline.session import write_and_read
 
@@ -98,3 +98,18 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     documents = read(spark, folder, "documents").select("doc_id", "text")
     return token_counts.count_tokens(documents, tokenizer_file("byte_bpe_50k.json")).withColumn(
         "over_limit", F.col("n_tokens") > 512)
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 firmest phrases of two to four words in every language."""
+    return collocations.collocations(read(spark, folder, "documents"))
+
+
+def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document, and the group linked by four differing bits or fewer."""
+    return simhash.near_duplicates(read(spark, folder, "documents"))
+
+
+def vocabulary_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's vocabulary lies from the others' of its language, and by which terms."""
+    return source_divergence.source_divergence(read(spark, folder, "documents"))
