@@ -46,8 +46,10 @@ def count_terms(docs: DataFrame) -> DataFrame:
 
         def parts() -> Iterator[pd.DataFrame]:
             for (lang, source), terms in uses.items():
-                yield pd.DataFrame([(lang, source, term.decode(), n, docs[lang, source][term]) for term, n in terms.items()],
-                                   columns=["lang", "source", "term", "n", "docs"])
+                size = len(terms)
+                yield pd.DataFrame({"lang": [lang] * size, "source": [source] * size, "term": list(map(bytes.decode, terms)),
+                                    "n": np.fromiter(terms.values(), np.int64, size),
+                                    "docs": np.fromiter(map(docs[lang, source].__getitem__, terms), np.int64, size)})
             uses.clear()
             docs.clear()
 
@@ -77,9 +79,13 @@ def kept_terms(counted: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFr
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
-    """``1 + floor(10**9 * (count + 1) / (total + terms))``, exact beyond 64 bits."""
-    return F.call_function("div", F.lit(SHARE).cast("decimal(10,0)") * (count + 1).cast("decimal(20,0)"),
-                           (total + terms).cast("decimal(20,0)")) + 1
+    """``1 + floor(10**9 * (count + 1) / (total + terms))``, by long division: the product may pass 64 bits."""
+    smoothed = total + terms
+    first = (count + 1) * 1000
+    second = first % smoothed * 1000
+    third = second % smoothed * 1000
+    return sum((F.call_function("div", part, smoothed) * F.lit(unit)
+                for part, unit in ((first, 1_000_000), (second, 1000), (third, 1))), F.lit(1))
 
 
 def divergence(p: Column, q: Column) -> Column:
@@ -87,7 +93,7 @@ def divergence(p: Column, q: Column) -> Column:
 
 
 def shares(counts: np.ndarray, smoothed: np.ndarray) -> np.ndarray:
-    """The same shares for arrays; long division by thousands keeps within 64 bits."""
+    """The same shares for arrays."""
     result, rest = np.zeros_like(counts), counts + 1
     for _ in range(3):
         rest = rest * 1000
@@ -184,20 +190,21 @@ def source_divergence(docs: DataFrame, top_terms: int = TOP_TERMS) -> DataFrame:
 
 
 def ranked_pairs(uses: DataFrame, groups: DataFrame, corrections: DataFrame) -> DataFrame:
-    count, none = F.col("count"), F.lit(0)
-    one = groups.select("lang", "source", "n", "terms")
-    other = groups.select("lang", F.col("source").alias("item"), F.col("n").alias("item_n"))
+    size = F.when(F.col("terms") > 0, share(F.lit(0), F.col("n"), F.col("terms")))
+    one = groups.select("lang", "source", "terms", size.alias("p0"))
+    other = groups.select("lang", F.col("source").alias("item"), size.alias("q0"))
     pairs = one.join(other, "lang").where("source <> item")
-    with_terms = pairs.where("terms > 0")
-    p0, q0 = share(none, F.col("n"), F.col("terms")), share(none, F.col("item_n"), F.col("terms"))
-    empty = with_terms.select("lang", "source", "item", (divergence(p0, q0).cast(WIDE) * F.col("terms")).alias("value"))
+    p, p0, q0 = F.col("p"), F.col("p0"), F.col("q0")
+    empty = pairs.where("terms > 0").select(
+        "lang", "source", "item", (divergence(p0, q0).cast(WIDE) * F.col("terms")).alias("value"))
     # How many terms a source has equally often; each such count is compared with every other source once.
-    often = uses.groupBy("lang", "source", "count").agg(F.count(F.lit(1)).alias("times")).join(with_terms, ["lang", "source"])
-    p = share(count, F.col("n"), F.col("terms"))
-    times = F.col("times").cast("decimal(18,0)")
-    as_source = often.select("lang", "source", "item", ((divergence(p, q0) - divergence(p0, q0)) * times).alias("value"))
-    as_item = often.select("lang", F.col("item").alias("source"), F.col("source").alias("item"),
-                           ((divergence(q0, p) - divergence(q0, p0)) * times).alias("value"))
+    often = uses.groupBy("lang", "source", "count").agg(F.count(F.lit(1)).alias("times")).join(groups, ["lang", "source"]).select(
+        "lang", "source", share(F.col("count"), F.col("n"), F.col("terms")).alias("p"), size.alias("p0"), "times")
+    often = often.join(other, "lang").where("source <> item")
+    as_source = often.groupBy("lang", "source", "item").agg(
+        F.sum((divergence(p, q0) - divergence(p0, q0)) * F.col("times")).alias("value"))
+    as_item = often.groupBy("lang", F.col("item").alias("source"), F.col("source").alias("item")).agg(
+        F.sum((divergence(q0, p) - divergence(q0, p0)) * F.col("times")).alias("value"))
     without = pairs.where("terms = 0").select("lang", "source", "item", F.lit(0).alias("value"))
     parts = [part.withColumn("value", F.col("value").cast(WIDE)) for part in (empty, as_source, as_item, corrections, without)]
     total = parts[0]
