@@ -47,9 +47,10 @@ def count_terms(docs: DataFrame) -> DataFrame:
         def parts() -> Iterator[pd.DataFrame]:
             for (lang, source), terms in uses.items():
                 size = len(terms)
-                yield pd.DataFrame({"lang": [lang] * size, "source": [source] * size, "term": list(map(bytes.decode, terms)),
-                                    "n": np.fromiter(terms.values(), np.int64, size),
-                                    "docs": np.fromiter(map(docs[lang, source].__getitem__, terms), np.int64, size)})
+                if size:     # texts without letters have no terms
+                    yield pd.DataFrame({"lang": [lang] * size, "source": [source] * size, "term": list(map(bytes.decode, terms)),
+                                        "n": np.fromiter(terms.values(), np.int64, size),
+                                        "docs": np.fromiter(map(docs[lang, source].__getitem__, terms), np.int64, size)})
             uses.clear()
             docs.clear()
 
