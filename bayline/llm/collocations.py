@@ -34,6 +34,7 @@ TEXTS_PER_BATCH = 2000
 WORDS_AT_ONCE = 1 << 20
 BUCKET_BYTES = 16 << 20     # text per bucket of runs
 SAMPLE_TEXTS = 1000         # finds common words; results don't depend on it
+RANKING_PARTS = 64
 COMMON = 1000               # a word or pair is common from one in so many on
 
 END = b"\n"
@@ -263,7 +264,10 @@ def collocations(docs: DataFrame, least: int = 30, percent: int = 80, top: int =
             parse(docs), 1 + size // BUCKET_BYTES, common_beginnings(docs), least), "phrase-counts")
     total = counts.where("phrase = ''").select("lang", F.col("n"))
     counts = counts.where("phrase <> ''")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = (scored(counts).join(inside_longer(counts, percent), ["lang", "phrase"], "left_anti")
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top))
+    firmest = [F.desc("score"), F.desc("a"), "phrase"]
+    found = scored(counts).join(inside_longer(counts, percent), ["lang", "phrase"], "left_anti")
+    # The best of each part first, so that the last step has a bounded number of phrases per language.
+    part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(RANKING_PARTS))).orderBy(*firmest)
+    found = found.withColumn("rank", F.row_number().over(part)).where(F.col("rank") <= top)
+    best = found.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*firmest))).where(F.col("rank") <= top)
     return best.join(total, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
