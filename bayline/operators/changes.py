@@ -338,10 +338,11 @@ def delete_users(users: DataFrame, vehicles: DataFrame, feedback: DataFrame, occ
     ids = keys.select(F.col("user_id").cast("bigint")).filter(F.col("user_id").isNotNull()).distinct()
     exists = users.select("user_id").distinct().withColumn("_exists", F.lit(True))
     owned = vehicles.select("vehicle_id", "user_id").join(ids, "user_id", "left_semi")
-    by_stay = occupancy.select("vehicle_id").join(owned, "vehicle_id").select("user_id")
-    by_booking_vehicle = reservations.select("vehicle_id").join(owned, "vehicle_id").select("user_id")
+    # A shared vehicle has a large part of all stays, so each vehicle is named once before the join.
+    used = occupancy.select("vehicle_id").distinct().unionByName(reservations.select("vehicle_id").distinct())
+    by_vehicle = used.join(owned, "vehicle_id").select("user_id")
     by_booking_user = reservations.select("user_id").join(ids, "user_id", "left_semi")
-    blocked = (by_stay.unionByName(by_booking_vehicle).unionByName(by_booking_user)
+    blocked = (by_vehicle.unionByName(by_booking_user)
                .distinct().withColumn("_blocked", F.lit(True)))
     n_vehicles = owned.groupBy("user_id").agg(F.count(F.lit(1)).alias("_nv"))
     n_feedback = (feedback.select("user_id").join(ids, "user_id", "left_semi")

@@ -7,11 +7,14 @@ foreign keys.
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bayline.functions.rules import wall_clock
+from bayline.session import write_and_read
 from bayline.sources.tables import CORE_TABLES, SCHEMAS
 
 # Columns declared NOT NULL (primary keys included).
@@ -123,6 +126,68 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
+def key_index(tables: dict[str, DataFrame]) -> DataFrame:
+    """Who holds each primary and unique key: all that later batches need to know of these rows.
+
+    ``holder`` tells rows with one key apart: the whole row for primary keys, since identical
+    repeats are no breach, and the row's primary key for the others.
+    """
+    parts = []
+    for name in CORE_TABLES:
+        row_key = F.col(key_column(name)).cast("string")
+        row = F.sha2(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}), 256)
+        keys = [("pk_duplicate", [F.col(key_column(name))], row)]
+        keys += [(rule, columns(), row_key) for table, rule, columns in UNIQUE_KEYS if table == name]
+        for rule, columns, holder in keys:
+            complete = reduce(lambda a, b: a & b, [c.isNotNull() for c in columns])
+            parts.append(tables[name].where(complete).select(
+                F.lit(name).alias("table_name"), F.lit(rule).alias("rule"),
+                F.to_json(F.array(*[c.cast("string") for c in columns])).alias("key"),
+                holder.alias("holder"), row_key.alias("row_key")))
+    return reduce(DataFrame.unionByName, parts).distinct()
+
+
+def check_new_rows(new: dict[str, DataFrame], index: DataFrame) -> DataFrame:
+    """Breaches that a batch of new rows adds, given only the ``key_index`` of the rows before.
+
+    Earlier rows are reported too if a new row makes their key a double one.  The index is read once
+    and cut to the keys that the batch names, so only those take part in further joins.
+    """
+    key = ["table_name", "rule", "key"]
+    mine = write_and_read(key_index(new), "new-keys")
+    children = []
+    for child, column, parent, _ in FOREIGN_KEYS:
+        children.append(new[child].where(F.col(column).isNotNull()).select(
+            F.lit(parent).alias("table_name"), F.lit("pk_duplicate").alias("rule"),
+            F.to_json(F.array(F.col(column).cast("string"))).alias("key"),
+            F.lit(child).alias("child"), F.col(key_column(child)).cast("string").alias("row_key")))
+    children = write_and_read(reduce(DataFrame.unionByName, children).distinct(), "new-references")
+    named = mine.select(*key).unionByName(children.select(*key)).distinct()
+    before = write_and_read(index.join(named, key, "left_semi"), "named-keys")
+
+    holders = (before.withColumn("old", F.lit(1)).unionByName(mine.withColumn("old", F.lit(0)))
+               .groupBy(*key, "holder", "row_key").agg(F.max("old").alias("old")))
+    held = holders.groupBy(*key).agg(F.count(F.lit(1)).alias("now"), F.sum("old").alias("then")).where("now > 1 AND now > then")
+    doubled = holders.join(held, key).where("then < 2 OR (old = 0 AND rule <> 'pk_duplicate')")
+    orphans = children.join(before.unionByName(mine).select(*key).distinct(), key, "left_anti").select(
+        F.col("child").alias("table_name"), "row_key", F.lit("fk").alias("rule"))
+    rows = [found for found in (_row_rules(new[name], name) for name in CORE_TABLES) if found is not None]
+    return reduce(DataFrame.unionByName, [doubled.select("table_name", "row_key", "rule"), orphans, *rows]).distinct()
+
+
+# When rows of a table came to be; the others count as old.
+ARRIVAL = {"users": "created_at", "driver_vehicles": "created_at", "feedback": "created_at", "parking_locations": "created_at",
+           "parking_occupancy": "time_in", "parking_reservations": "start_time"}
+
+
+def split_by_arrival(tables: dict[str, DataFrame], since: datetime) -> tuple[dict, dict]:
+    """The rows of each table from before ``since`` and those from then on."""
+    late = {name: F.coalesce(F.col(ARRIVAL[name]) >= wall_clock(since), F.lit(False)) if name in ARRIVAL else F.lit(False)
+            for name in tables}
+    return ({name: df.where(~late[name]) for name, df in tables.items()},
+            {name: df.where(late[name]) for name, df in tables.items()})
+
+
 def load_summary(df: DataFrame, table: str) -> DataFrame:
     """rows, repeated, null_key and bad_enum counts of one table in one grouped pass."""
     key = key_column(table)

@@ -372,6 +372,16 @@ def check_constraints(spark, root):
     return quality.check_constraints(load_tables(spark, root))
 
 
+def check_new_rows(spark, root, since: datetime = AS_OF - timedelta(days=7), index: str | None = None):
+    """Breaches that the rows since ``since`` add.
+
+    ``index`` is the folder of a key index written for the earlier rows; without it one is written.
+    """
+    before, new = quality.split_by_arrival(load_tables(spark, root), since)
+    known = spark.read.parquet(index) if index else write_and_read(quality.key_index(before), "key-index")
+    return quality.check_new_rows(new, known)
+
+
 def load_parking_tables(spark, root):
     """Read the seven tables typed; write deduplicated copies and quarantined rows; report counts."""
     tables = load_tables(spark, root)
