@@ -41,8 +41,9 @@ class Change:
     snapshots: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def _ts(value: datetime) -> Column:
-    return wall_clock(value)
+def _ts(value: datetime | str) -> Column:
+    """A moment for all rows, or that in the column of this name."""
+    return F.col(value) if isinstance(value, str) else wall_clock(value)
 
 
 _cut = materialize
@@ -601,9 +602,12 @@ def create_reservations(locations: DataFrame, spaces: DataFrame, reservations: D
 
 
 def apply_payments(reservations: DataFrame, payments: DataFrame) -> Change:
-    """Mark bookings paid when any payment naming them passes the card checks."""
-    p = payments.select(F.col("reservation_id").try_cast("bigint").alias("reservation_id"),
-                        payment_valid(payments).alias("_valid")).filter(F.col("reservation_id").isNotNull())
+    """Mark bookings paid when any payment naming them passes the card checks.
+
+    Payments may carry the result of the checks (``card_ok``) instead of card numbers.
+    """
+    valid = F.col("card_ok") if "card_ok" in payments.columns else payment_valid(payments)
+    p = payments.select(F.col("reservation_id").try_cast("bigint").alias("reservation_id"), valid.alias("_valid")).filter(F.col("reservation_id").isNotNull())
     named = p.groupBy("reservation_id").agg(F.max(F.col("_valid").cast("int")).alias("_any"))
     exists = reservations.select("reservation_id").distinct().withColumn("_exists", F.lit(True))
     df = named.join(exists, "reservation_id", "left")
@@ -619,14 +623,17 @@ def apply_payments(reservations: DataFrame, payments: DataFrame) -> Change:
 
 # ------------------------------------------------------------- walk-ins ----
 def start_sessions(spaces: DataFrame, occupancy: DataFrame, vehicles: DataFrame, reqs: DataFrame,
-                   as_of: datetime) -> Change:
-    """Give each valid walk-in a distinct free bay of its class and open a paid stay."""
+                   as_of: datetime | str) -> Change:
+    """Give each valid walk-in a distinct free bay of its class and open a paid stay.
+
+    Stays begin at ``as_of``, or at the time in the column of ``reqs`` that it names.
+    """
     from bayline.operators.allocation import valid_walk_in_requests
     valid = valid_walk_in_requests(reqs)
     known = vehicles.select("vehicle_id").distinct()
     arrivals = valid.join(known, "vehicle_id", "left_semi")
     given = assign_walk_in_bays(arrivals, free_spaces_now(spaces, occupancy))
-    df = (reqs.select("seq", "amount_paid", "vehicle_id")
+    df = (reqs.select("seq", "amount_paid", "vehicle_id", _ts(as_of).alias("_begins"))
           .join(valid.select("seq", F.lit(True).alias("_valid")), "seq", "left")
           .join(arrivals.select("seq", F.lit(True).alias("_known")), "seq", "left")
           .join(given.select("seq", "space_id"), "seq", "left"))
@@ -637,17 +644,20 @@ def start_sessions(spaces: DataFrame, occupancy: DataFrame, vehicles: DataFrame,
     # Decide every arrival once; the outcomes and the new stays both read this copy.
     decided = _cut(df.withColumn("outcome", outcome).select(
         "seq", "outcome", "vehicle_id", F.when(started, F.col("space_id")).alias("space_id"),
-        F.when(started, _ts(as_of)).alias("time_in"),
+        F.when(started, F.col("_begins")).alias("time_in"),
         F.when(started, F.col("amount_paid")).cast("decimal(10,2)").alias("amount_paid")))
     outcomes = decided.select("seq", "outcome", "space_id", "time_in", "amount_paid")
-    new_rows = decided.filter(started).select("seq", "space_id", "vehicle_id", "amount_paid")
-    stamped = stamp_new_stays(new_rows, occupancy, as_of).withColumn("time_out", F.lit(None).cast("timestamp_ntz"))
+    new_rows = decided.filter(started).select("seq", "space_id", "vehicle_id", "time_in", "amount_paid")
+    stamped = stamp_new_stays(new_rows, occupancy, "time_in").withColumn("time_out", F.lit(None).cast("timestamp_ntz"))
     return Change(outcomes, {"parking_occupancy": occupancy.unionByName(stamped.select(*occupancy.columns))})
 
 
-def end_sessions(occupancy: DataFrame, refs: DataFrame, as_of: datetime) -> Change:
-    """Close the open stay named by each reference; unknown, closed or ambiguous ones are no_match."""
-    keys = refs.select("reference_number").filter(F.col("reference_number").isNotNull()).distinct()
+def end_sessions(occupancy: DataFrame, refs: DataFrame, as_of: datetime | str) -> Change:
+    """Close the open stay named by each reference; unknown, closed or ambiguous ones are no_match.
+
+    Stays end at ``as_of``, or at the earliest time in the column of ``refs`` that it names.
+    """
+    keys = refs.filter(F.col("reference_number").isNotNull()).groupBy("reference_number").agg(F.min(_ts(as_of)).alias("_ends"))
     open_rows = (occupancy.filter(F.col("time_out").isNull()).distinct()
                  .join(keys, "reference_number", "left_semi")
                  .groupBy("reference_number").agg(F.count(F.lit(1)).alias("_n")))
@@ -655,11 +665,10 @@ def end_sessions(occupancy: DataFrame, refs: DataFrame, as_of: datetime) -> Chan
     ended = F.col("_n") == F.lit(1)
     outcomes = _cut(df.select("reference_number",
                               F.when(ended, F.lit("ended")).otherwise(F.lit("no_match")).alias("outcome"),
-                              F.when(ended, _ts(as_of)).alias("time_out")))
-    closing = outcomes.filter(F.col("outcome") == "ended").select("reference_number", F.lit(True).alias("_end"))
+                              F.when(ended, F.col("_ends")).alias("time_out")))
+    closing = outcomes.filter(F.col("outcome") == "ended").select("reference_number", F.col("time_out").alias("_end"))
     next_occ = occupancy.join(closing, "reference_number", "left").withColumn(
-        "time_out", F.when(F.col("_end").isNotNull() & F.col("time_out").isNull(), _ts(as_of))
-        .otherwise(F.col("time_out"))).select(*occupancy.columns)
+        "time_out", F.coalesce("time_out", "_end")).select(*occupancy.columns)
     return Change(outcomes, {"parking_occupancy": next_occ})
 
 

@@ -514,8 +514,10 @@ def set_locations_enabled(spark, root, as_of: datetime = AS_OF):
     return commit(spark, change, "location-switches")
 
 
-def replay_request_log(spark, root):
-    """Apply the whole request log to the snapshots in arrival order; outcome per request."""
+def replay_request_log(spark, root, folder: str | None = None):
+    """Apply the whole request log to the snapshots; outcome per request.
+
+    Given the ``folder`` of a run that was stopped, it goes on after the last chunk finished there.
+    """
     from bayline.plans import replay
-    folder = fresh_folder(spark, "replay")
-    return replay.replay_request_log(spark, load_tables(spark, root), _log(spark, root), folder)
+    return replay.replay_request_log(spark, load_tables(spark, root), _log(spark, root), folder or fresh_folder(spark, "replay"))

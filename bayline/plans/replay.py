@@ -8,7 +8,7 @@ before bookings, bookings before payments, walk-ins before the end of
 sessions, and deletes last.  Each kind is one bulk job over all of its
 commands in the chunk, which equals applying them one at a time in ``seq``
 order within that kind.  A booking sees its car park open or closed as it was
-when the booking came.
+when the booking came, and a stay begins or ends when its request came.
 
 After each chunk the seven snapshots and the outcomes are written to
 ``chunk=<n>`` folders and a marker is written last; a restarted replay finds
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from bayline.functions.rules import wall_clock
 from bayline.operators import changes
+from bayline.operators.validation import payment_valid
 from bayline.session import materialize, read_if_written
 from bayline.sources import requests as rq
 from bayline.sources.tables import CORE_TABLES, SCHEMAS
@@ -58,8 +59,12 @@ def apply_chunk(tables: dict[str, DataFrame], log: DataFrame, as_of: datetime) -
     """Apply one chunk of the log; returns the next snapshots and the outcomes."""
     t = dict(tables)
     results = []
-    # Parse the chunk's bodies once; every kind below reads this copy.
-    classified = materialize(rq.classify(log))
+    # Parse the chunk's bodies once; every kind below reads this copy.  Passwords and card numbers
+    # are not in it: cards are checked here and only the verdict is kept.
+    parsed = rq.classify(log)
+    classified = materialize(rq.without_secrets(parsed))
+    pays = rq.commands_from(parsed, rq.PAYMENT)
+    pays = materialize(pays.select("seq", "reservation_id", payment_valid(pays).alias("card_ok")))
 
     def cmds(route):
         return rq.commands_from(classified, route)
@@ -108,19 +113,18 @@ def apply_chunk(tables: dict[str, DataFrame], log: DataFrame, as_of: datetime) -
     t.update(ch.snapshots)
     results.append(_outcome_rows(bookings, ch.outcomes, None, rq.BOOKING))
 
-    pays = cmds(rq.PAYMENT)
     ch = changes.apply_payments(t["parking_reservations"], pays)
     t.update(ch.snapshots)
     pay_keys = pays.withColumn("reservation_id", F.col("reservation_id").try_cast("bigint"))
     results.append(_outcome_rows(pay_keys, ch.outcomes, "reservation_id", rq.PAYMENT))
 
     walks = typed(rq.WALK_IN)
-    ch = changes.start_sessions(t["parking_spaces"], t["parking_occupancy"], t["driver_vehicles"], walks, as_of)
+    ch = changes.start_sessions(t["parking_spaces"], t["parking_occupancy"], t["driver_vehicles"], walks, "received_at")
     t.update(ch.snapshots)
     results.append(_outcome_rows(walks, ch.outcomes, None, rq.WALK_IN))
 
     ends = cmds(rq.END_SESSION).withColumn("reference_number", F.col("path_key"))
-    ch = changes.end_sessions(t["parking_occupancy"], ends.select("reference_number"), as_of)
+    ch = changes.end_sessions(t["parking_occupancy"], ends, "received_at")
     t.update(ch.snapshots)
     results.append(_outcome_rows(ends, ch.outcomes, "reference_number", rq.END_SESSION))
 

@@ -120,6 +120,18 @@ def classify(log: DataFrame) -> DataFrame:
         "ok", F.col("reject_reason").isNull()).drop("_is_object")
 
 
+# Never stored: what later steps need of these fields is checked on arrival.
+SECRET_FIELDS = ("password", "confirmPassword", "card_number", "card_cvv")
+
+
+def without_secrets(classified: DataFrame) -> DataFrame:
+    """Classified requests that may be stored: no raw body, secret fields null."""
+    fields = F.col("b")
+    for name in SECRET_FIELDS:
+        fields = fields.withField(name, F.lit(None).cast("string"))
+    return classified.withColumn("b", fields).drop("body")
+
+
 def ingest_request_log(log: DataFrame) -> DataFrame:
     """Per request: seq, received_at, route, path_key, ok and reject_reason."""
     return classify(log).select("seq", "received_at", "route", "path_key", "ok", "reject_reason")

@@ -19,10 +19,6 @@ from bayline.sources import requests as rq
 from bayline.sources.tables import REQUEST_LOG
 
 
-# Never stored: what the later jobs need of these fields is checked on arrival.
-SECRET_FIELDS = ("password", "confirmPassword", "card_number", "card_cvv")
-
-
 def not_yet_ingested(batch: DataFrame, folder: str, batch_id: int) -> DataFrame:
     """Requests of ``batch`` that no earlier batch wrote, however long ago that was.
 
@@ -49,7 +45,7 @@ def write_ingest_batch(batch: DataFrame, folder: str, batch_id: int) -> None:
          .write.mode("overwrite").parquet(f"{folder}/requests/{part}"))
         for route in rq.ROUTE_FIELDS:
             typed = rq.typed_from(classified, route, only_ok=True)
-            typed.drop(*SECRET_FIELDS).write.mode("overwrite").parquet(f"{folder}/commands/{rq.route_folder_name(route)}/{part}")
+            typed.drop(*rq.SECRET_FIELDS).write.mode("overwrite").parquet(f"{folder}/commands/{rq.route_folder_name(route)}/{part}")
         (classified.filter(~F.col("ok"))
          .select("seq", "received_at", "method", "path", F.length("body").alias("body_length"), "reject_reason")
          .write.mode("overwrite").parquet(f"{folder}/quarantine/{part}"))
