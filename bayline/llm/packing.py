@@ -4,9 +4,8 @@ Which lengths go together is decided on the histogram of lengths, whose size doe
 depend on the corpus.  A configuration is a set of lengths that fit in one sequence, and
 the fewest sequences are the optimum of a linear program over all configurations.
 Multiplicative weights solve it approximately: lengths that are still uncovered weigh more,
-a knapsack dynamic program finds the configuration worth most at these weights, and it is
-used for a part of what is left.  The solution is rounded down to whole sequences; the few
-pieces left over are packed best-fit.
+and a knapsack dynamic program finds the configuration worth most at these weights.  Each
+one is rounded to whole sequences as it is chosen; the few pieces left over are packed best-fit.
 
 Spark numbers the pieces of each length and looks up the sequence of every number.
 """
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from bayline.session import write_and_read
 
 CLASSES = 1024
-STEP = 0.25
+FULL = 0.995                # a sequence filled less is left to best-fit
 # Small, so that a length's worth stays close to its size and full sequences win.
 LEARNING_RATE = 0.02
 NUMBERS_PER_BUCKET = 1 << 16
@@ -42,30 +41,43 @@ def most_valuable(value: np.ndarray, capacity: int) -> np.ndarray:
     return counts
 
 
-def configurations(demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
-    """Whole-numbered (configuration, copies) that cover most of ``demand`` by size (index + 1)."""
-    sizes = np.arange(1, len(demand) + 1)
-    covered, chosen = np.zeros(len(demand)), []
-    weight = np.ones(len(demand))
-    for _ in range(8 * CLASSES):
-        open_share = np.where(demand > 0, 1 - covered / np.maximum(demand, 1), 0)
-        value = np.where(open_share > 1e-9, sizes * weight, 0.0)
-        if not value.any():
+def fullest_set(value: np.ndarray, left: np.ndarray, capacity: int) -> np.ndarray:
+    """Like ``most_valuable``, but with no more of a size than ``left`` has."""
+    sizes = np.arange(1, len(value) + 1)
+    use, room = np.zeros_like(left), capacity
+    while room > 0:
+        more = np.minimum(most_valuable(np.where(use < left, value, 0.0), room), left - use)
+        if not more.any():
             break
-        use = most_valuable(value, capacity)
-        if (use * sizes).sum() < 0.995 * capacity:
-            break  # what is left no longer fills sequences well
+        use += more
+        room = capacity - int((use * sizes).sum())
+    return use
+
+
+def configurations(demand: np.ndarray, capacity: int) -> tuple[list[tuple[np.ndarray, int]], np.ndarray]:
+    """Whole-numbered (configuration, copies) that cover ``demand`` by size (index + 1), and what is left.
+
+    Each configuration is used as often as its pieces last, so every step uses up a size and their
+    number is bounded by that of sizes.  The end comes when no set of pieces fills a sequence.
+    """
+    left, chosen = demand.copy(), []
+    sizes = np.arange(1, len(demand) + 1)
+    # Of equally full sets the one with long pieces wins, so that short ones are kept for the gaps they
+    # leave.  Over a whole sequence that is worth half a token, so it never beats a fuller set.
+    price, weight = sizes * (1 + sizes / (2 * capacity ** 2)), np.ones(len(demand))
+    while left.any():
+        use = fullest_set(price * weight, left, capacity)
+        if (use * sizes).sum() < FULL * capacity:
+            if (weight == 1).all():
+                break
+            weight = np.ones(len(demand))    # the weights led away from sets that are still full
+            continue
         used = use > 0
-        room = ((demand - covered)[used] / use[used]).min()
-        copies = max(room * STEP, min(room, 1.0))
-        covered += use * copies
+        copies = int((left[used] // use[used]).min())
+        left -= use * copies
         weight *= np.exp(-LEARNING_RATE * use * copies / np.maximum(demand, 1))
         chosen.append((use, copies))
-    merged: dict[bytes, float] = {}
-    for use, copies in chosen:
-        merged[use.tobytes()] = merged.get(use.tobytes(), 0.0) + copies
-    return [(np.frombuffer(key, dtype=np.int64), int(copies + 1e-9)) for key, copies in merged.items()
-            if copies + 1e-9 >= 1]
+    return chosen, left
 
 
 def best_fit(demand: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]]:
@@ -99,18 +111,9 @@ def best_fit(demand: np.ndarray, capacity: int) -> list[tuple[dict[int, int], in
 
 
 def plan_sequences(demand: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]]:
-    """(how many of each size, copies) for all of ``demand``, in the fewer sequences of the
-    rounded linear program and plain best-fit."""
-    left, plan = demand.astype(np.int64).copy(), []
-    for use, copies in configurations(demand.astype(float), capacity):
-        used = use > 0
-        copies = min(copies, int((left[used] // use[used]).min()))
-        if copies:
-            left -= use * copies
-            plan.append(({int(i) + 1: int(use[i]) for i in np.flatnonzero(used)}, copies))
-    plan += best_fit(left, capacity)
-    plain = best_fit(demand.astype(np.int64), capacity)
-    return min(plan, plain, key=lambda groups: sum(copies for _, copies in groups))
+    """(how many of each size, copies) for all of ``demand``; best-fit takes what the program leaves."""
+    chosen, left = configurations(demand.astype(np.int64), capacity)
+    return [({int(i) + 1: int(use[i]) for i in np.flatnonzero(use)}, copies) for use, copies in chosen] + best_fit(left, capacity)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, key_cols: list[str], length_col: str = "length") -> DataFrame:
