@@ -80,14 +80,15 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
-def write_and_read(df, purpose: str):
+def write_and_read(df, purpose: str, compression: str | None = None):
     """Write ``df`` as Parquet to a fresh shared folder and read that copy back.
 
     Like ``materialize``, but later reads take only the columns they need and
-    every row has a fixed place (file and row number).
+    every row has a fixed place (file and row number).  ``compression`` names a
+    Parquet codec other than the session's.
     """
     path = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
