@@ -7,7 +7,8 @@ Multiplicative weights solve it approximately: lengths that are still uncovered
 and a knapsack dynamic program finds the configuration worth most at these weights.  Each
 one is rounded to whole sequences as it is chosen; the few pieces left over are packed best-fit.
 
-Spark numbers the pieces of each length and looks up the sequence of every number.
+The pieces of each length are numbered while texts are tokenized; Spark looks up the sequence of
+every number.  Token ids travel once, to their sequence.
 """
 
 from __future__ import annotations
@@ -15,16 +16,20 @@ from __future__ import annotations
 import heapq
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bayline.llm.tokenize import checksum, token_pieces
 from bayline.session import write_and_read
 
 CLASSES = 1024
 FULL = 0.995                # a sequence filled less is left to best-fit
 # Small, so that a length's worth stays close to its size and full sequences win.
 LEARNING_RATE = 0.02
-NUMBERS_PER_BUCKET = 1 << 16
+# Pieces up to this length go into the plan in bundles, which have no rounded ends.
+SHORT = 128
+BROADCAST_ROWS = 1 << 20    # about 40 MB; beyond it the table of counts is joined by a shuffle
 
 
 def most_valuable(value: np.ndarray, capacity: int) -> np.ndarray:
@@ -116,71 +121,99 @@ def plan_sequences(demand: np.ndarray, capacity: int) -> list[tuple[dict[int, in
     return [({int(i) + 1: int(use[i]) for i in np.flatnonzero(use)}, copies) for use, copies in chosen] + best_fit(left, capacity)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, key_cols: list[str], length_col: str = "length") -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces of 1 to ``capacity`` tokens.
+def units_of(histogram: dict[int, int], capacity: int) -> tuple[int, np.ndarray, list[tuple]]:
+    """Sort pieces into at most ``CLASSES`` classes of size: the class width, demand by class, and places.
 
-    Offsets are gapless from 0 in every sequence.  ``key_cols`` tell pieces apart; rows that
-    agree in them may change places.  Lengths are grouped into at most ``CLASSES`` classes by
-    their upper ends, which costs at most a class width per piece.  ``pieces`` is read several
-    times, so pass a written table.
+    A piece belongs to the class that its length is rounded up to.  Short pieces of one length are
+    first tied together, as many as a class is wide, so that a bundle fills its class exactly.  A place is
+    (length, pieces in bundles, class and first number of the bundles, class and first number of the others).
     """
-    spark = pieces.sparkSession
     width = -(-capacity // CLASSES)
-    pieces = pieces.drop("sequence_id", "offset").withColumn("__class", F.ceil(F.col(length_col) / width).cast("int"))
-    histogram = {r["__class"]: r["count"] for r in pieces.groupBy("__class").count().collect()}
-    demand = np.array([histogram.get(size, 0) for size in range(1, capacity // width + 2)], dtype=np.int64)
     room = capacity // width
-    # A length in the last, partial class fills a sequence by itself.
-    demand[room - 1] += demand[room]
-    pieces = pieces.withColumn("__class", F.least("__class", F.lit(room)))
+    demand, places = np.zeros(room, dtype=np.int64), []
+    for length, n in sorted(histogram.items()):
+        bundled = n // width * width if length <= min(SHORT, room) else 0
+        # A length in the last, partial class fills a sequence by itself.
+        single = min(-(-length // width), room)
+        bundle = min(length, room)
+        first = int(demand[bundle - 1])
+        demand[bundle - 1] += bundled // width
+        places.append((length, bundled, bundle, first, single, int(demand[single - 1])))
+        demand[single - 1] += n - bundled
+    return width, demand, places
+
+
+def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to pieces of 1 to ``capacity`` tokens.
+
+    ``length``, ``task`` and ``nth`` number the pieces as ``token_pieces`` does.  Offsets are gapless
+    from 0 in every sequence.  ``pieces`` is read several times, so pass a written table.
+    """
+    spark = pieces.sparkSession
+    counts = write_and_read(pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n")), "piece-counts")
+    # At most one row per length.
+    histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
+    width, demand, places = units_of(histogram, capacity)
     runs: dict[int, list[tuple[int, int, int, int]]] = {}
-    given, sequence = dict.fromkeys(range(1, room + 1), 0), 0
-    for content, copies in plan_sequences(demand[:room], room):
+    given, sequence = dict.fromkeys(range(1, len(demand) + 1), 0), 0
+    for content, copies in plan_sequences(demand, capacity // width):
         for size, each in content.items():
             runs.setdefault(size, []).append((given[size], given[size] + each * copies, each, sequence))
             given[size] += each * copies
         sequence += copies
-    lookup = spark.createDataFrame(
-        [(size, entries) for size, entries in runs.items()],
-        "__of int, __runs array<struct<first:long,end:long,each:long,sequence:long>>")
-
-    # Number the pieces of a class: within hash buckets first, so that one common length is no single task.
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(sum(histogram.values())) // NUMBERS_PER_BUCKET)
-    bucketed = pieces.withColumn("__bucket", F.pmod(F.xxhash64(*key_cols), F.lit(buckets)))
-    sizes = bucketed.groupBy("__class", "__bucket").agg(F.count(F.lit(1)).alias("n"))
-    before = Window.partitionBy("__class").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("__class", "__bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("__before"))
-    within = Window.partitionBy("__class", "__bucket").orderBy(*key_cols)
-    numbered = (bucketed.withColumn("__row", F.row_number().over(within)).join(offsets, ["__class", "__bucket"])
-                .withColumn("__number", F.col("__before") + F.col("__row") - 1))
-    # The lookup has one row per class and one entry per use of the class in a configuration.
-    placed = numbered.join(F.broadcast(lookup), F.col("__class") == F.col("__of")).withColumn(
-        "__run", F.filter("__runs", lambda r: (r["first"] <= F.col("__number")) & (F.col("__number") < r["end"]))[0])
-    number = (F.col("__number") - F.col("__run.first")) / F.col("__run.each")
-    placed = placed.withColumn("sequence_id", F.col("__run.sequence") + F.floor(number))
-    earlier = Window.partitionBy("sequence_id").orderBy(*key_cols, "__number").rowsBetween(Window.unboundedPreceding, -1)
-    return placed.withColumn("offset", F.coalesce(F.sum(length_col).over(earlier), F.lit(0)).cast("long")).drop(
-        "__class", "__bucket", "__row", "__before", "__number", "__of", "__runs", "__run")
+    runs_of = spark.createDataFrame(
+        list(runs.items()), "class int, runs array<struct<first:long,end:long,each:long,sequence:long>>")
+    places_of = spark.createDataFrame(
+        places, "length long, bundled long, bundle int, bundle_first long, single int, single_first long")
+
+    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    befores = counts.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    if counts.count() <= BROADCAST_ROWS:
+        befores = F.broadcast(befores)
+    # The other two tables have at most one row per length or class.
+    numbered = (pieces.join(befores, ["length", "task"]).join(F.broadcast(places_of), "length")
+                .withColumn("number", F.col("before") + F.col("nth")))
+    in_bundle = F.col("number") < F.col("bundled")
+    numbered = numbered.withColumns({
+        "class": F.when(in_bundle, F.col("bundle")).otherwise(F.col("single")),
+        "unit": F.when(in_bundle, F.col("bundle_first") + F.floor(F.col("number") / width)).otherwise(
+            F.col("single_first") + F.col("number") - F.col("bundled"))})
+    placed = numbered.join(F.broadcast(runs_of), "class").withColumn(
+        "run", F.filter("runs", lambda r: (r["first"] <= F.col("unit")) & (F.col("unit") < r["end"]))[0])
+    sequence_id = F.col("run.sequence") + F.floor((F.col("unit") - F.col("run.first")) / F.col("run.each"))
+    placed = placed.select(*pieces.columns, sequence_id.alias("sequence_id"))
+    earlier = Window.partitionBy("sequence_id").orderBy("length", "task", "nth").rowsBetween(Window.unboundedPreceding, -1)
+    return placed.withColumn("offset", F.coalesce(F.sum("length").over(earlier), F.lit(0)).cast("long"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """Tokenize, cut and pack all documents: one row per sequence.
 
-    Columns: ``sequence_id``, ``ids`` (its tokens as little-endian 32-bit numbers) and ``pieces``,
-    which tells in order of ``offset`` whose tokens they are.  An empty table gives no rows.
+    Columns: ``sequence_id``, ``ids`` (its tokens as little-endian numbers, of 16 bits where the
+    vocabulary fits in them and of 32 otherwise) and ``pieces``, which tells in order of ``offset`` whose
+    tokens they are.  Repeated rows and rows without an id are packed like all others, and an empty
+    table gives no rows.
     """
-    from bayline.llm.tokenize import token_pieces
-    pieces = write_and_read(token_pieces(docs, tokenizer_file, capacity, id_col=id_col, text_col=text_col,
-                                         keep_ids=True), "pieces")
-    placed = pack_pieces(pieces, capacity, [id_col, "piece", "ids_crc32"])
-    return placed.groupBy("sequence_id").agg(
+    pieces = write_and_read(token_pieces(docs.select(F.col(id_col).alias("__id"), F.col(text_col).alias("__text")),
+                                         tokenizer_file, capacity, id_col="__id", text_col="__text"), "pieces", "zstd")
+    return pack_pieces(pieces, capacity).groupBy("sequence_id").agg(
         F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)").alias("ids"),
-        F.array_sort(F.collect_list(F.struct("offset", "length", id_col, "piece", "start"))).alias("pieces"))
+        F.array_sort(F.collect_list(F.struct("offset", "length", F.col("__id").alias(id_col), "piece", "start"))).alias(
+            "pieces"))
 
 
 def packed_pieces(sequences: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The pieces in packed sequences, with the checksum of the ids that stand at their place."""
-    ids = F.substring("ids", (4 * F.col("p.offset") + 1).cast("int"), (4 * F.col("p.length")).cast("int"))
-    return sequences.select("sequence_id", "ids", F.explode("pieces").alias("p")).select(
-        f"p.{id_col}", "p.piece", "p.start", "p.length", F.crc32(ids).alias("ids_crc32"), "sequence_id", "p.offset")
+    """The pieces in packed sequences, with the checksum of the ids (as 32-bit numbers) that stand at their place."""
+    @F.pandas_udf("long")
+    def checksums(ids: pd.Series, lengths: pd.Series) -> pd.Series:
+        return pd.Series([checksum(some, np.dtype(f"<u{len(some) // n}")) for some, n in zip(ids, lengths)], dtype="int64")
+
+    last = F.element_at("pieces", -1)
+    size = (F.octet_length("ids") / (last["offset"] + last["length"])).cast("int")
+    ids = F.substring("ids", (F.col("size") * F.col("p.offset") + 1).cast("int"),
+                      (F.col("size") * F.col("p.length")).cast("int"))
+    return (sequences.select("sequence_id", "ids", size.alias("size"), F.explode("pieces").alias("p"))
+            .select("sequence_id", "p.*", ids.alias("there"))
+            .select(id_col, "piece", "start", "length", checksums("there", "length").alias("ids_crc32"), "sequence_id",
+                    "offset"))

@@ -67,9 +67,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Place and checksum of every piece in written sequences of at most 4096 tokens."""
+    """Place and checksum of every piece in packed sequences of at most 4096 tokens."""
     sequences = packing.pack_documents(read(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), 4096)
-    return packing.packed_pieces(write_and_read(sequences, "sequences"))
+    return packing.packed_pieces(sequences)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

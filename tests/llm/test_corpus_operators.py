@@ -169,7 +169,7 @@ def test_packing_round_trip(docs, rows):
     plain = Tokenizer.from_file(path)
     packed = packing.pack_documents(docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]), path, capacity=512).cache()
     got = packing.packed_pieces(packed).collect()
-    tokens = {r["sequence_id"]: np.frombuffer(r["ids"], "<u4") for r in packed.collect()}
+    tokens = {r["sequence_id"]: np.frombuffer(r["ids"], "<u2") for r in packed.collect()}
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in got:
         pieces[r["doc_id"]].append(r)

@@ -1,11 +1,13 @@
 """The plan of sequences against exact solutions of small cases and the bound of large ones."""
 
+import os
+from collections import Counter
 from functools import cache
 
 import numpy as np
 import pytest
 
-from bayline.llm.packing import configurations, plan_sequences
+from bayline.llm.packing import configurations, pack_documents, packed_pieces, plan_sequences, units_of
 
 
 @cache
@@ -54,3 +56,38 @@ def test_the_program_places_nearly_all(scale):
 
 def test_nothing_to_pack():
     assert plan_sequences(np.zeros(8, np.int64), 8) == []
+
+
+def test_short_pieces_fill_sequences_exactly():
+    for length, n, least in ((5, 100_000, 123), (1, 20_000, 5)):
+        width, demand, _ = units_of({length: n}, 4096)
+        assert sum(copies for _, copies in plan_sequences(demand, 4096 // width)) <= least + 1
+
+
+@pytest.mark.parametrize("capacity", [7, 1000, 1030, 4096])
+def test_every_length_has_room_in_its_class(capacity):
+    histogram = {length: 1 + length % 11 for length in range(1, capacity + 1)}
+    width, demand, places = units_of(histogram, capacity)
+    units = set()
+    for length, bundled, bundle, bundle_first, single, single_first in places:
+        assert bundled == 0 or width * length <= width * bundle
+        assert length <= width * single or single == len(demand)
+        units |= {(bundle, bundle_first + i) for i in range(bundled // width)}
+        units |= {(single, single_first + i) for i in range(histogram[length] - bundled)}
+    assert Counter(size for size, _ in units) == {i + 1: n for i, n in enumerate(demand.tolist()) if n}
+
+
+def test_repeated_rows_and_rows_without_id_are_all_packed(spark):
+    rows = [(1, "a river"), (1, "a river"), (None, "stone"), (None, None), (2, ""), (3, "word " * 3000)] * 30
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    got = packed_pieces(pack_documents(docs, file, 1024)).collect()
+    assert Counter((r["doc_id"], r["start"], r["length"]) for r in got) == {
+        (1, 0, 3): 60, (None, 0, 2): 30, (None, 0, 1): 30, (2, 0, 1): 30, (3, 0, 1024): 30, (3, 1024, 1024): 30,
+        (3, 2048, 953): 30}
+    ends = Counter()
+    for r in sorted(got, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert r["offset"] == ends[r["sequence_id"]]
+        ends[r["sequence_id"]] += r["length"]
+    assert max(ends.values()) <= 1024
+    assert packed_pieces(pack_documents(docs.limit(0), file, 1024)).count() == 0
