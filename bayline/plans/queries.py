@@ -14,8 +14,8 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bayline.operators import (accounts, allocation, availability, changes, directory, feed, history, pricing, quality,
-                               rebooking, reports, sessions, usage, validation)
+from bayline.operators import (accounts, allocation, availability, changes, directory, feed, history, personal_data,
+                               pricing, quality, rebooking, reports, sessions, usage, validation)
 from bayline.session import fresh_folder, write_and_read
 from bayline.sources import exports
 from bayline.sources import requests as rq
@@ -184,6 +184,14 @@ def snapshot_changes(spark, root):
     return write_and_read(found, "account-changes").select("user_id", "change", "changed_columns")
 
 
+def export_personal_data(spark, root):
+    """Write a document with everything held about each account; list the records in them."""
+    tables = load_tables(spark, root, personal_data.TABLES)
+    records = write_and_read(personal_data.personal_records(tables), "personal-records")
+    exports.export_json(personal_data.account_documents(records), fresh_folder(spark, "personal-data"))
+    return records.select("user_id", "table_name", "row_key").distinct()
+
+
 # -------------------------------------------------------------- directory ----
 def list_users(spark, root):
     return directory.list_users(_t(spark, root, "users"))

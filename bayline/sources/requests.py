@@ -88,6 +88,13 @@ def distinct_requests(log: DataFrame) -> DataFrame:
     return log.distinct()
 
 
+def is_json_object(body: Column) -> Column:
+    """Whether a text is one JSON object and nothing else; may be null where it is not."""
+    # As the only element of an array, text after the object makes the whole unreadable.
+    return F.json_object_keys(body).isNotNull() & (
+        F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")) == 1)
+
+
 def classify(log: DataFrame) -> DataFrame:
     """Route, path key, parsed body and the verdict for every distinct request.
 
@@ -100,10 +107,7 @@ def classify(log: DataFrame) -> DataFrame:
         "seq", "received_at", "method", "path", "body",
         route_of(F.col("method"), F.col("path")).alias("route"),
         path_key_of(F.col("path")).alias("path_key"),
-        # As the only element of an array, text after the object makes the whole unreadable.
-        (F.json_object_keys("body").isNotNull()
-         & (F.size(F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), "array<string>")) == 1))
-        .alias("_is_object"),
+        is_json_object(F.col("body")).alias("_is_object"),
         F.from_json("body", _BODY_SCHEMA).alias("b"),
     )
     bad_type = F.lit(False)
