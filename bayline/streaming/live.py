@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bayline.operators import availability, feed
 from bayline.session import fresh_folder, read_if_written
-from bayline.sources.tables import STAY_CHANGES, read_table
+from bayline.sources.tables import STAY_CHANGES, read_table, stream_path
 from bayline.streaming import ingest
 
 
@@ -98,7 +98,7 @@ def live_location_status_job(spark: SparkSession, root: str) -> DataFrame:
     folder = fresh_folder(spark, "live-status")
     live_location_status(spark, read_table(spark, root, "parking_occupancy"),
                          read_table(spark, root, "parking_locations"), read_table(spark, root, "parking_spaces"),
-                         root, f"{folder}/out", f"{folder}/checkpoint", pattern="stay_changes.parquet")
+                         stream_path(root, "stay_changes"), f"{folder}/out", f"{folder}/checkpoint")
     return current_board(spark, f"{folder}/out").select(
         "location_id", "available_spaces", "occupancy_percentage", "status")
 

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from bayline.functions.rules import add_hours, wall_clock
 from bayline.operators.feed import STAY_COLUMNS, merge_stay_changes
 from bayline.session import fresh_folder, read_if_written
-from bayline.sources.tables import STAY_CHANGES, read_table
+from bayline.sources.tables import STAY_CHANGES, read_table, stream_path
 
 EPOCH = datetime(1970, 1, 1)
 DAY = 86_400_000_000  # microseconds
@@ -245,7 +245,7 @@ def watch_tables(spark: SparkSession, root: str) -> DataFrame:
     folder = fresh_folder(spark, "session-watch")
     tables = [read_table(spark, root, name) for name in (
         "parking_occupancy", "driver_vehicles", "parking_spaces", "parking_locations", "parking_reservations")]
-    session_watch(spark, root, *tables, f"{folder}/out", f"{folder}/checkpoint", pattern="stay_changes.parquet")
+    session_watch(spark, stream_path(root, "stay_changes"), *tables, f"{folder}/out", f"{folder}/checkpoint")
     return current_pieces(spark, f"{folder}/out")
 
 

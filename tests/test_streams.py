@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bayline.operators import availability, feed
 from bayline.sources import requests as rq
 from bayline.sources.tables import read_table
-from bayline.streaming import ingest, live
+from bayline.streaming import ingest, live, sessions
 from table_helpers import data_dir
 
 
@@ -66,3 +66,18 @@ def test_live_status_equals_the_board_over_the_merged_snapshot(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     batches = spark.read.parquet(f"{out}/board").select("batch_id").distinct().count()
     assert batches >= 4
+
+
+def _in_part_files(spark, folder, names):
+    """Copies of some tables, each as a folder of several Parquet files."""
+    for name in names:
+        read_table(spark, data_dir("sf0.001"), name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_streams_read_stay_changes_kept_in_part_files(spark, tmp_path):
+    names = ["stay_changes", "parking_occupancy", "parking_locations", "parking_spaces", "parking_reservations", "driver_vehicles"]
+    root = _in_part_files(spark, tmp_path, names)
+    for job in (live.live_location_status_job, sessions.active_session_changes_job):
+        want = job(spark, data_dir("sf0.001"))
+        assert sorted(map(str, job(spark, root).collect())) == sorted(map(str, want.collect()))
