@@ -106,6 +106,5 @@ def live_location_status_job(spark: SparkSession, root: str) -> DataFrame:
 def stream_request_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the request log as a stream; return every ingested request once."""
     folder = fresh_folder(spark, "request-stream")
-    ingest.stream_request_ingest(spark, root, f"{folder}/out", f"{folder}/checkpoint",
-                                 pattern="request_log.parquet")
+    ingest.stream_request_ingest(spark, stream_path(root, "request_log"), f"{folder}/out", f"{folder}/checkpoint")
     return ingest.ingested(spark, f"{folder}/out").select("seq", "route", "path_key", "ok", "reject_reason")

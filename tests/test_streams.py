@@ -81,3 +81,9 @@ def test_streams_read_stay_changes_kept_in_part_files(spark, tmp_path):
     for job in (live.live_location_status_job, sessions.active_session_changes_job):
         want = job(spark, data_dir("sf0.001"))
         assert sorted(map(str, job(spark, root).collect())) == sorted(map(str, want.collect()))
+
+
+def test_request_ingest_reads_a_log_kept_in_part_files(spark, tmp_path):
+    got = live.stream_request_ingest_job(spark, _in_part_files(spark, tmp_path, ["request_log"]))
+    want = live.stream_request_ingest_job(spark, data_dir("sf0.001"))
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) != []
