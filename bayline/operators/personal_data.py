@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bayline.session import write_and_read
 from bayline.sources.requests import is_json_object
 
 PAGE_RECORDS = 10_000     # an account with more records gets a document of several pages
@@ -41,13 +42,14 @@ def _id(text: Column) -> Column:
     return F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))
 
 
-def personal_records(tables: dict[str, DataFrame]) -> DataFrame:
+def personal_records(tables: dict[str, DataFrame], once: bool = True) -> DataFrame:
     """(``user_id``, ``table_name``, ``row_key``, ``record``) for every account in ``users``.
 
     ``tables`` holds those named in ``TABLES``.  ``record`` is the row as JSON without password hashes,
     passwords, card numbers and security codes.  Emails are compared in lower case.  A request body
     that is no JSON object names nobody, and is left out of its record, since it may hold secrets that
-    cannot be told apart.  Repeated rows count once.
+    cannot be told apart.  Repeated rows count once; without ``once`` they stay, for
+    ``account_documents`` to drop, which saves sending every record twice.
     """
     users = tables["users"].where("user_id IS NOT NULL")
     accounts = users.select("user_id").distinct()
@@ -75,16 +77,22 @@ def personal_records(tables: dict[str, DataFrame]) -> DataFrame:
     every = found[0]
     for some in found[1:]:
         every = every.unionByName(some)
-    return every.join(accounts, "user_id", "left_semi").distinct().select("user_id", *what)
+    owned = every.join(accounts, "user_id", "left_semi").select("user_id", *what)
+    return owned.distinct() if once else owned
 
 
 def account_documents(records: DataFrame, page_records: int = PAGE_RECORDS) -> DataFrame:
     """One document per account: ``user_id``, ``page``, ``pages`` and its ``records`` in order of table and key.
 
-    A document has one page unless the account has more than about ``page_records`` records, as shared
-    accounts do; pages are filled by a hash of the record, so that none grows with the account.
+    Repeated records count once.  A document has one page unless the account has more than about
+    ``page_records`` records, as shared accounts do; pages are filled by a hash of the record's key, so
+    that none grows with the account.
     """
-    pages = records.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / page_records).cast("int").alias("pages"))
-    page = F.pmod(F.xxhash64("table_name", "row_key"), F.col("pages")).cast("int") + 1
-    return (records.join(pages, "user_id").groupBy("user_id", page.alias("page"), "pages")
-            .agg(F.array_sort(F.collect_list(F.struct("table_name", "row_key", "record"))).alias("records")))
+    counts = records.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > page_records)
+    # Few accounts are that large, so the records need not be sorted by account to find their pages.
+    large = write_and_read(counts.select("user_id", F.ceil(F.col("n") / page_records).cast("int").alias("pages")), "large-accounts")
+    pages = F.coalesce("pages", F.lit(1))
+    paged = records.join(large, "user_id", "left").withColumn("pages", pages).withColumn(
+        "page", F.pmod(F.xxhash64("table_name", "row_key"), F.col("pages")).cast("int") + 1)
+    return (paged.repartition("user_id", "page").groupBy("user_id", "page", "pages")
+            .agg(F.array_sort(F.collect_set(F.struct("table_name", "row_key", "record"))).alias("records")))

@@ -187,8 +187,8 @@ def snapshot_changes(spark, root):
 def export_personal_data(spark, root):
     """Write a document with everything held about each account; list the records in them."""
     tables = load_tables(spark, root, personal_data.TABLES)
-    records = write_and_read(personal_data.personal_records(tables), "personal-records")
-    exports.export_json(personal_data.account_documents(records), fresh_folder(spark, "personal-data"))
+    records = write_and_read(personal_data.personal_records(tables, once=False), "personal-records", "zstd")
+    exports.export_json(personal_data.account_documents(records), fresh_folder(spark, "personal-data"), "gzip")
     return records.select("user_id", "table_name", "row_key").distinct()
 
 

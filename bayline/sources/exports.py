@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def export_json(df: DataFrame, folder: str) -> str:
+def export_json(df: DataFrame, folder: str, compression: str | None = None) -> str:
     """Write ``df`` as JSON lines that keep NULL fields as ``null``.
 
     Timestamps are written as ISO text without a zone and decimals keep their
     scale.  Each task writes its own part file; ``folder`` must not exist.
+    ``compression`` names a codec such as ``gzip``.
     """
     (df.write.mode("errorifexists")
      .option("ignoreNullFields", "false")
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
-     .json(folder))
+     .json(folder, compression=compression))
     return folder
 
 

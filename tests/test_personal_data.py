@@ -46,3 +46,10 @@ def test_records_and_documents(spark):
     paged = account_documents(records, page_records=2).collect()
     assert sorted((d["user_id"], *r) for d in paged for r in d["records"]) == sorted(tuple(r) for r in records.collect())
     assert max(d["pages"] for d in paged) == 4 and all(1 <= d["page"] <= d["pages"] for d in paged)
+
+    # Documents drop repeats themselves, so no earlier step has to send all records for that.
+    raw = personal_records(tables, once=False)
+    assert raw.count() > records.count()
+    for pages in (2, 10_000):
+        documents = account_documents(raw, page_records=pages)
+        assert sorted((d["user_id"], *r) for d in documents.collect() for r in d["records"]) == sorted(tuple(r) for r in records.collect())
