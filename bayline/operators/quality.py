@@ -99,30 +99,46 @@ def _row_rules(df: DataFrame, table: str) -> DataFrame:
 
 
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every (table_name, row_key, rule) breach of the declared schema."""
+    """Every (table_name, row_key, rule) breach of the declared schema.
+
+    Keys that stand in several rows and references to missing rows are found first, value by value.
+    These are few, so the tables are then read for their rows without being sorted by key, where a
+    value shared by very many rows would fill one task.
+    """
+    suspects = []
+    for name in CORE_TABLES:
+        key = key_column(name)
+        suspects.append(tables[name].groupBy(F.col(key).alias("value")).agg(F.count(F.lit(1)).alias("_n"))
+                        .filter(F.col("_n") > 1).select(F.lit(name).alias("rule"), "value"))
+    for child, column, parent, parent_key in FOREIGN_KEYS:
+        values = tables[child].select(F.col(column).alias("value")).filter(F.col("value").isNotNull()).distinct()
+        parents = tables[parent].select(F.col(parent_key).alias("value"))
+        suspects.append(values.join(parents, "value", "left_anti").select(F.lit(f"{child}.{column}").alias("rule"), "value"))
+    suspects = write_and_read(reduce(DataFrame.unionByName, suspects), "suspect-keys")
+
+    def rows_with(name: str, column: str, rule: str) -> DataFrame:
+        values = suspects.where(F.col("rule") == rule).select(F.col("value").alias(column))
+        return tables[name].join(values, column, "left_semi")
+
     parts = []
-    distinct = {name: tables[name].distinct() for name in CORE_TABLES}
     for name in CORE_TABLES:
-        df = distinct[name]
         key = key_column(name)
-        dup = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-        parts.append(_report(df.join(dup.select(key), key, "left_semi"), name, "pk_duplicate"))
-        row = _row_rules(df, name)
+        dup = (rows_with(name, key, name).distinct()
+               .groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1))
+        parts.append(_report(dup, name, "pk_duplicate"))
+        row = _row_rules(tables[name], name)
         if row is not None:
             parts.append(row)
     for name, rule, keys in UNIQUE_KEYS:
-        df = distinct[name]
         key = key_column(name)
         cols = keys()
-        named = df.select(key, *[c.alias(f"_u{i}") for i, c in enumerate(cols)])
+        named = tables[name].select(key, *[c.alias(f"_u{i}") for i, c in enumerate(cols)])
         ukeys = [f"_u{i}" for i in range(len(cols))]
         clash = (named.filter(reduce(lambda a, b: a & b, [F.col(u).isNotNull() for u in ukeys]))
-                 .groupBy(*ukeys).agg(F.countDistinct(key).alias("_n")).filter(F.col("_n") > 1))
+                 .groupBy(*ukeys).agg(F.min(key).alias("_a"), F.max(key).alias("_b")).filter(F.col("_a") < F.col("_b")))
         parts.append(_report(named.join(clash.select(*ukeys), ukeys, "left_semi"), name, rule))
-    for child, column, parent, parent_key in FOREIGN_KEYS:
-        parents = tables[parent].select(F.col(parent_key).alias(column)).distinct()
-        orphans = distinct[child].filter(F.col(column).isNotNull()).join(parents, column, "left_anti")
-        parts.append(_report(orphans, child, "fk"))
+    for child, column, _, _ in FOREIGN_KEYS:
+        parts.append(_report(rows_with(child, column, f"{child}.{column}"), child, "fk"))
     return reduce(DataFrame.unionByName, parts).distinct()
 
 

@@ -6,6 +6,8 @@ from decimal import Decimal
 
 import duckdb
 
+from bayline.sources.tables import SCHEMAS
+
 
 def data_dir(name: str) -> str:
     """A folder of test tables under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
@@ -44,3 +46,9 @@ def normalize(rows):
 
 def spark_rows(df):
     return [tuple(r) for r in df.collect()]
+
+
+def rows(spark, name, *some):
+    """Rows of a table by their first columns; the others are null."""
+    schema = SCHEMAS[name]
+    return spark.createDataFrame([(*row, *[None] * (len(schema) - len(row))) for row in some], schema)
