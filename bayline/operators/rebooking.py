@@ -17,16 +17,26 @@ from bayline.operators.allocation import qualifying_bays
 from bayline.operators.changes import Change
 from bayline.session import write_and_read
 
-DAY = 24 * 60 * 60 * 1_000_000  # microseconds
+QUARTER = 15 * 60 * 1_000_000  # microseconds
+DAY = 96 * QUARTER
 # Order in which the rows of a group are read.
 BAY, TAKEN, WAITING = 0, 1, 2
 
 
 class Timetable:
-    """Bookings settled so far per bay, looked up by the days they touch."""
+    """The bays of a group and the bookings settled so far on them.
+
+    ``taken`` has the times per bay and day.  ``full`` has, per quarter of an hour, the bays that are
+    taken for all of it, as the bits of one number: a search passes over those together.
+    """
 
     def __init__(self):
-        self.taken = defaultdict(list)
+        self.bays, self.place = [], {}
+        self.taken, self.full = defaultdict(list), defaultdict(int)
+
+    def offer(self, bay: int) -> None:
+        self.place.setdefault(bay, len(self.bays))
+        self.bays.append(bay)
 
     def free(self, bay: int, start: int, end: int) -> bool:
         return not any(e > start and s < end for day in range(start // DAY, end // DAY + 1)
@@ -35,6 +45,25 @@ class Timetable:
     def settle(self, bay: int, start: int, end: int) -> None:
         for day in range(start // DAY, end // DAY + 1):
             self.taken[bay, day].append((start, end))
+        if bay in self.place:
+            for quarter in range(-(-start // QUARTER), end // QUARTER):
+                self.full[quarter] |= 1 << self.place[bay]
+
+    def first_free(self, start: int, end: int) -> int | None:
+        """The first bay offered that is free from ``start`` to ``end``."""
+        left = (1 << len(self.bays)) - 1
+        if start < end:
+            for quarter in range(start // QUARTER, -(-end // QUARTER)):
+                left &= ~self.full.get(quarter, 0)
+                if not left:
+                    return None
+        while left:
+            lowest = left & -left
+            bay = self.bays[lowest.bit_length() - 1]
+            if self.free(bay, start, end):
+                return bay
+            left ^= lowest
+        return None
 
 
 def settled_in_order(rows: DataFrame, group: list[str]) -> DataFrame:
@@ -46,20 +75,20 @@ def settled_in_order(rows: DataFrame, group: list[str]) -> DataFrame:
     timetable of the group's bays, on which bookings never overlap.
     """
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, bays, table = None, [], Timetable()
+        current, table = None, Timetable()
         for batch in batches:
             found = []
             keys = zip(*[batch[c] for c in group])
             for key, kind, number, bay, since, until in zip(
                     keys, batch["kind"], batch["id"], batch["space_id"], batch["since"], batch["until"]):
                 if key != current:
-                    current, bays, table = key, [], Timetable()
+                    current, table = key, Timetable()
                 if kind == BAY:
-                    bays.append(bay)
+                    table.offer(bay)
                 elif kind == TAKEN:
                     table.settle(bay, since, until)
                 else:
-                    place = next((b for b in bays if table.free(b, since, until)), None)
+                    place = table.first_free(since, until)
                     if place is not None:
                         table.settle(place, since, until)
                     found.append((number, place))

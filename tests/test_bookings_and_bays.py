@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 import duckdb
 
-from bayline.operators.rebooking import fewest_bays_plan, match_booked_stays, rebook_double_bookings
+from bayline.operators.rebooking import Timetable, fewest_bays_plan, match_booked_stays, rebook_double_bookings
 from table_helpers import data_dir
 
 NOW = datetime(2024, 7, 1)
@@ -121,3 +121,16 @@ def test_bookings_of_stays(spark):
     got = {r[0]: tuple(r)[1:] for r in match_booked_stays(stays, bookings, bays).collect()}
     none = (None, None, None)
     assert got == {1: (1, True, 5), 2: (2, False, 0), 3: none, 4: none, 5: (5, True, None), 6: none, 7: none}
+
+
+def test_search_for_a_bay_passes_over_full_ones_together():
+    hour, table, looked_at = 3_600_000_000, Timetable(), []
+    for bay in range(1000):
+        table.offer(bay)
+        table.settle(bay, 0, 5 * hour if bay < 999 else hour + 1)
+    free = table.free
+    table.free = lambda bay, *window: looked_at.append(bay) or free(bay, *window)
+    assert table.first_free(2 * hour, 3 * hour) == 999
+    assert table.first_free(hour, 2 * hour) is None and table.first_free(hour + 1, 2 * hour) == 999
+    assert table.first_free(5 * hour, 6 * hour) == 0
+    assert len(looked_at) == 4
