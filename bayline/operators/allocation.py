@@ -9,10 +9,9 @@ block, so requests in one batch are independent.
 Walk-ins: the k-th valid arrival (by ``seq``) in a (car park, class) takes the
 k-th free bay of that class by ascending ``space_id``.
 
-Overlap tests are range joins.  Both sides are cut into hour buckets and bay
-groups and joined on (car park, class, hour, bay group) before the exact
-overlap filter, so a booking meets only the requests of the hours it covers,
-and only as many bays at once as a group holds.
+Overlap tests are range joins.  Bookings are cut into hours, where those that
+take the same bay or the same time are put together, and joined with the
+requests on (car park, class, hour, bay group) before the exact overlap filter.
 """
 
 from __future__ import annotations
@@ -59,9 +58,15 @@ def _windows(reqs: DataFrame) -> DataFrame:
     return reqs.select(*_WINDOW).distinct()
 
 
-# Bays are joined in groups of this many ids, so one join key never holds more
-# than this many bays' bookings for an hour, however busy the car park.
-BAY_GROUP = 64
+# Bays are looked at in groups of this many ids, whose states fit into the bits of one number.
+BAY_GROUP = 63
+
+
+def _in_groups(bays: DataFrame) -> DataFrame:
+    """Add ``first``, the lowest id of a bay's group, and ``bit``, the bay's own bit in it."""
+    place = F.pmod(F.col("space_id"), F.lit(BAY_GROUP))
+    return bays.withColumn("first", F.col("space_id") - place).withColumn(
+        "bit", F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int")))
 
 
 def hour_buckets(start: Column, end: Column) -> Column:
@@ -70,63 +75,63 @@ def hour_buckets(start: Column, end: Column) -> Column:
     return F.explode(F.sequence(hour_floor(start), hour_floor(last), F.expr("INTERVAL 1 HOUR")))
 
 
-def blocked_bays(windows: DataFrame, spaces: DataFrame, reservations: DataFrame) -> DataFrame:
-    """(window, space_id) pairs where a paid booking on a qualifying bay overlaps the window.
+def taken_times(bays: DataFrame, reservations: DataFrame) -> DataFrame:
+    """Per group of bays and hour, the stretches of time with the ``taken`` bays as bits.
 
-    The overlap join is keyed by (car park, class, hour, bay group): bookings
-    go to the hours they cover and to their bay's group; each window goes to
-    the hours it covers and to every bay group of its car park and class.  A
-    pair that overlaps meets in every hour both cover and is kept only in the
-    hour of the later start, so no pair is counted twice and no key holds a
-    whole busy car park's day.
+    However often a bay is booked in an hour, what matters is until when it is taken from the
+    hour's start and from when to its end, besides bookings that begin and end inside the hour.
+    Bays taken at the same time then share a row, so a busy hour has few rows however many bookings.
+    """
+    hour_end = F.col("hour") + F.expr("INTERVAL 1 HOUR")
+    pieces = (reservations.filter(F.col("payment_status") == F.lit("paid"))
+              .select("space_id", "start_time", "end_time", hour_buckets(F.col("start_time"), F.col("end_time")).alias("hour"))
+              .select("space_id", "hour", F.greatest("start_time", "hour").alias("since"),
+                      F.least(F.col("end_time"), hour_end).alias("until")))
+    to_end = (F.col("until") == hour_end) & (F.col("since") > F.col("hour"))
+    merged = pieces.groupBy("space_id", "hour", to_end.alias("_to_end"), F.when(~to_end, F.col("since")).alias("_from")).agg(
+        F.min("since").alias("since"), F.max("until").alias("until"))
+    return (merged.join(bays.select("space_id", "location_id", "accessible", "first", "bit"), "space_id")
+            .groupBy("location_id", "accessible", "first", "hour", "since", "until").agg(F.bit_or("bit").alias("taken")))
+
+
+def free_bays(windows: DataFrame, spaces: DataFrame, reservations: DataFrame) -> DataFrame:
+    """For each window and group of bays (``first``), the bits of the bays ``free`` for the whole window.
+
+    Windows and taken times meet per (car park, class, group, hour); groups without a free bay are left out.
     """
-    bays = qualifying_bays(spaces).withColumn("grp", F.floor(F.col("space_id") / F.lit(BAY_GROUP)))
-    groups = bays.select("location_id", "accessible", "grp").distinct()
-    paid = (reservations.filter(F.col("payment_status") == F.lit("paid"))
-            .select("space_id", F.col("start_time").alias("b_start"), F.col("end_time").alias("b_end"))
-            .join(bays, "space_id")
-            .select("space_id", "location_id", "accessible", "grp", "b_start", "b_end",
-                    hour_buckets(F.col("b_start"), F.col("b_end")).alias("hour")))
-    w = (windows.join(groups, ["location_id", "accessible"])
-         .select(*_WINDOW, "grp", hour_buckets(F.col("start_time"), F.col("end_time")).alias("hour")))
-    later_start = F.greatest(F.col("start_time"), F.col("b_start"))
-    hits = w.join(paid, ["location_id", "accessible", "grp", "hour"]).filter(
-        (F.col("b_end") > F.col("start_time")) & (F.col("b_start") < F.col("end_time"))
-        & (hour_floor(later_start) == F.col("hour")))
-    return hits.select(*_WINDOW, "space_id").distinct()
+    bays = _in_groups(qualifying_bays(spaces))
+    groups = bays.groupBy("location_id", "accessible", "first").agg(F.bit_or("bit").alias("every"))
+    asked = windows.join(groups, ["location_id", "accessible"]).select(
+        *_WINDOW, "first", "every", hour_buckets(F.col("start_time"), F.col("end_time")).alias("hour"))
+    overlaps = (F.col("until") > F.col("start_time")) & (F.col("since") < F.col("end_time"))
+    taken = F.coalesce(F.bit_or(F.when(overlaps, F.col("taken"))), F.lit(0))
+    return (asked.join(taken_times(bays, reservations), ["location_id", "accessible", "first", "hour"], "left")
+            .groupBy(*_WINDOW, "first", "every").agg(taken.alias("taken"))
+            .select(*_WINDOW, "first", F.col("every").bitwiseAND(F.bitwise_not("taken")).alias("free"))
+            .filter(F.col("free") != 0))
 
 
 def free_spaces_for_window(reqs: DataFrame, spaces: DataFrame, reservations: DataFrame) -> DataFrame:
     """One row per (valid request, bay) with the bay free for the whole window."""
     valid = valid_booking_requests(reqs)
-    windows = _windows(valid)
-    bays = qualifying_bays(spaces)
-    candidates = windows.join(bays, ["location_id", "accessible"])
-    free = candidates.join(blocked_bays(windows, spaces, reservations), [*_WINDOW, "space_id"], "left_anti")
+    bays = _in_groups(qualifying_bays(spaces)).select("space_id", "location_id", "accessible", "first", "bit")
+    free = (free_bays(_windows(valid), spaces, reservations).join(bays, ["location_id", "accessible", "first"])
+            .filter(F.col("free").bitwiseAND(F.col("bit")) != 0))
     return valid.select("seq", *_WINDOW).join(free, _WINDOW).select("seq", "space_id")
 
 
 def pick_reservation_space(reqs: DataFrame, spaces: DataFrame, reservations: DataFrame) -> DataFrame:
-    """Lowest free bay id per valid request, or NULL when none qualifies.
-
-    With ``b`` bays of a window's class blocked, the lowest free bay is among
-    the first ``b + 1`` bays of that class.  Each window is joined to just those by
-    their rank, so a busy car park's windows never meet all of its bays.
-    """
+    """Lowest free bay id per valid request, or NULL when none qualifies."""
     valid = valid_booking_requests(reqs)
-    windows = _windows(valid)
-    bays = dense_position(qualifying_bays(spaces), ["location_id", "accessible"], "space_id", "rank")
-    blocked = blocked_bays(windows, spaces, reservations)
-    n_blocked = blocked.groupBy(*_WINDOW).agg(F.count(F.lit(1)).alias("_b"))
-    reach = F.coalesce(F.col("_b"), F.lit(0)) + F.lit(1)
-    near = (windows.join(n_blocked, _WINDOW, "left")
-            .select(*_WINDOW, F.explode(F.sequence(F.lit(1).cast("bigint"), reach)).alias("rank"))
-            .join(bays, ["location_id", "accessible", "rank"]))
-    free = near.join(blocked, [*_WINDOW, "space_id"], "left_anti")
-    best = free.groupBy(*_WINDOW).agg(F.min(F.struct("space_id", "space_number")).alias("_pick"))
-    return (valid.select("seq", *_WINDOW).join(best, _WINDOW, "left")
-            .select("seq", F.col("_pick.space_id").alias("space_id"),
-                    F.col("_pick.space_number").alias("space_number")))
+    free = F.col("free")
+    # The bits below the lowest one that is set tell its place.
+    lowest = F.bit_count(free.bitwiseAND(-free) - F.lit(1))
+    best = (free_bays(_windows(valid), spaces, reservations)
+            .groupBy(*_WINDOW).agg(F.min(F.col("first") + lowest).alias("space_id")))
+    numbers = qualifying_bays(spaces).groupBy("location_id", "accessible", "space_id").agg(
+        F.min("space_number").alias("space_number"))
+    best = best.join(numbers, ["location_id", "accessible", "space_id"])
+    return valid.select("seq", *_WINDOW).join(best, _WINDOW, "left").select("seq", "space_id", "space_number")
 
 
 def valid_walk_in_requests(reqs: DataFrame) -> DataFrame:

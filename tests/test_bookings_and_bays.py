@@ -3,11 +3,13 @@
 import random
 from collections import defaultdict
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 import duckdb
 
+from bayline.operators import allocation
 from bayline.operators.rebooking import Timetable, fewest_bays_plan, match_booked_stays, rebook_double_bookings
-from table_helpers import data_dir
+from table_helpers import data_dir, rows
 
 NOW = datetime(2024, 7, 1)
 BOOKING = ("reservation_id long, location_id long, space_id long, space_number string, start_time timestamp_ntz, "
@@ -134,3 +136,25 @@ def test_search_for_a_bay_passes_over_full_ones_together():
     assert table.first_free(hour, 2 * hour) is None and table.first_free(hour + 1, 2 * hour) == 999
     assert table.first_free(5 * hour, 6 * hour) == 0
     assert len(looked_at) == 4
+
+
+def test_bays_booked_many_times_over_join_as_one_stretch(spark):
+    # Bays -1, 62, 63 and 64 lie in three groups; all but the last are booked 200 times in the same hours.
+    day = datetime(2024, 5, 1)
+    spaces = rows(spark, "parking_spaces", *[(bay, 1, f"A{bay}", False, False, None, "standard") for bay in (-1, 62, 63, 64)])
+    times = [(day + timedelta(minutes=n % 50), day + timedelta(hours=3, minutes=n % 40)) for n in range(200)]
+    booked = [(200 * k + n, 1, 1, 1, bay, "A", *time, None, "R", "paid")
+              for k, bay in enumerate((-1, 62, 63)) for n, time in enumerate(times)]
+    reservations = rows(spark, "parking_reservations", *booked, (900, 1, 1, 1, 64, "A", day + timedelta(hours=1, minutes=10),
+                                                                 day + timedelta(hours=1, minutes=20), None, "R", "paid"))
+    bays = allocation._in_groups(allocation.qualifying_bays(spaces))
+    assert allocation.taken_times(bays, reservations).count() <= 3 * 5 + 1
+
+    windows = {1: (1, 0, "1.00"), 2: (1, 20, "1.00"), 3: (3, 39, "2.00"), 4: (3, 38, "0.50"), 5: (0, 0, "1.00")}
+    reqs = spark.createDataFrame(
+        [(seq, 1, 1, 1, day + timedelta(hours=h, minutes=m), Decimal(long), False) for seq, (h, m, long) in windows.items()],
+        "seq long, user_id long, vehicle_id long, location_id long, start_time timestamp_ntz, duration_hours decimal(6,2), needs_disabled boolean")
+    picked = {r[0]: r[1] for r in allocation.pick_reservation_space(reqs, spaces, reservations).collect()}
+    assert picked == {1: None, 2: 64, 3: -1, 4: 64, 5: 64}
+    free = allocation.free_spaces_for_window(reqs, spaces, reservations).collect()
+    assert sorted(map(tuple, free)) == [(2, 64), (3, -1), (3, 62), (3, 63), (3, 64), (4, 64), (5, 64)]
