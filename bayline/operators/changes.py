@@ -568,6 +568,8 @@ def create_reservations(locations: DataFrame, spaces: DataFrame, reservations: D
     ``disabled_then`` (seq, disabled) tells the car park's state at each request; without it
     the state in ``locations`` holds for all.
     """
+    # Parse the requests once; every step below reads this copy.
+    reqs = _cut(reqs)
     valid = valid_booking_requests(reqs)
     parks = locations.select("location_id", "hourly_rate", "disabled")
     is_open = F.col("disabled") == F.lit(False)

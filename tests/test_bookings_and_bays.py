@@ -6,8 +6,10 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 import duckdb
+from pyspark.sql import functions as F
 
 from bayline.operators import allocation
+from bayline.operators.changes import create_reservations
 from bayline.operators.rebooking import Timetable, fewest_bays_plan, match_booked_stays, rebook_double_bookings
 from table_helpers import data_dir, rows
 
@@ -158,3 +160,22 @@ def test_bays_booked_many_times_over_join_as_one_stretch(spark):
     assert picked == {1: None, 2: 64, 3: -1, 4: 64, 5: 64}
     free = allocation.free_spaces_for_window(reqs, spaces, reservations).collect()
     assert sorted(map(tuple, free)) == [(2, 64), (3, -1), (3, 62), (3, 63), (3, 64), (4, 64), (5, 64)]
+
+
+def test_booking_requests_are_parsed_once(spark):
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(seq):
+        parsed.add(1)
+        return seq
+
+    spaces = rows(spark, "parking_spaces", (1, 1, "A1", False, False, None, "standard"))
+    locations = rows(spark, "parking_locations", (1, "Park", "1000", 1, False, None, Decimal("2.00")))
+    reqs = spark.createDataFrame(
+        [(seq, 1, 1, 1 + seq % 2, NOW, Decimal("1.00"), False) for seq in range(6)],
+        "seq long, user_id long, vehicle_id long, location_id long, start_time timestamp_ntz, duration_hours decimal(6,2), needs_disabled boolean")
+    change = create_reservations(locations, spaces, rows(spark, "parking_reservations"), reqs.withColumn("seq", counted("seq")), NOW)
+    assert sorted((r["seq"], r["outcome"]) for r in change.outcomes.collect()) == [
+        (seq, "location_unavailable" if seq % 2 else "created") for seq in range(6)]
+    assert parsed.value == 6
