@@ -53,7 +53,7 @@ class WordEncoder:
     which is several times faster for single words; all others go through ``tokenizers``.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, kind: np.dtype = np.dtype("<u4")):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one worker per core
         import tiktoken
         from tokenizers import Tokenizer
@@ -67,7 +67,7 @@ class WordEncoder:
         self.ends = np.zeros(max(ranks.values()) + 2, dtype=bool)
         self.ends[[rank for token, rank in ranks.items() if token.endswith(b"\0")]] = True
         ranks[b"\0"] = len(self.ends) - 1
-        self.kind = id_type(parts)
+        self.kind = kind
         self.bpe = tiktoken.Encoding("words", pat_str=r"[^\x00]*\x00", mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, bytes] = {"": b""}
 
@@ -98,7 +98,7 @@ class WordEncoder:
 
 @lru_cache(maxsize=4)
 def _encoder(definition: str) -> WordEncoder:
-    return WordEncoder(definition)
+    return WordEncoder(definition, id_type(json.loads(definition)))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int | None = 1,
