@@ -10,6 +10,8 @@ The join is exact and never compares all pairs:
   that many more have to match before a pair is verified.
 * Large groups of near copies are joined to a common member first.  After that only pairs
   from different groups are compared, so a group costs about its size, not its square.
+* A small sketch of each set bounds how much two sets can have in common.  Whole sets are
+  only fetched for pairs that may be similar by that bound.
 """
 
 from __future__ import annotations
@@ -29,13 +31,14 @@ from bayline.session import write_and_read
 
 WORDS = 5
 PERCENT = 75
-CELL_BITS = 18            # cells in which n-grams are counted
+CELL_BITS = 20            # cells in which n-grams are counted
 CELL_ROWS = 64            # rows in which a task reports its counts
 PREFIXES_PER_BUCKET = 1 << 20
 CROWDED = 16              # nodes with a common n-gram that are first tried as a group
 TEXTS_PER_BATCH = 2000
 FILTER_BITS = 1 << 27     # size of the filter that finds the texts to verify: 16 MB
 PAGE_BITS = 1 << 15       # bits in one row of it
+SKETCH_BITS = 4           # bits of a sketch per n-gram, at least
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -66,15 +69,36 @@ def set_key(grams: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(grams.tobytes()) - (1 << 63)
 
 
+def sketch(grams: np.ndarray) -> bytes:
+    """The bits on which the n-grams of a set fall; their number is a power of two."""
+    bits = np.zeros(max(64, 1 << (SKETCH_BITS * len(grams) - 1).bit_length()), bool)
+    bits[(grams & np.uint64(len(bits) - 1)).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
+
+
+def may_be_similar(x: bytes, y: bytes, size_x: int, size_y: int, percent: int = PERCENT) -> bool:
+    """Whether two sets can be similar by their sketches; true for all that are.
+
+    Each bit that only one sketch has stands for an n-gram that only this set has.
+    """
+    a, b = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+    while len(a) > len(b):
+        a = a[:len(a) // 2] | a[len(a) // 2:]
+    while len(b) > len(a):
+        b = b[:len(b) // 2] | b[len(b) // 2:]
+    both = min(size_x - int(np.bitwise_count(a & ~b).sum()), size_y - int(np.bitwise_count(b & ~a).sum()))
+    return 100 * both >= percent * (size_x + size_y - both)
+
+
 def needed(size, percent: int = PERCENT):
     """Fewest common n-grams with any set similar to one of ``size``."""
     return -(-percent * size // 100)
 
 
 def describe_sets(docs: DataFrame) -> DataFrame:
-    """Per row its ``size`` and ``node`` (key of the set); plus rows with a ``part`` of the
-    corpus counts of each task in ``counts``."""
-    columns = ["id", "size", "node", "part", "counts"]
+    """Per row its ``size``, ``node`` (key of the set) and ``sketch``; plus rows with a ``part`` of
+    the corpus counts of each task in ``counts``."""
+    columns = ["id", "size", "node", "sketch", "part", "counts"]
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cells = np.zeros(1 << CELL_BITS, np.int64)
@@ -84,13 +108,14 @@ def describe_sets(docs: DataFrame) -> DataFrame:
                 places = (np.concatenate(sets) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
                 cells += np.bincount(places, minlength=len(cells))
             yield pd.DataFrame({"id": batch["id"], "size": [len(s) for s in sets], "node": [set_key(s) for s in sets],
-                                "part": None, "counts": None})[columns]
-        parts = cells.reshape(CELL_ROWS, -1)
-        yield pd.DataFrame({"id": None, "size": None, "node": None, "part": range(CELL_ROWS),
-                            "counts": [p.astype("<i8").tobytes() for p in parts]})[columns]
+                                "sketch": [sketch(s) for s in sets], "part": None, "counts": None})[columns]
+        # A task's counts are small numbers, so they take one or two bytes each.
+        parts = cells.astype(np.min_scalar_type(cells.max())).reshape(CELL_ROWS, -1)
+        yield pd.DataFrame({"id": None, "size": None, "node": None, "sketch": None, "part": range(CELL_ROWS),
+                            "counts": [p.tobytes() for p in parts]})[columns]
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInPandas(describe, f"id {kind}, size long, node long, part int, counts binary")
+    return docs.mapInPandas(describe, f"id {kind}, size long, node long, sketch binary, part int, counts binary")
 
 
 def corpus_counts(described: DataFrame) -> np.ndarray:
@@ -99,7 +124,8 @@ def corpus_counts(described: DataFrame) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch["part"], batch["counts"]):
-                sums[part] = sums.get(part, 0) + np.frombuffer(counts, "<i8")
+                width = len(counts) * CELL_ROWS >> CELL_BITS
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts, f"<u{width}").astype("<i8")
         yield pd.DataFrame({"part": list(sums), "counts": [s.tobytes() for s in sums.values()]})
 
     parts = described.where("part IS NOT NULL").select("part", "counts")
@@ -201,8 +227,22 @@ def rows_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.withColumn("page", page).join(F.broadcast(pages), "page").where(is_set).select(*docs.columns)
 
 
+def likely_pairs(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """The pairs of nodes (``a``, ``b``) without those that their sketches rule out."""
+    @F.pandas_udf("boolean")
+    def likely(left: pd.Series, right: pd.Series, size_left: pd.Series, size_right: pd.Series) -> pd.Series:
+        return pd.Series([may_be_similar(*row, percent) for row in zip(left, right, size_left, size_right)], dtype=bool)
+
+    members = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    found = rows_with_ids(described.select(F.col("node").alias("id"), "size", "sketch"), members).dropDuplicates(["id"])
+    a, b = (found.select(F.col("id").alias(end), F.col("size").alias(f"size_{end}"), F.col("sketch").alias(f"sketch_{end}"))
+            for end in "ab")
+    return (pairs.join(a, "a").join(b, "b").where(likely("sketch_a", "sketch_b", "size_a", "size_b")).select("a", "b"))
+
+
 def verified(pairs: DataFrame, docs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
     """The pairs of nodes (``a``, ``b``) that are similar, by their whole sets."""
+    pairs = write_and_read(likely_pairs(pairs, described, percent), "likely-pairs")
     members = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     # One text speaks for all documents with the same set.
     texts = described.join(members, "node").groupBy("node").agg(F.min("id").alias("id")).select("id")
@@ -252,9 +292,9 @@ def pairs_between_groups(shared: DataFrame, groups: DataFrame, sizes: DataFrame,
     early = (shared.join(sizes, "node").where((F.col("size") - F.col("place")) * 100 >= percent * F.col("size"))
              .join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
     early = write_and_read(early, "early-ngrams")
-    several = early.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where(
-        "low <> high").select("gram")
-    early = early.join(several, "gram", "left_semi")
+    # Both sides of the join read the one shuffle by n-gram that finds those of several groups.
+    same = Window.partitionBy("gram")
+    early = early.withColumns({"low": F.min("root").over(same), "high": F.max("root").over(same)}).where("low <> high")
     columns = ("node", "root", "size", "place", "matches")
     left = early.select("gram", *[F.col(c).alias(f"{c}_a") for c in columns])
     right = early.select("gram", *[F.col(c).alias(f"{c}_b") for c in columns])
@@ -284,7 +324,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_
     with rows_per_batch(spark, TEXTS_PER_BATCH):
         written = write_and_read(describe_sets(docs), "ngram-counts")
         cells = corpus_counts(written)
-        described = written.where("part IS NULL").select("id", "size", "node")
+        described = written.where("part IS NULL").select("id", "size", "node", "sketch")
         buckets = 1 + int(cells.sum()) * (100 - percent) // 100 // PREFIXES_PER_BUCKET
         shared = write_and_read(shared_prefixes(docs, cells, buckets), "shared-prefixes")
         sizes = described.where("size > 0").select("node", "size").distinct()

@@ -46,6 +46,32 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
+def test_sketches_rule_out_half_equal_sets_and_no_similar_ones():
+    rng = np.random.default_rng(7)
+    for size in (1, 3, 40, 300, 5000):
+        grams = np.unique(rng.integers(0, 1 << 63, size * 2, np.uint64))
+        for changed in np.linspace(0, size, 20).astype(int):
+            x, y = grams[:size], grams[changed:changed + size - changed // 7]
+            both = len(np.intersect1d(x, y))
+            likely = ngram_join.may_be_similar(ngram_join.sketch(x), ngram_join.sketch(y), len(x), len(y))
+            share = both / (len(x) + len(y) - both)
+            assert likely or share < 0.75
+            assert not likely or share > 0.5 or size < 300
+
+
+def test_pairs_that_are_only_half_equal_do_not_fetch_their_sets(spark):
+    rng = np.random.default_rng(8)
+    base = [sentence(rng, 150) for _ in range(20)]
+    texts = [text for k, text in enumerate(base) for text in (text + " " + sentence(rng, 60), text + f" end{k}", text)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").withColumn("text", F.col("text").cast("binary"))
+    described = ngram_join.describe_sets(docs).where("part IS NULL")
+    node = {r["id"]: r["node"] for r in described.collect()}
+    near = {(node[k + 1], node[k + 2]) for k in range(0, 60, 3)}
+    far = {(node[k], node[(k + 3) % 60]) for k in range(0, 60, 3)}
+    pairs = spark.createDataFrame(sorted(near | far), "a long, b long")
+    assert {tuple(r) for r in ngram_join.likely_pairs(pairs, described, 75).collect()} == near
+
+
 def test_near_duplicates_equal_all_pairs(docs, rows):
     sets = {r[0]: shingles(r[1]) for r in rows if r[0] is not None}
     root = {i: i for i in sets}
