@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bayline.llm.ngram_join import rows_with_ids
+from bayline.llm.ngram_join import flag_ids, rows_with_ids
 from bayline.llm.text import SPACE_CLASS, WORD, text_identity, whole_text, words_of
 from bayline.session import write_and_read
 
@@ -79,10 +79,11 @@ def with_repeats(places: DataFrame, keys: list[str], min_words: int) -> DataFram
 
 def repeated_windows(docs: DataFrame, spans: DataFrame, min_words: int) -> DataFrame:
     """One row per window that starts in the ``spans`` of its document, as a segment of its own."""
-    key = F.xxhash64(*DOC).alias("id")
-    some = rows_with_ids(docs.select(key, "*"), spans.select(key)).dropDuplicates(DOC).alias("d")
-    same = [F.col(f"d.{name}").eqNullSafe(F.col(f"s.{name}")) for name in DOC]
-    rows = hashed_words(some.join(spans.alias("s"), same).select("d.*", "spans"), "spans")
+    # The key stands for an id that may be null, so that one shuffle serves both steps.
+    key, keys = F.xxhash64(*DOC).alias("id"), ["id", "__first", "__second"]
+    spans = spans.select(key, "__first", "__second", "spans")
+    some = rows_with_ids(docs.select(key, "*"), spans.select("id")).dropDuplicates(keys)
+    rows = hashed_words(some.join(spans, keys), "spans")
     starts = F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["last"])))
     windows = F.transform(starts, lambda i: F.struct(
         i.alias("start"), i.alias("last"), F.xxhash64(F.slice("words", i + 1, min_words)).alias("run")))
@@ -128,8 +129,15 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str
                .agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("removed"))
                .select(F.col("__id").alias("__of"), F.col("__first").alias("__of_first"),
                        F.col("__second").alias("__of_second"), "removed"))
-    joined = docs.join(removed, F.col(id_col).eqNullSafe(F.col("__of")) & (F.col("__first") == F.col("__of_first"))
-                       & (F.col("__second") == F.col("__of_second")), "left")
+    removed = write_and_read(removed, "repeated-stretches")
+    # Only texts that may lose something are shuffled.
+    flagged = flag_ids(docs.withColumn("__key", F.xxhash64(id_col, "__first", "__second")),
+                       removed.select(F.xxhash64("__of", "__of_first", "__of_second").alias("id")), "__some", "__key")
+    nothing = F.array().cast("array<struct<start:int,end:int>>")
+    others = flagged.where("NOT __some").withColumn("removed", nothing).drop("__first", "__second", "__key", "__some")
+    joined = flagged.where("__some").drop("__key", "__some").join(
+        removed, F.col(id_col).eqNullSafe(F.col("__of")) & (F.col("__first") == F.col("__of_first"))
+        & (F.col("__second") == F.col("__of_second")), "left")
     # Every word with the white space after it, the first one also with that before it.
     words = F.regexp_extract_all(text_col, F.lit(f"(?:^{SPACE_CLASS}+)?{WORD}{SPACE_CLASS}*"), F.lit(0))
     joined = joined.withColumn("__words", F.when(F.col("removed").isNotNull(), words))
@@ -148,6 +156,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str
         ends.alias("after"), starts.alias("upto"), befores.alias("before")), kept), "")
     at_end = F.element_at("removed", -1)["end"] == F.size("__words") - 1
     text = F.when(at_end, F.regexp_replace(text, f"{SPACE_CLASS}+$", "")).otherwise(text)
-    return (joined.withColumn(text_col, F.when(F.col("removed").isNull(), F.col(text_col)).otherwise(text))
-            .withColumn("removed", F.coalesce("removed", F.array().cast("array<struct<start:int,end:int>>")))
-            .drop("__first", "__second", "__of", "__of_first", "__of_second", "__words"))
+    changed = (joined.withColumn(text_col, F.when(F.col("removed").isNull(), F.col(text_col)).otherwise(text))
+               .withColumn("removed", F.coalesce("removed", nothing))
+               .drop("__first", "__second", "__of", "__of_first", "__of_second", "__words"))
+    return changed.unionByName(others)

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bayline.functions.components import connected_components
@@ -213,18 +213,28 @@ def shared_prefixes(docs: DataFrame, cells: np.ndarray, buckets: int) -> DataFra
     return packed.groupBy("bucket").applyInPandas(common, "gram long, node long, place long, matches long")
 
 
-def rows_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``id`` is in ``ids``, and a few others.
+def flag_ids(docs: DataFrame, ids: DataFrame, flag: str, key: str = "id") -> DataFrame:
+    """Add the column ``flag``: true for rows whose ``key`` is an ``id`` of ``ids``, and for a few others.
 
     The ids travel as a bit filter of fixed size, so that texts are not shuffled to find them.
     More ids than it has bits let more other rows through, but lose none.
     """
-    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
-    page, bit = F.floor(place / PAGE_BITS), place % PAGE_BITS
-    pages = ids.groupBy(page.alias("page")).agg(F.bitmap_construct_agg(bit).alias("bits"))
-    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    def page_and_bit(column: str) -> tuple[Column, Column]:
+        place = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+        return F.floor(place / PAGE_BITS).alias("__page"), place % PAGE_BITS
+
+    page, bit = page_and_bit("id")
+    pages = ids.groupBy(page).agg(F.bitmap_construct_agg(bit).alias("__bits"))
+    page, bit = page_and_bit(key)
+    byte = F.conv(F.hex(F.substring("__bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
     is_set = F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
-    return docs.withColumn("page", page).join(F.broadcast(pages), "page").where(is_set).select(*docs.columns)
+    return docs.withColumn("__page", page).join(F.broadcast(pages), "__page", "left").select(
+        *docs.columns, F.coalesce(is_set, F.lit(False)).alias(flag))
+
+
+def rows_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``id`` is in ``ids``, and a few others."""
+    return flag_ids(docs, ids, "__found").where("__found").drop("__found")
 
 
 def likely_pairs(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:

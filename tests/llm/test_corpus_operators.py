@@ -162,6 +162,18 @@ def test_passages_are_found_wherever_they_begin(spark):
     assert want[1] == own[2] + own[3] and want[2] == words[2] and got[2]["text"] == texts[2]
 
 
+def test_texts_without_repeats_are_not_shuffled(spark):
+    rng = np.random.default_rng(11)
+    texts = [" ".join(f"{w}{i}" for w in sentence(rng, 60).split()) for i in range(30)]
+    frame = spark.createDataFrame([(i, t, i) for i, t in enumerate([*texts, texts[4]])], "doc_id long, text string, id long")
+    found = line_dedup.drop_repeated_lines(frame)
+    assert {r["doc_id"]: (r["text"], r["id"]) for r in found.collect()} == {**{i: (t, i) for i, t in enumerate(texts)}, 30: ("", 30)}
+    joined = found.where("size(removed) > 0 OR text = ''").select("doc_id")
+    assert [r["doc_id"] for r in joined.collect()] == [30]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lstrip().startswith("Union")  # one side is joined, the other only read
+
+
 def test_mix_meets_targets_without_exceeding_three_passes(docs, rows):
     mixed = mixing.mix_sources(docs, n_shards=3).collect()
     sizes, taken, targets = defaultdict(int), defaultdict(int), {}
