@@ -299,8 +299,9 @@ def pairs_between_groups(shared: DataFrame, groups: DataFrame, sizes: DataFrame,
     follow it; only such places are joined.  A pair found that way must then share as many
     n-grams of both prefixes as the less demanding of the two asks for.
     """
-    early = (shared.join(sizes, "node").where((F.col("size") - F.col("place")) * 100 >= percent * F.col("size"))
-             .join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    # Nodes get their group before they meet their n-grams, of which there are many more.
+    rooted = sizes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    early = shared.join(rooted, "node").where((F.col("size") - F.col("place")) * 100 >= percent * F.col("size"))
     early = write_and_read(early, "early-ngrams")
     # Both sides of the join read the one shuffle by n-gram that finds those of several groups.
     same = Window.partitionBy("gram")

@@ -72,6 +72,20 @@ def test_pairs_that_are_only_half_equal_do_not_fetch_their_sets(spark):
     assert {tuple(r) for r in ngram_join.likely_pairs(pairs, described, 75).collect()} == near
 
 
+def test_groups_are_joined_to_texts_before_their_ngrams(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(ngram_join, "write_and_read", lambda df, purpose: written.append(df) or df)
+    # Texts 1 and 2 are one group already, and text 3 has three n-grams in common with each.
+    shared = spark.createDataFrame([(gram, node, gram, 1) for gram in range(3) for node in (1, 2, 3)],
+                                   "gram long, node long, place long, matches long")
+    sizes = spark.createDataFrame([(node, 20) for node in (1, 2, 3)], "node long, size long")
+    groups = spark.createDataFrame([(1, 1), (2, 1)], "node long, root long")
+    found = ngram_join.pairs_between_groups(shared, groups, sizes, 75)
+    assert {tuple(r) for r in found.collect()} == {(1, 3), (2, 3)}
+    outer_join = written[0]._jdf.queryExecution().optimizedPlan().toString().partition("LeftOuter")[2]
+    assert "root#" in outer_join and "gram#" not in outer_join
+
+
 def test_near_duplicates_equal_all_pairs(docs, rows):
     sets = {r[0]: shingles(r[1]) for r in rows if r[0] is not None}
     root = {i: i for i in sets}
