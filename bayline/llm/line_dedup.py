@@ -2,8 +2,10 @@
 
 A passage is a run of at least ``min_words`` words.  White space, line ends included, does
 not count when words are compared.  Every window of ``min_words`` words has a mark, the
-smallest hash of the word n-grams in it (winnowing): equal windows have equal marks, and
-neighbouring windows mostly share one.  Windows in a row with the same mark are a segment.
+smallest hash of a few word n-grams in it (winnowing): equal windows have equal marks, and
+neighbouring windows mostly share one.  Only n-grams that begin at an anchor are hashed; the
+hashes of a word and the next decide whether it is one.  The few windows without an anchor
+have a mark in common.  Windows in a row with the same mark are a segment.
 
 * Marks that occur once rule their segments out; these are most of the corpus.
 * A segment whose words an earlier one has is repeated as a whole.
@@ -20,12 +22,18 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bayline.functions.numbering import global_position
 from bayline.llm.ngram_join import flag_ids, rows_with_ids
-from bayline.llm.text import SPACE_CLASS, WORD, text_identity, whole_text, words_of
+from bayline.llm.text import SPACE_CLASS, WORD, let, text_identity, whole_text, words_of
 from bayline.session import write_and_read
 
 MIN_WORDS = 50
 GRAM_WORDS = 8
+ANCHOR_EVERY = 8          # one word in about so many is an anchor
+ANCHORS = 3               # anchors of a window that are compared for its mark
+CODE_BYTES = 16
+LOWEST = -(1 << 63)
+PLACES = 1 << 31          # more than a text has words
 DOC = ["__id", "__first", "__second"]
 
 
@@ -40,7 +48,16 @@ def over_neighbours(rows: DataFrame, column: str, width: int, combine: Callable[
 
 
 def hashed_words(docs: DataFrame, *others: str) -> DataFrame:
-    return docs.select(*DOC, *others, F.transform(words_of(F.col("__text")), lambda word: F.xxhash64(word)).alias("words"))
+    """Hashes of a text's words: ``words`` as numbers, ``code`` as ``CODE_BYTES`` hexadecimal digits each."""
+    # Negative numbers always have all their digits.
+    words = F.transform(words_of(F.col("__text")), lambda word: F.xxhash64(word).bitwiseOR(F.lit(LOWEST)))
+    code = F.array_join(F.transform("words", lambda word: F.hex(word)), "").cast("binary")
+    return docs.select(*DOC, *others, words.alias("words")).withColumn("code", code)
+
+
+def run_hash(code: Column, start: Column, length: Column) -> Column:
+    """Hash of ``length`` words from ``start`` on.  Cutting bytes is much faster than cutting arrays."""
+    return F.xxhash64(F.substring(code, start * CODE_BYTES + 1, length * CODE_BYTES))
 
 
 def segments_of(docs: DataFrame, min_words: int) -> DataFrame:
@@ -50,16 +67,41 @@ def segments_of(docs: DataFrame, min_words: int) -> DataFrame:
     window, from 0), ``mark`` and ``run`` (hash of all words of the segment).
     """
     gram = min(GRAM_WORDS, min_words)
-    rows = hashed_words(docs).where(F.size("words") >= min_words).withColumn("marks", F.col("words"))
-    rows = over_neighbours(rows, "marks", gram, lambda a, b: F.xxhash64(a, b))
-    rows = over_neighbours(rows, "marks", min_words - gram + 1, lambda a, b: F.least(a, b))
-    windows = F.size("words") - (min_words - 1)
-    rows = rows.withColumn("starts", F.filter(F.sequence(F.lit(0), windows - 1), lambda i: (i == 0) | (
-        F.get("marks", i) != F.get("marks", i - 1))))
-    rows = rows.withColumn("ends", F.concat(F.slice("starts", 2, F.size("starts")), F.array(windows)))
-    segments = F.zip_with("starts", "ends", lambda start, end: F.struct(
-        start.alias("start"), (end - 1).alias("last"), F.get("marks", start).alias("mark"),
-        F.xxhash64(F.slice("words", start + 1, end - start + (min_words - 1))).alias("run")))
+    reach = min_words - gram  # from a window's first word to its last n-gram
+    rows = hashed_words(docs)
+
+    def anchor(word: Column, i: Column) -> Column:
+        """The word's place if it and the next, which an n-gram of two words or more holds, make an anchor."""
+        following = F.get("words", i + 1) if gram > 1 else F.lit(LOWEST)
+        return F.when(word.bitwiseXOR(following) < -(LOWEST // ANCHOR_EVERY), i)
+
+    rows = rows.select(*DOC, "code", (F.size("words") - (min_words - 1)).alias("windows"),
+                       F.array_compact(F.transform("words", anchor)).alias("anchors"))
+    rows = rows.withColumn("grams", let(F.col("code"), lambda code: F.transform(
+        "anchors", lambda i: run_hash(code, i, F.lit(gram)))))
+    rows = over_neighbours(rows.withColumn("least", F.col("grams")), "least", ANCHORS, lambda a, b: F.least(a, b))
+
+    def marked(lowest: Column, k: Column) -> Column:
+        """The windows from behind anchor ``k - 1`` to anchor ``k``, by how many anchors they hold."""
+        first = F.coalesce(F.get("anchors", k - 1) + 1, F.lit(0))
+        one, all_ = (F.greatest(first, F.coalesce(F.get("anchors", k + n) - reach, "windows")) for n in (0, ANCHORS - 1))
+        end = F.coalesce(F.get("anchors", k) + 1, "windows")
+        return F.array(*[F.struct(start.alias("start"), F.least(stop, end, "windows").alias("end"), mark.alias("mark"))
+                         for start, stop, mark in ((first, one, F.lit(0).cast("long")), (one, all_, F.get("grams", k)),
+                                                   (all_, end, lowest))])
+
+    # One element more stands for the windows behind the last anchor.
+    parts = F.flatten(F.transform(F.concat("least", F.array(F.lit(0).cast("long"))), marked))
+    rows = rows.select(*DOC, "code", "windows", F.filter(parts, lambda part: part["start"] < part["end"]).alias("parts"))
+    rows = rows.withColumn("parts", F.filter("parts", lambda part, i: (i == 0) | (
+        part["mark"] != F.get("parts", i - 1)["mark"])))
+
+    def segment(code: Column, part: Column, i: Column) -> Column:
+        end = F.coalesce(F.get("parts", i + 1)["start"], "windows")
+        return F.struct(part["start"].alias("start"), (end - 1).alias("last"), part["mark"].alias("mark"),
+                        run_hash(code, part["start"], end - part["start"] + (min_words - 1)).alias("run"))
+
+    segments = let(F.col("code"), lambda code: F.transform("parts", lambda part, i: segment(code, part, i)))
     return rows.select(*DOC, F.explode(segments).alias("s")).select(*DOC, "s.*")
 
 
@@ -78,16 +120,37 @@ def with_repeats(places: DataFrame, keys: list[str], min_words: int) -> DataFram
 
 
 def repeated_windows(docs: DataFrame, spans: DataFrame, min_words: int) -> DataFrame:
-    """One row per window that starts in the ``spans`` of its document, as a segment of its own."""
+    """Stretches of repeated windows among those that start in the ``spans`` of their documents.
+
+    Documents are numbered in their order, so that a window's place is one number and the first
+    place of equal windows is found without sorting.
+    """
     # The key stands for an id that may be null, so that one shuffle serves both steps.
     key, keys = F.xxhash64(*DOC).alias("id"), ["id", "__first", "__second"]
-    spans = spans.select(key, "__first", "__second", "spans")
-    some = rows_with_ids(docs.select(key, "*"), spans.select("id")).dropDuplicates(keys)
-    rows = hashed_words(some.join(spans, keys), "spans")
+    spans = write_and_read(global_position(spans, DOC, "doc"), "spans")
+    some = rows_with_ids(docs.select(key, "*"), spans.select(key)).dropDuplicates(keys)
+    rows = hashed_words(some.join(spans.select(key, "__first", "__second", "doc", "spans"), keys), "doc", "spans")
     starts = F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["last"])))
-    windows = F.transform(starts, lambda i: F.struct(
-        i.alias("start"), i.alias("last"), F.xxhash64(F.slice("words", i + 1, min_words)).alias("run")))
-    return rows.select(*DOC, F.explode(windows).alias("w")).select(*DOC, "w.*")
+    windows = let(F.col("code"), lambda code: F.transform(starts, lambda i: F.struct(
+        (F.col("doc") * PLACES + i).alias("place"), run_hash(code, i, F.lit(min_words)).alias("run"))))
+    windows = write_and_read(rows.select(F.explode(windows).alias("w")).select("w.*"), "windows")
+    first = windows.groupBy("run").agg(F.min("place").alias("origin"), F.max("place").alias("latest"))
+    # Places in different documents are further apart than any text is long.
+    first = first.where(F.col("latest") >= F.col("origin") + min_words).drop("latest")
+    later = windows.join(first, "run").where(F.col("place") >= F.col("origin") + min_words)
+    start = (F.col("place") % PLACES).cast("int")
+    found = stretches(later.select(F.floor(F.col("place") / PLACES).alias("doc"), start.alias("start"),
+                                   (start + (min_words - 1)).alias("end")), ["doc"])
+    return found.join(spans.select(*DOC, "doc"), "doc").select(*DOC, "start", "end")
+
+
+def stretches(places: DataFrame, doc: list[str]) -> DataFrame:
+    """Overlapping and adjoining places of a document as one stretch."""
+    earlier = Window.partitionBy(*doc).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy(*doc).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, 0)
+    gap = F.col("start") > F.coalesce(F.max("end").over(earlier), F.lit(-2)) + 1
+    return (places.withColumn("gap", gap).withColumn("stretch", F.sum(F.col("gap").cast("int")).over(upto))
+            .groupBy(*doc, "stretch").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("stretch"))
 
 
 def repeated_stretches(docs: DataFrame, min_words: int) -> DataFrame:
@@ -99,16 +162,8 @@ def repeated_stretches(docs: DataFrame, min_words: int) -> DataFrame:
     unsettled = shared.where("NOT repeated")
     spans = (unsettled.join(common_marks(unsettled, min_words), "mark", "left_semi").groupBy(*DOC)
              .agg(F.collect_list(F.struct("start", "last")).alias("spans")))
-    single = write_and_read(repeated_windows(docs, spans, min_words), "windows")
-    single = with_repeats(single, ["run"], min_words)
-    later = shared.unionByName(single, allowMissingColumns=True).where("repeated").select(
-        *DOC, "start", (F.col("last") + (min_words - 1)).alias("end"))
-    # Overlapping and adjoining places become one stretch.
-    earlier = Window.partitionBy(*DOC).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
-    upto = Window.partitionBy(*DOC).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, 0)
-    gap = F.col("start") > F.coalesce(F.max("end").over(earlier), F.lit(-2)) + 1
-    return (later.withColumn("gap", gap).withColumn("stretch", F.sum(F.col("gap").cast("int")).over(upto))
-            .groupBy(*DOC, "stretch").agg(F.min("start").alias("start"), F.max("end").alias("end")))
+    whole = shared.where("repeated").select(*DOC, "start", (F.col("last") + (min_words - 1)).alias("end"))
+    return stretches(whole.unionByName(repeated_windows(docs, spans, min_words)), DOC)
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id",

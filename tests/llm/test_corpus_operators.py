@@ -176,6 +176,22 @@ def test_passages_are_found_wherever_they_begin(spark):
     assert want[1] == own[2] + own[3] and want[2] == words[2] and got[2]["text"] == texts[2]
 
 
+def test_texts_are_split_once_and_equal_windows_have_one_mark(spark):
+    rng = np.random.default_rng(12)
+    shared = sentence(rng, 130)
+    texts = [sentence(rng, 90) + " " + shared, shared + " " + sentence(rng, 70), "same " * 120, sentence(rng, 49), ""]
+    docs = spark.createDataFrame([(i, 0, 0, t) for i, t in enumerate(texts)], "__id long, __first long, __second long, __text string")
+    for size in (1, 5, 50):
+        found = line_dedup.segments_of(docs, size)
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+        marks, windows = {}, []
+        for r in found.collect():
+            for i in range(r["start"], r["last"] + 1):
+                windows.append((r["__id"], i))
+                assert marks.setdefault(tuple(texts[r["__id"]].split()[i:i + size]), r["mark"]) == r["mark"]
+        assert sorted(windows) == [(d, i) for d, t in enumerate(texts) for i in range(len(t.split()) - size + 1)]
+
+
 def test_texts_without_repeats_are_not_shuffled(spark):
     rng = np.random.default_rng(11)
     texts = [" ".join(f"{w}{i}" for w in sentence(rng, 60).split()) for i in range(30)]
